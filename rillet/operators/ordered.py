@@ -91,6 +91,7 @@ def running(
     * ``rows_before``: all earlier rows, not the row itself.
     * ``range_before``: rows whose single numeric ``order`` value is strictly smaller; ties are
       excluded together, so copies of a row see the same value.
+    * ``range``: rows whose single ``order`` value is smaller or equal; ties are included together.
 
     ``by`` must rise with ``order``; it decides the order buckets.  Sums and counts of nothing are
     NULL and 0; a sum stays NULL while every value seen is NULL.
@@ -103,6 +104,8 @@ def running(
         bounds = (Window.unboundedPreceding, -1)
     elif frame == "range_before":
         bounds = (Window.unboundedPreceding, -1)
+    elif frame == "range":
+        bounds = (Window.unboundedPreceding, Window.currentRow)
     else:
         raise ValueError(f"unknown frame {frame!r}")
 
@@ -111,7 +114,7 @@ def running(
     d = with_order_bucket(df, by, buckets)
     part = [*keys, BUCKET]
     w = Window.partitionBy(*part).orderBy(*order_cols)
-    w = w.rangeBetween(*bounds) if frame == "range_before" else w.rowsBetween(*bounds)
+    w = w.rangeBetween(*bounds) if frame.startswith("range") else w.rowsBetween(*bounds)
     inner = {n: f"_in_{n}" for n in aggs}
     d = d.withColumns({inner[n]: _AGG[kind](val).over(w) for n, (kind, val) in aggs.items()})
 

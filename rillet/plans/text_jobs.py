@@ -75,15 +75,16 @@ def approx_distinct_words_by_file(spark: SparkSession, tables_dir: str) -> DataF
     return T.approx_distinct_tokens(_words(spark, tables_dir, keep=("file_name",)), ("file_name",), "word")
 
 
-# DuckDB statements stating the same results, used by the tests.  ``toks`` splits like Java.
-_TOKS = (
+# DuckDB statements stating the same results, used by the tests.
+# SPLIT_LINE_SQL splits ``line`` at single spaces the way Java does.
+SPLIT_LINE_SQL = (
     "CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[] "
     "ELSE string_split(rtrim(line, ' '), ' ') END"
 )
 _TOKENS_SQL = (
     f"SELECT line_id, file_name, file_time, line_no, p::INT AS position, toks[p + 1] AS word FROM ("
     f"SELECT line_id, file_name, file_time, line_no, toks, unnest(range(len(toks))) AS p FROM ("
-    f"SELECT line_id, file_name, file_time, line_no, {_TOKS} AS toks FROM word_lines))"
+    f"SELECT line_id, file_name, file_time, line_no, {SPLIT_LINE_SQL} AS toks FROM word_lines))"
 )
 
 TOKENS_SQL = f"SELECT line_id, position, word AS token FROM ({_TOKENS_SQL})"

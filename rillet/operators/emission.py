@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from rillet.functions.udf import grouped_in_order
 from rillet.operators.keyed import join_on_keys
 from rillet.operators.ordered import running
 from rillet.operators.windows import window_start_of
@@ -76,31 +77,28 @@ def evict_to_last(df: DataFrame, keys: Sequence[str], time: str, size_s: float,
     return g.select(*keys, "window_start", end.alias("window_end"), "records", "score_sum")
 
 
-def _delta_firings(threshold: int, key: str, order: str, value: str):
-    def fire(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        scores = pdf[value]
-        records = range(1, len(pdf) + 1)
+def _delta_firings(threshold: int, order: str, value: str):
+    def fire(key: tuple, rows: pd.DataFrame):
+        scores = rows[value]
         sums = scores.fillna(0).astype("int64").cumsum()
-        out = []
         ref = None
-        for i, (s, seq) in enumerate(zip(scores, pdf[order])):
+        for i, (s, seq) in enumerate(zip(scores, rows[order])):
             if pd.isna(s):
                 continue
             s = int(s)
             if ref is None:
                 ref = s
             elif abs(s - ref) > threshold:
-                out.append((pdf[key].iloc[0], pdf["window_start"].iloc[0], int(seq), records[i], int(sums.iloc[i])))
+                yield (*key, int(seq), i + 1, int(sums.iloc[i]))
                 ref = s
-        return pd.DataFrame(out, columns=[key, "window_start", order, "records", "score_sum"])
 
     return fire
 
 
 def on_delta(df: DataFrame, key: str, time: str, size_s: float, order: str, value: str, threshold: int) -> DataFrame:
     """Report when a value moves more than ``threshold`` from the value of the last reporting
-    row; the window's first non-NULL value sets the reference and does not report.
+    row; the window's first non-NULL value sets the reference and does not report.  Each report
+    carries the window's row count and value sum up to that row.
 
     Each report depends on the previous one, so a window's rows are scanned in order by one
     Python worker (per key and window; a window is bounded by its time span)."""
@@ -110,4 +108,4 @@ def on_delta(df: DataFrame, key: str, time: str, size_s: float, order: str, valu
         StructField(key, key_type), StructField("window_start", TimestampType()), StructField(order, LongType()),
         StructField("records", LongType()), StructField("score_sum", LongType()),
     ])
-    return d.groupBy(key, "window_start").applyInPandas(_delta_firings(threshold, key, order, value), schema)
+    return grouped_in_order(d, [key, "window_start"], [order], _delta_firings(threshold, order, value), schema)

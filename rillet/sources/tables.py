@@ -21,21 +21,27 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The same table as a file stream: every parquet file that lands under
-    ``<tables_dir>/<name>.parquet`` (a file or a folder of files) becomes input.
+    """The same table as a file stream.
 
-    The file source needs a folder and a fixed schema, so the folder is watched with a glob that
-    selects the table's files and the schema is taken from the files already there.
+    When ``<tables_dir>/<name>.parquet`` is a folder, every Parquet file landing in it is new
+    input.  When it is a single file, the tables folder is watched with a glob selecting that
+    file.  The schema is taken from the files already there.
     """
-    schema = read_table(spark, tables_dir, name).schema
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (
-        reader.option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "false")
-        .parquet(tables_dir)
-    )
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

@@ -1,0 +1,69 @@
+"""Per-row running results on streams, kept in checkpointed keyed state.
+
+Spark rejects analytic window frames on streams, so running counts and sums are kept per key
+with ``applyInPandasWithState``.  Within a micro-batch a key's rows are sorted by ``order``; the
+result equals the table form when micro-batches arrive in ``order``.  State is one small row per
+key and survives restarts through the query's checkpoint.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def _rows(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
+    return pd.concat(list(pdfs), ignore_index=True).sort_values(list(order), kind="stable")
+
+
+def running_count(stream: DataFrame, key: str, order: Sequence[str], out: str = "running_count") -> DataFrame:
+    """At every row, the number of rows of its key so far (this one included)."""
+    schema = StructType([*stream.schema.fields, StructField(out, LongType())])
+    cols = [*stream.columns, out]
+
+    def count(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _rows(pdfs, order)
+        before = state.get[0] if state.exists else 0
+        rows[out] = range(before + 1, before + len(rows) + 1)
+        state.update((before + len(rows),))
+        yield rows[cols]
+
+    return stream.groupBy(key).applyInPandasWithState(
+        count, schema, StructType([StructField("seen", LongType())]), "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def rolling_sum_with_first(
+    stream: DataFrame, key: str, order: str, value: str, carry: Sequence[str], out: str
+) -> DataFrame:
+    """At every row, the key's running sum of non-NULL ``value`` (NULL while all are NULL), with
+    the ``carry`` fields of the key's first row."""
+    carry = list(carry)
+    fields = {f.name: f for f in stream.schema.fields}
+    schema = StructType([fields[order], fields[key], *[fields[c] for c in carry], StructField(out, LongType())])
+    state_schema = StructType([StructField("total", LongType()), *[fields[c] for c in carry]])
+
+    def roll(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _rows(pdfs, [order])
+        if state.exists:
+            total, *first = state.get
+        else:
+            total, first = None, [rows[c].iloc[0] for c in carry]
+            first = [None if pd.isna(v) else v for v in first]
+        sums = []
+        for v in rows[value]:
+            if not pd.isna(v):
+                total = (total or 0) + int(v)
+            sums.append(total)
+        result = pd.DataFrame({order: rows[order].to_numpy(), key: [k[0]] * len(rows)})
+        for c, v in zip(carry, first):
+            result[c] = [v] * len(rows)
+        result[out] = pd.array(sums, dtype="Int64")
+        state.update((total, *first))
+        yield result
+
+    return stream.groupBy(key).applyInPandasWithState(roll, schema, state_schema, "append", GroupStateTimeout.NoTimeout)

@@ -65,30 +65,34 @@ def _key_of(row) -> tuple:
     return tuple(None if (v is _NULL or (not isinstance(v, (list, tuple)) and pd.isna(v))) else v for v in row)
 
 
-def grouped_in_order(
+def _python_partitions(df: DataFrame) -> int:
+    """Partition count for Python-side stages: the shuffle partition setting, given explicitly so
+    adaptive execution keeps every Python worker busy instead of coalescing small inputs."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def _group_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    k = pdf[keys].astype(object).where(pdf[keys].notna(), _NULL)
+    changed = (k != k.shift()).any(axis=1).to_numpy()
+    changed[0] = True
+    return np.flatnonzero(changed)
+
+
+def scan_sorted_groups(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    fn: Callable[[tuple, pd.DataFrame], Iterable[Any]],
+    scan: Callable[[pd.DataFrame, np.ndarray], list],
     returns: StructType,
 ) -> DataFrame:
-    """Call ``fn(key, rows)`` for every key with the key's rows sorted by ``order``.
+    """Shuffle rows by key, sort them by key and ``order`` within partitions and hand whole
+    Arrow batches of complete groups to ``scan(rows, starts)``, where ``starts`` holds the
+    index of each group's first row.  ``scan`` returns output records.
 
-    Rows are shuffled by key and sorted within partitions, then streamed through
-    ``mapInPandas``: groups are cut from consecutive rows, so the Python cost is paid per Arrow
-    batch rather than per group.  Each group is held in memory while ``fn`` runs."""
+    A group cut by a batch boundary is carried into the next batch, so every group is seen
+    whole and in order, and Python is called once per batch, not once per group."""
     keys, order = list(keys), list(order)
-    d = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-
-    def starts_of(pdf: pd.DataFrame) -> np.ndarray:
-        k = pdf[keys].astype(object).where(pdf[keys].notna(), _NULL)
-        changed = (k != k.shift()).any(axis=1).to_numpy()
-        changed[0] = True
-        return np.flatnonzero(changed)
-
-    def emit(pdf: pd.DataFrame, key_rows: list, a: int, b: int, out: list) -> None:
-        k = _key_of(key_rows[a])
-        out.extend(_record(r, returns) for r in fn(k, pdf.iloc[a:b]))
+    d = df.repartition(_python_partitions(df), *keys).sortWithinPartitions(*keys, *order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None
@@ -97,22 +101,44 @@ def grouped_in_order(
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             if not len(pdf):
                 continue
-            starts = starts_of(pdf)
-            key_rows = list(pdf[keys].itertuples(index=False, name=None))
-            rows: list = []
-            for a, b in zip(starts[:-1], starts[1:]):
-                emit(pdf, key_rows, a, b, rows)
-            carry = pdf.iloc[starts[-1]:].reset_index(drop=True)
+            starts = _group_starts(pdf, keys)
+            last = starts[-1]
+            carry = pdf.iloc[last:].reset_index(drop=True)
+            if last:
+                rows = scan(pdf.iloc[:last], starts[:-1])
+                if rows:
+                    yield _frame(rows, returns)
+        if carry is not None and len(carry):
+            rows = scan(carry, np.array([0]))
             if rows:
                 yield _frame(rows, returns)
-        if carry is not None and len(carry):
-            rows = []
-            emit(carry, list(carry[keys].itertuples(index=False, name=None)), 0, len(carry), rows)
-            yield _frame(rows, returns)
 
     return d.mapInPandas(run, returns)
 
 
+def grouped_in_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fn: Callable[[tuple, pd.DataFrame], Iterable[Any]],
+    returns: StructType,
+) -> DataFrame:
+    """Call ``fn(key, rows)`` for every key with the key's rows sorted by ``order`` (a pandas
+    DataFrame).  Built on ``scan_sorted_groups``; each group is held in memory while ``fn``
+    runs."""
+    keys = list(keys)
+
+    def scan(pdf: pd.DataFrame, starts: np.ndarray) -> list:
+        key_rows = list(pdf[keys].itertuples(index=False, name=None))
+        ends = [*starts[1:], len(pdf)]
+        out: list = []
+        for a, b in zip(starts, ends):
+            out.extend(_record(r, returns) for r in fn(_key_of(key_rows[a]), pdf.iloc[a:b]))
+        return out
+
+    return scan_sorted_groups(df, keys, order, scan, returns)
+
+
 def map_rows(df: DataFrame, fn: Callable[..., Any], returns: StructType, inputs: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Apply ``fn(*input values)`` to every row; it returns a record (tuple or dict) or None,
     which gives a record of NULLs.  Output: ``keep`` columns then the record fields."""
@@ -268,7 +294,7 @@ def aggregate_by_key(df: DataFrame, keys: Sequence[str], value: str, acc: Accumu
         yield _frame([(*k, *acc.result(a)) for k, a in totals.items()], out_schema)
 
     partials = df.select(*keys, value).mapInPandas(combine, partial_schema)
-    return partials.repartition(*keys).mapInPandas(merge, out_schema)
+    return partials.repartition(_python_partitions(df), *keys).mapInPandas(merge, out_schema)
 
 
 def apply_windows(

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from rillet.functions.udf import grouped_in_order
+from rillet.functions.udf import scan_sorted_groups
 from rillet.operators.keyed import join_on_keys
 from rillet.operators.ordered import running
 from rillet.operators.windows import window_start_of
@@ -77,22 +78,35 @@ def evict_to_last(df: DataFrame, keys: Sequence[str], time: str, size_s: float,
     return g.select(*keys, "window_start", end.alias("window_end"), "records", "score_sum")
 
 
-def _delta_firings(threshold: int, order: str, value: str):
-    def fire(key: tuple, rows: pd.DataFrame):
-        scores = rows[value]
-        sums = scores.fillna(0).astype("int64").cumsum()
+def _delta_scan(threshold: int, key: str, order: str, value: str):
+    def scan(rows: pd.DataFrame, starts: np.ndarray) -> list:
+        keys = rows[key].to_numpy(dtype=object)
+        wins = rows["window_start"].to_numpy()
+        seqs = rows[order].to_numpy()
+        vals = rows[value].to_numpy(dtype=object)
+        first = np.zeros(len(rows), dtype=bool)
+        first[starts] = True
+        out = []
         ref = None
-        for i, (s, seq) in enumerate(zip(scores, rows[order])):
-            if pd.isna(s):
+        n = total = 0
+        for i in range(len(rows)):
+            if first[i]:
+                ref, n, total = None, 0, 0
+            n += 1
+            v = vals[i]
+            if v is None or v != v:
                 continue
-            s = int(s)
+            v = int(v)
+            total += v
             if ref is None:
-                ref = s
-            elif abs(s - ref) > threshold:
-                yield (*key, int(seq), i + 1, int(sums.iloc[i]))
-                ref = s
+                ref = v
+            elif abs(v - ref) > threshold:
+                k = keys[i]
+                out.append((None if k is None or k != k else k, pd.Timestamp(wins[i]), int(seqs[i]), n, total))
+                ref = v
+        return out
 
-    return fire
+    return scan
 
 
 def on_delta(df: DataFrame, key: str, time: str, size_s: float, order: str, value: str, threshold: int) -> DataFrame:
@@ -100,12 +114,12 @@ def on_delta(df: DataFrame, key: str, time: str, size_s: float, order: str, valu
     row; the window's first non-NULL value sets the reference and does not report.  Each report
     carries the window's row count and value sum up to that row.
 
-    Each report depends on the previous one, so a window's rows are scanned in order by one
-    Python worker (per key and window; a window is bounded by its time span)."""
+    Each report depends on the previous one, so a window's rows are scanned in order in one
+    Python pass over key-sorted batches; a window is bounded by its time span."""
     d = _windowed(df, time, size_s).select(key, "window_start", order, value)
     key_type = df.schema[key].dataType if key in df.columns else StringType()
     schema = StructType([
         StructField(key, key_type), StructField("window_start", TimestampType()), StructField(order, LongType()),
         StructField("records", LongType()), StructField("score_sum", LongType()),
     ])
-    return grouped_in_order(d, [key, "window_start"], [order], _delta_firings(threshold, order, value), schema)
+    return scan_sorted_groups(d, [key, "window_start"], [order], _delta_scan(threshold, key, order, value), schema)

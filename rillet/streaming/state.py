@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -17,7 +18,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 
 def _rows(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
-    return pd.concat(list(pdfs), ignore_index=True).sort_values(list(order), kind="stable")
+    parts = list(pdfs)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    return rows if len(rows) == 1 else rows.sort_values(list(order), kind="stable")
 
 
 def running_count(stream: DataFrame, key: str, order: Sequence[str], out: str = "running_count") -> DataFrame:
@@ -28,7 +31,7 @@ def running_count(stream: DataFrame, key: str, order: Sequence[str], out: str =
     def count(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = _rows(pdfs, order)
         before = state.get[0] if state.exists else 0
-        rows[out] = range(before + 1, before + len(rows) + 1)
+        rows = rows.assign(**{out: np.arange(before + 1, before + len(rows) + 1, dtype="int64")})
         state.update((before + len(rows),))
         yield rows[cols]
 

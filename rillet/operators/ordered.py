@@ -59,18 +59,18 @@ def with_order_bucket(df: DataFrame, by: str | Column, buckets: int | None = Non
     if buckets is None:
         buckets = bucket_count(df)
     if buckets <= 1:
-        return df.withColumn(name, F.lit(0.0))
+        return df.withColumn(name, F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
     accuracy = max(10_000, 20 * buckets)
     row = df.select(F.percentile_approx(value, probs, accuracy).alias("q")).first()
     cuts = sorted({float(x) for x in (row.q or []) if x is not None and not math.isnan(x)})
     if not cuts:
-        return df.withColumn(name, F.lit(0.0))
+        return df.withColumn(name, F.lit(0))
     tmp = f"{name}_value"
     bucketed = Bucketizer(
         splits=[-math.inf, *cuts, math.inf], inputCol=tmp, outputCol=name, handleInvalid="keep"
     ).transform(df.withColumn(tmp, F.coalesce(value, F.lit(-math.inf))))
-    return bucketed.drop(tmp)
+    return bucketed.withColumn(name, F.col(name).cast("int")).drop(tmp)
 
 
 def running(

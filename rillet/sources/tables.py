@@ -66,3 +66,20 @@ def from_rows(spark: SparkSession, rows: list[tuple | Row], schema: StructType |
         schema = StructType(schema.fields).add(order, "long")
         data = [(*tuple(r), i) for i, r in enumerate(rows)]
     return spark.createDataFrame(data, schema)
+
+
+def replay_as_stream(df: DataFrame, folder: str, order: str, chunks: int, max_files_per_trigger: int = 1) -> DataFrame:
+    """Write ``df`` to ``folder`` as ``chunks`` Parquet chunks in ascending ``order`` and return a
+    stream that reads them back one chunk per trigger, oldest first.
+
+    Chunks are written one after another, each as a single file, so the file source reads one
+    whole chunk per trigger and in order; use it to replay a stored table through a streaming
+    job.  Choose ``chunks`` so one chunk fits a task; it also bounds the number of write jobs."""
+    from rillet.operators.ordered import BUCKET, with_order_bucket
+
+    chunked = with_order_bucket(df, order, chunks)
+    ids = sorted(r[0] for r in chunked.select(BUCKET).distinct().collect())
+    for i in ids:
+        chunked.where(chunked[BUCKET] == i).drop(BUCKET).repartition(1).write.mode("append").parquet(folder)
+    spark = df.sparkSession
+    return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)

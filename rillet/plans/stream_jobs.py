@@ -203,3 +203,63 @@ def session_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per name, 10-minute-gap sessions emitted once a watermark 4 hours behind passes their end,
     with the watermark advancing at every arrival (see ``sessions_on_watermark_stream``)."""
     return lateness_jobs.sessions_on_watermark(spark, tables_dir)
+
+
+def periodic_window_results(stream: DataFrame, key: str, time: str, value: str, size: str, delay: str) -> DataFrame:
+    """Per key and event-time window, the result so far: rows and value sum.  Run it in update
+    mode with a processing-time trigger to get early results every few seconds of real time;
+    the watermark closes a window, whose last update is its final result."""
+    w = stream.withWatermark(time, delay).groupBy(key, F.window(time, size).alias("w")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(value).cast("long").alias("score_sum"))
+    return w.select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "records", "score_sum")
+
+
+def emit_periodically_wall_clock(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                                 trigger: dict | None = None) -> DataFrame:
+    """Per subject and minute of event time, the result so far emitted at every trigger of the
+    wall clock (update mode); returns every emitted update with the batch that emitted it.
+    Run with ``trigger={"processingTime": "5 seconds"}`` on a live stream; by default it
+    processes what is available and stops, so the last update per window is the final result."""
+    run = run_dir or run_folder(spark, "emit_periodically_wall_clock")
+    stream = stream_table(spark, tables_dir, "score_records", max_files_per_trigger=1)
+    results = periodic_window_results(stream, "subject", "event_time", "score", "1 minute", "10 minutes")
+
+    def stamp(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        return {"updates": batch.withColumn("emitted_at", F.current_timestamp())}
+
+    q = SS.to_batch_tables(results, stamp, {"updates": f"{run}/updates"}, f"{run}/ck", "update", trigger)
+    _finish(q)
+    return spark.read.parquet(f"{run}/updates")
+
+
+def kafka_sink_exactly_once(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                            send=None) -> DataFrame:
+    """Formatted records to topic SinkTests, effectively once.
+
+    Each micro-batch's messages carry a deterministic key (the line id), and a batch whose
+    commit marker exists is not sent again, so a batch replayed after a failure is skipped; a
+    failure between sending and marking can repeat messages only with the same keys, which
+    consumers drop.  ``send(messages, batch_id)`` delivers a batch (for example
+    ``rillet.sinks.kafka.write_messages``); by default batches go to a message log folder, which
+    is returned."""
+    from rillet.functions.records import format_student
+    from rillet.sinks.kafka import to_messages
+
+    run = run_dir or run_folder(spark, "kafka_sink_exactly_once")
+    log, marks = f"{run}/topic", f"{run}/committed"
+    lines = parse_records(stream_table(spark, tables_dir, "score_lines"), "line", ("line_id",)).where("valid")
+    messages = to_messages(lines, "SinkTests", format_student(), key_column=F.col("line_id").cast("string"))
+    deliver = send or (lambda m, i: m.write.mode("overwrite").parquet(f"{log}/{SS.BATCH}={i}"))
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{marks}/{batch_id}")
+        fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(done):
+            return
+        deliver(batch, batch_id)
+        fs.create(done, True).close()
+
+    q = messages.writeStream.foreachBatch(once).option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start()
+    _finish(q)
+    return spark.read.parquet(log).select("topic", "key", "value")

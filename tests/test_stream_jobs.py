@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rillet.plans import delivery_jobs as D
 from rillet.plans import keyed_jobs as K
 from rillet.plans import record_jobs as R
 from rillet.plans import stream_jobs as S
@@ -93,3 +94,13 @@ def test_watermark_window_stream_emits_closed_windows(spark, tables_dir):
              .withColumnRenamed("count", "records").collect()}
     for r in spark.read.parquet(f"{run}/out").collect():
         assert batch[(r.subject, r.window_start)] == r.records
+
+
+def test_exactly_once_topic_replay_adds_nothing(spark, tables_dir):
+    run = tempfile.mkdtemp(prefix="rillet-run-")
+    first = rows_of(S.kafka_sink_exactly_once(spark, tables_dir, run_dir=run))
+    again = rows_of(S.kafka_sink_exactly_once(spark, tables_dir, run_dir=run))
+    assert sorted(first) == sorted(again)
+    plain = rows_of(D.kafka_sink_encode(spark, tables_dir), ["value"])
+    assert sorted(r[2] for r in first) == sorted(r[0] for r in plain)
+    assert len({r[1] for r in first}) == len(first)

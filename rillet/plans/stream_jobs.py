@@ -116,6 +116,18 @@ def _message_stream(spark, tables_dir):
     return M.from_message_table(stream_table(spark, tables_dir, "inbound_messages"))
 
 
+def kafka_record_consume(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Topic stu consumed as a stream: each message once (a message delivered twice is
+    dropped by streaming deduplication on its partition and offset), its value decoded as UTF-8.
+    Progress is the query checkpoint, so a restart resumes after the last processed offsets."""
+    run = run_dir or run_folder(spark, "kafka_record_consume")
+    msgs = _message_stream(spark, tables_dir).where(F.col("topic") == "stu").dropDuplicates(list(M.MESSAGE_ID))
+    values = M.decoded_values(msgs).select(
+        F.col("partition").alias("kafka_partition"), F.col("offset").alias("msg_offset"), "value")
+    _finish(SS.to_files(values, f"{run}/out", f"{run}/ck"))
+    return spark.read.parquet(f"{run}/out")
+
+
 def kafka_to_table_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Topic stu as a stream landed into a records table; undecodable or malformed messages go
     to the quarantine with partition, offset and reason.  A message already landed by an earlier

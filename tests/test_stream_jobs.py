@@ -27,6 +27,7 @@ PAIRS = [
     (S.score_file_ingest, R.score_file_records),
     (S.kafka_to_table_ingest, R.kafka_to_table),
     (S.merge_record_streams, R.merged_records),
+    (S.kafka_record_consume, R.kafka_record_consume),
 ]
 
 
@@ -63,6 +64,7 @@ RESTARTS = [
     (S.dedupe_redelivered_records, K.dedupe_redelivered_records, "score_records", "arrival_seq"),
     (S.kafka_to_table_ingest, R.kafka_to_table, "inbound_messages", "msg_time"),
     (S.score_file_ingest, R.score_file_records, "score_lines", "file_time"),
+    (S.kafka_record_consume, R.kafka_record_consume, "inbound_messages", "msg_time"),
 ]
 
 

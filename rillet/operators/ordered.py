@@ -39,13 +39,37 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def bucket_count(df: DataFrame) -> int:
-    """How many order buckets ``df`` needs for slices of about ``rowsPerBucket`` rows."""
+def _settings(df: DataFrame) -> tuple[int, int]:
     spark = df.sparkSession
     per = int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
     cap = int(spark.conf.get(MAX_BUCKETS_CONF, str(DEFAULT_MAX_BUCKETS)))
-    rows = df.count()
-    return max(1, min(cap, math.ceil(rows / max(1, per))))
+    return max(1, per), max(1, cap)
+
+
+# Quantile grid computed together with the row count, so one pass sizes and cuts the buckets
+# whenever no more than this many buckets are needed.
+GRID = 1024
+
+
+def _cuts(df: DataFrame, value: Column, buckets: int | None) -> list[float]:
+    if buckets is not None:
+        if buckets <= 1:
+            return []
+        probs = [i / buckets for i in range(1, buckets)]
+        row = df.select(F.percentile_approx(value, probs, max(10_000, 20 * buckets)).alias("q")).first()
+        grid = row.q or []
+    else:
+        per, cap = _settings(df)
+        probs = [i / GRID for i in range(1, GRID)]
+        row = df.select(F.count(F.lit(1)).alias("n"), F.percentile_approx(value, probs, 20 * GRID).alias("q")).first()
+        buckets = max(1, min(cap, math.ceil(row.n / per)))
+        if buckets <= 1:
+            return []
+        if buckets > GRID:
+            return _cuts(df, value, buckets)
+        q = row.q or []
+        grid = [q[round(i * GRID / buckets) - 1] for i in range(1, buckets)] if q else []
+    return sorted({float(x) for x in grid if x is not None and not math.isnan(x)})
 
 
 def with_order_bucket(df: DataFrame, by: str | Column, buckets: int | None = None, name: str = BUCKET) -> DataFrame:
@@ -53,24 +77,22 @@ def with_order_bucket(df: DataFrame, by: str | Column, buckets: int | None = Non
 
     ``by`` is numeric and must never decrease along the ordering, so equal values (and rows that
     tie in the ordering) share a bucket.  Boundaries are approximate quantiles, so buckets hold
-    similar row counts however bursty ``by`` is.  Rows with NULL ``by`` go to bucket 0.
+    similar row counts however bursty ``by`` is.  Rows with NULL ``by`` go to bucket 0.  Without
+    ``buckets`` the count follows the row count; one pass over ``df`` finds both.
     """
+    return _bucketed(df, by, buckets, name)[0]
+
+
+def _bucketed(df: DataFrame, by: str | Column, buckets: int | None, name: str) -> tuple[DataFrame, int]:
     value = _col(by).cast("double")
-    if buckets is None:
-        buckets = bucket_count(df)
-    if buckets <= 1:
-        return df.withColumn(name, F.lit(0))
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 20 * buckets)
-    row = df.select(F.percentile_approx(value, probs, accuracy).alias("q")).first()
-    cuts = sorted({float(x) for x in (row.q or []) if x is not None and not math.isnan(x)})
+    cuts = _cuts(df, value, buckets)
     if not cuts:
-        return df.withColumn(name, F.lit(0))
+        return df.withColumn(name, F.lit(0)), 1
     tmp = f"{name}_value"
     bucketed = Bucketizer(
         splits=[-math.inf, *cuts, math.inf], inputCol=tmp, outputCol=name, handleInvalid="keep"
     ).transform(df.withColumn(tmp, F.coalesce(value, F.lit(-math.inf))))
-    return bucketed.withColumn(name, F.col(name).cast("int")).drop(tmp)
+    return bucketed.withColumn(name, F.col(name).cast("int")).drop(tmp), len(cuts) + 1
 
 
 def running(
@@ -93,8 +115,10 @@ def running(
       excluded together, so copies of a row see the same value.
     * ``range``: rows whose single ``order`` value is smaller or equal; ties are included together.
 
-    ``by`` must rise with ``order``; it decides the order buckets.  Sums and counts of nothing are
-    NULL and 0; a sum stays NULL while every value seen is NULL.
+    ``by`` must rise with ``order``; it decides the order buckets.  When ``df`` already carries
+    the bucket column (from ``with_order_bucket`` on the same ``by``), it is reused, so several
+    running scans over one input share one slicing.  Sums and counts of nothing are NULL and 0;
+    a sum stays NULL while every value seen is NULL.
     """
     keys = list(keys)
     order_cols = [_col(o) for o in order]
@@ -109,16 +133,15 @@ def running(
     else:
         raise ValueError(f"unknown frame {frame!r}")
 
-    if buckets is None:
-        buckets = bucket_count(df)
-    d = with_order_bucket(df, by, buckets)
+    reuse = BUCKET in df.columns
+    d, count = (df, 0) if reuse else _bucketed(df, by, buckets, BUCKET)
     part = [*keys, BUCKET]
     w = Window.partitionBy(*part).orderBy(*order_cols)
     w = w.rangeBetween(*bounds) if frame.startswith("range") else w.rowsBetween(*bounds)
     inner = {n: f"_in_{n}" for n in aggs}
     d = d.withColumns({inner[n]: _AGG[kind](val).over(w) for n, (kind, val) in aggs.items()})
 
-    single = buckets <= 1
+    single = count == 1
     if not single:
         totals = d.groupBy(*part).agg(*[_AGG[kind](val).alias(n) for n, (kind, val) in aggs.items()])
         wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -145,7 +168,8 @@ def running(
         else:
             out[n] = F.least(pre, mine)
     d = d.withColumns(out)
-    drop = [*inner.values(), BUCKET]
+    drop = [*inner.values()] + ([] if reuse else [BUCKET])
     if not single:
         drop += [f"_pre_{n}" for n in aggs]
     return d.drop(*drop)
+

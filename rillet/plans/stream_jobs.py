@@ -18,7 +18,7 @@ from rillet.session import run_folder
 from rillet.sources import messages as M
 from rillet.sources.tables import stream_table
 from rillet.streaming import sinks as SS
-from rillet.streaming import state as ST
+from rillet.streaming import table_state as TS
 
 WORD_ORDER = ("file_time", "file_name", "line_no", "position")
 
@@ -39,12 +39,20 @@ def _tokens(stream: DataFrame) -> DataFrame:
 
 
 def word_count_running_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Text files as a stream; every token occurrence with its word's count so far, kept in
-    checkpointed per-word state."""
+    """Text files as a stream; every token occurrence with its word's count so far.  Per-word
+    totals are continued from a snapshot kept per micro-batch in the checkpoint folder, and each
+    batch is counted with the sliced scan, so a very frequent word is not one task's work."""
     run = run_dir or run_folder(spark, "word_count_running_stream")
-    counted = ST.running_count(_tokens(stream_table(spark, tables_dir, "word_lines")), "word", WORD_ORDER)
-    _finish(SS.to_files(counted.select("line_id", "position", "word", "running_count"), f"{run}/out", f"{run}/ck"))
-    return spark.read.parquet(f"{run}/out")
+    state = f"{run}/state"
+
+    def count(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        rows = TS.continue_running(batch, batch_id, state, ["word"], WORD_ORDER, F.unix_micros("file_time"),
+                                   {"running_count": ("count", F.lit(1))})
+        return {"out": rows.select("line_id", "position", "word", F.col("running_count").cast("long"))}
+
+    stream = _tokens(stream_table(spark, tables_dir, "word_lines"))
+    _finish(SS.to_batch_tables(stream, count, {"out": f"{run}/out"}, f"{run}/ck"))
+    return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
 
 
 def word_count_stream_totals(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -60,12 +68,20 @@ def word_count_stream_totals(spark: SparkSession, tables_dir: str, run_dir: str
 
 def rolling_score_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The record stream; per subject, at every record, the running score sum with the first
-    record's id and name, kept in checkpointed per-subject state."""
+    record's id and name.  Per-subject totals and first fields are continued from a snapshot
+    kept per micro-batch in the checkpoint folder."""
     run = run_dir or run_folder(spark, "rolling_score_sum_stream")
+    state = f"{run}/state"
+
+    def roll(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        rows = TS.continue_running(batch, batch_id, state, ["subject"], ["arrival_seq"], "arrival_seq",
+                                   {"score_sum": ("sum", F.col("score"))}, carry=("record_id", "name"),
+                                   first_by="arrival_seq")
+        return {"out": rows.select("arrival_seq", "subject", "record_id", "name", F.col("score_sum").cast("long"))}
+
     stream = stream_table(spark, tables_dir, "score_records").select("arrival_seq", "subject", "record_id", "name", "score")
-    rolled = ST.rolling_sum_with_first(stream, "subject", "arrival_seq", "score", ("record_id", "name"), "score_sum")
-    _finish(SS.to_files(rolled, f"{run}/out", f"{run}/ck"))
-    return spark.read.parquet(f"{run}/out").select("arrival_seq", "subject", "record_id", "name", "score_sum")
+    _finish(SS.to_batch_tables(stream, roll, {"out": f"{run}/out"}, f"{run}/ck"))
+    return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
 
 
 def dedupe_redelivered_records(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

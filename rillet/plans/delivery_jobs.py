@@ -9,7 +9,6 @@ functions of ``rillet.sinks``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillet.functions.records import format_student, well_formed
 from rillet.session import ensure_checkpoint_dir, run_folder

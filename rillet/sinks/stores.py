@@ -17,7 +17,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.keyed import join_on_keys
 from rillet.sinks.custom import RowWriter, write_rows
 
 

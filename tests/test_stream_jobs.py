@@ -106,3 +106,15 @@ def test_exactly_once_topic_replay_adds_nothing(spark, tables_dir):
     plain = rows_of(D.kafka_sink_encode(spark, tables_dir), ["value"])
     assert sorted(r[2] for r in first) == sorted(r[0] for r in plain)
     assert len({r[1] for r in first}) == len(first)
+
+
+def test_keyed_state_rolling_sum_equals_table(spark, tables_dir):
+    from rillet.streaming import state as ST
+    from rillet.streaming.sinks import to_files
+
+    run = tempfile.mkdtemp(prefix="rillet-run-")
+    stream = stream_table(spark, tables_dir, "score_records").select("arrival_seq", "subject", "record_id", "name", "score")
+    rolled = ST.rolling_sum_with_first(stream, "subject", "arrival_seq", "score", ("record_id", "name"), "score_sum")
+    to_files(rolled, f"{run}/out", f"{run}/ck").awaitTermination()
+    want = K.rolling_score_sum(spark, tables_dir)
+    assert_same(rows_of(spark.read.parquet(f"{run}/out"), want.columns), rows_of(want), "keyed state")

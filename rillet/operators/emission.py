@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -68,12 +68,36 @@ def every_n_purging(df: DataFrame, keys: Sequence[str], time: str, size_s: float
 
 def evict_to_last(df: DataFrame, keys: Sequence[str], time: str, size_s: float, order: str, value: str, keep: int) -> DataFrame:
     """Per window, the result over only its last ``keep`` rows in ``order``."""
+    return evict(df, keys, time, size_s, order, value, keep_last=keep)
+
+
+def evict(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    size_s: float,
+    order: str,
+    value: str,
+    keep_last: int | None = None,
+    within_s: float | None = None,
+    drop_where: Column | None = None,
+) -> DataFrame:
+    """Per window, the result after removing rows before it is computed: all but the last
+    ``keep_last`` rows in ``order``, rows more than ``within_s`` seconds older than the window's
+    latest time, and rows matching ``drop_where``.  Windows left empty report nothing."""
     d = _windowed(df, time, size_s)
     part = [*keys, "window_start"]
-    r = running(d, part, [order], order, {"_n": ("count", F.lit(1))})
-    total = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_total"))
-    r = join_on_keys(r, total, part).where(F.col("_n") > F.col("_total") - keep)
-    g = r.groupBy(*part).agg(F.count(F.lit(1)).alias("records"), F.sum(value).cast("long").alias("score_sum"))
+    if drop_where is not None:
+        d = d.where(~F.coalesce(drop_where, F.lit(False)))
+    if keep_last is not None:
+        r = running(d, part, [order], order, {"_n": ("count", F.lit(1))})
+        total = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_total"))
+        d = join_on_keys(r, total, part).where(F.col("_n") > F.col("_total") - keep_last).drop("_n", "_total")
+    if within_s is not None:
+        latest = d.groupBy(*part).agg(F.max(time).alias("_latest"))
+        d = join_on_keys(d, latest, part).where(
+            F.unix_micros("_latest") - F.unix_micros(time) <= int(within_s * SECOND)).drop("_latest")
+    g = d.groupBy(*part).agg(F.count(F.lit(1)).alias("records"), F.sum(value).cast("long").alias("score_sum"))
     end = F.timestamp_micros(F.unix_micros("window_start") + int(size_s * SECOND))
     return g.select(*keys, "window_start", end.alias("window_end"), "records", "score_sum")
 

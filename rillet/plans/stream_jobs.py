@@ -18,6 +18,7 @@ from rillet.session import run_folder
 from rillet.sources import messages as M
 from rillet.sources.tables import stream_table
 from rillet.streaming import sinks as SS
+from rillet.streaming import state as ST
 from rillet.streaming import table_state as TS
 
 WORD_ORDER = ("file_time", "file_name", "line_no", "position")
@@ -84,6 +85,68 @@ def rolling_score_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str
     return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
 
 
+def _records_stream(spark, tables_dir):
+    return stream_table(spark, tables_dir, "score_records").select("arrival_seq", "subject", "record_id", "name", "score")
+
+
+def rolling_score_max_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The record stream; per subject, at every record, the highest score so far with the first
+    record's id and name, continued across micro-batches from per-subject snapshots."""
+    run = run_dir or run_folder(spark, "rolling_score_max_stream")
+
+    def roll(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        rows = TS.continue_running(batch, batch_id, f"{run}/state", ["subject"], ["arrival_seq"], "arrival_seq",
+                                   {"score_max": ("max", F.col("score"))}, carry=("record_id", "name"),
+                                   first_by="arrival_seq")
+        return {"out": rows.select("arrival_seq", "subject", "record_id", "name", "score_max")}
+
+    _finish(SS.to_batch_tables(_records_stream(spark, tables_dir), roll, {"out": f"{run}/out"}, f"{run}/ck"))
+    return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
+
+
+def rolling_score_reduce_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The record stream folded pairwise per subject: the subject's first record unchanged, every
+    later one anonymous with the highest score so far; continued across micro-batches."""
+    run = run_dir or run_folder(spark, "rolling_score_reduce_stream")
+
+    def fold(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        rows = TS.continue_running(batch, batch_id, f"{run}/state", ["subject"], ["arrival_seq"], "arrival_seq",
+                                   {"_n": ("count", F.lit(1)), "_max": ("max", F.col("score"))})
+        first = F.col("_n") == 1
+        return {"out": rows.select(
+            "arrival_seq", "subject",
+            F.when(first, F.col("record_id")).otherwise(F.lit("")).alias("record_id"),
+            F.when(first, F.col("name")).otherwise(F.lit("")).alias("name"),
+            F.when(first, F.col("score")).otherwise(F.col("_max")).alias("score"),
+        )}
+
+    _finish(SS.to_batch_tables(_records_stream(spark, tables_dir), fold, {"out": f"{run}/out"}, f"{run}/ck"))
+    return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
+
+
+def sliding_count_avg_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The record stream; per subject, at every 10th record, the mean score of its last 50
+    records, from keyed state holding each subject's last 49 scores."""
+    run = run_dir or run_folder(spark, "sliding_count_avg_stream")
+    fired = ST.count_windows(_records_stream(spark, tables_dir), "subject", "arrival_seq", "score", 50, 10)
+    out = fired.select("subject", "row_no", "arrival_seq",
+                       F.when(F.col("value_count") > 0, F.col("value_sum") / F.col("value_count")).alias("score_avg"))
+    _finish(SS.to_files(out, f"{run}/out", f"{run}/ck"))
+    return spark.read.parquet(f"{run}/out")
+
+
+def tumbling_count_window_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The record stream; per subject, the score sum of every complete run of 50 records, from
+    keyed state holding each subject's unfinished run."""
+    run = run_dir or run_folder(spark, "tumbling_count_window_stream")
+    fired = ST.count_windows(_records_stream(spark, tables_dir), "subject", "arrival_seq", "score", 50, 50)
+    out = fired.select("subject", (F.col("row_no") / 50).cast("long").alias("run_no"),
+                       F.col("arrival_seq").alias("last_seq"),
+                       F.when(F.col("value_count") > 0, F.col("value_sum")).cast("long").alias("score_sum"))
+    _finish(SS.to_files(out, f"{run}/out", f"{run}/ck"))
+    return spark.read.parquet(f"{run}/out")
+
+
 def dedupe_redelivered_records(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The record stream without redeliveries: each micro-batch keeps each record_id's first
     arrival and drops ids already written by earlier batches."""

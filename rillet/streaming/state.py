@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 
 def _rows(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
@@ -70,3 +70,33 @@ def rolling_sum_with_first(
         yield result
 
     return stream.groupBy(key).applyInPandasWithState(roll, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def count_windows(stream: DataFrame, key: str, order: str, value: str, size: int, slide: int) -> DataFrame:
+    """At every ``slide``-th row of a key, the sum and count of the non-NULL ``value`` among its
+    last ``size`` rows (``row_no``, ``order`` of that row, ``value_sum``, ``value_count``).
+
+    State per key: the row count so far and the last ``size - 1`` values, so a window may span
+    micro-batches.  With ``slide == size`` each firing covers one complete run of rows."""
+    fields = {f.name: f for f in stream.schema.fields}
+    schema = StructType([fields[key], StructField("row_no", LongType()), fields[order],
+                         StructField("value_sum", LongType()), StructField("value_count", LongType())])
+    state_schema = StructType([StructField("seen", LongType()), StructField("recent", ArrayType(LongType()))])
+
+    def fire(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _rows(pdfs, [order])
+        seen, recent = state.get if state.exists else (0, [])
+        recent = [None if v is None or v != v else int(v) for v in (recent or [])]
+        values = recent + [None if pd.isna(v) else int(v) for v in rows[value]]
+        base = len(recent)
+        out = []
+        for j, seq in enumerate(rows[order].to_numpy()):
+            n = seen + j + 1
+            if n % slide == 0:
+                window = [v for v in values[max(0, base + j + 1 - size): base + j + 1] if v is not None]
+                out.append((k[0], n, int(seq), sum(window) if window else None, len(window)))
+        state.update((seen + len(rows), values[-(size - 1):] if size > 1 else []))
+        yield pd.DataFrame(out, columns=schema.fieldNames()).astype(
+            {"row_no": "int64", order: "int64", "value_sum": "Int64", "value_count": "int64"})
+
+    return stream.groupBy(key).applyInPandasWithState(fire, schema, state_schema, "append", GroupStateTimeout.NoTimeout)

@@ -98,3 +98,14 @@ def test_emission_small_cases(spark):
         "time", F.timestamp_seconds("t")).withColumn("v", F.lit(1))
     got = E.periodic(p, ["k"], "time", 6, 2, "v").orderBy("tick").collect()
     assert [(r.tick.second, r.records) for r in got] == [(2, 2), (4, 3), (6, 4)]
+
+
+def test_evict_by_duration_and_predicate(spark):
+    rows = [("k", s, s, v) for s, v in [(0, 1), (10, 2), (20, 3), (30, 4), (40, 5)]]
+    df = spark.createDataFrame(rows, "k string, t long, seq long, v int").withColumn("time", F.timestamp_seconds("t"))
+    last20 = E.evict(df, ["k"], "time", 60, "seq", "v", within_s=20).first()
+    assert (last20.records, last20.score_sum) == (3, 12)
+    odd_gone = E.evict(df, ["k"], "time", 60, "seq", "v", drop_where=F.col("v") % 2 == 1).first()
+    assert (odd_gone.records, odd_gone.score_sum) == (2, 6)
+    both = E.evict(df, ["k"], "time", 60, "seq", "v", keep_last=2, drop_where=F.col("v") == 5).first()
+    assert both.score_sum == 7

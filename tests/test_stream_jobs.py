@@ -16,6 +16,7 @@ from rillet.plans import keyed_jobs as K
 from rillet.plans import record_jobs as R
 from rillet.plans import stream_jobs as S
 from rillet.plans import text_jobs as T
+from rillet.plans import window_jobs as W
 from rillet.sources.tables import stream_table
 from tests.compare import assert_same, rows_of
 
@@ -28,6 +29,10 @@ PAIRS = [
     (S.kafka_to_table_ingest, R.kafka_to_table),
     (S.merge_record_streams, R.merged_records),
     (S.kafka_record_consume, R.kafka_record_consume),
+    (S.rolling_score_max_stream, K.rolling_score_max),
+    (S.rolling_score_reduce_stream, K.rolling_score_reduce),
+    (S.sliding_count_avg_stream, W.sliding_count_avg),
+    (S.tumbling_count_window_stream, W.tumbling_count_window),
 ]
 
 
@@ -65,6 +70,9 @@ RESTARTS = [
     (S.kafka_to_table_ingest, R.kafka_to_table, "inbound_messages", "msg_time"),
     (S.score_file_ingest, R.score_file_records, "score_lines", "file_time"),
     (S.kafka_record_consume, R.kafka_record_consume, "inbound_messages", "msg_time"),
+    (S.rolling_score_reduce_stream, K.rolling_score_reduce, "score_records", "arrival_seq"),
+    (S.sliding_count_avg_stream, W.sliding_count_avg, "score_records", "arrival_seq"),
+    (S.tumbling_count_window_stream, W.tumbling_count_window, "score_records", "arrival_seq"),
 ]
 
 

@@ -18,6 +18,7 @@ from rillet.session import run_folder
 from rillet.sources import messages as M
 from rillet.sources.tables import stream_table
 from rillet.streaming import sinks as SS
+from rillet.streaming import lateness as SL
 from rillet.streaming import state as ST
 from rillet.streaming import table_state as TS
 
@@ -354,3 +355,24 @@ def kafka_sink_exactly_once(spark: SparkSession, tables_dir: str, run_dir: str |
     q = messages.writeStream.foreachBatch(once).option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start()
     _finish(q)
     return spark.read.parquet(log).select("topic", "key", "value")
+
+
+def lateness_stream(spark: SparkSession, stream: DataFrame, run: str, size_s: float = 5, lateness_s: float = 2):
+    """Start the allowed-lateness job on a record stream; firings and too-late rows go to
+    ``<run>/firings`` and ``<run>/late``, state and progress under ``run``."""
+
+    def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        return SL.lateness_outputs(batch, batch_id, f"{run}/state", ["subject"], "event_time", "arrival_seq",
+                                   "score", size_s, lateness_s)
+
+    folders = {"firings": f"{run}/firings", "late": f"{run}/late"}
+    return SS.to_batch_tables(stream, outputs, folders, f"{run}/ck")
+
+
+def allowed_lateness_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The record stream with 5-second windows and 2 seconds of allowed lateness, the watermark
+    advancing between micro-batches: window firings and corrections (too-late rows go to the
+    ``late`` folder of the run).  Results follow the micro-batch boundaries."""
+    run = run_dir or run_folder(spark, "allowed_lateness_stream")
+    _finish(lateness_stream(spark, stream_table(spark, tables_dir, "score_records", max_files_per_trigger=1), run))
+    return spark.read.parquet(f"{run}/firings").drop(SS.BATCH)

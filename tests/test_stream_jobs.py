@@ -126,3 +126,31 @@ def test_keyed_state_rolling_sum_equals_table(spark, tables_dir):
     to_files(rolled, f"{run}/out", f"{run}/ck").awaitTermination()
     want = K.rolling_score_sum(spark, tables_dir)
     assert_same(rows_of(spark.read.parquet(f"{run}/out"), want.columns), rows_of(want), "keyed state")
+
+
+def test_lateness_stream_fixture(spark):
+    import pyarrow as pa
+
+    # Fixture: one subject, 5 s windows, 2 s lateness; each list is one micro-batch of (time s, score).
+    steps = [[(1, 10), (4, 20)], [(6, 1)], [(3, 5)], [(8, 2)], [(2, 7)], [(2, 100)]]
+    folder = tempfile.mkdtemp(prefix="rillet-steps-")
+    schema = pa.schema([("record_id", pa.string()), ("name", pa.string()), ("score", pa.int32()),
+                        ("subject", pa.string()), ("event_time", pa.timestamp("us", tz="UTC")),
+                        ("ingest_time", pa.timestamp("us", tz="UTC")), ("arrival_seq", pa.int64())])
+    seq = 0
+    for i, rows in enumerate(steps):
+        cols = {"record_id": [], "name": [], "score": [], "subject": [], "event_time": [], "ingest_time": [], "arrival_seq": []}
+        for t, v in rows:
+            seq += 1
+            for k, x in zip(cols, [f"r{seq}", "n", v, "k", t * 1_000_000, t * 1_000_000, seq]):
+                cols[k].append(x)
+        path = f"{folder}/in/part-{i}.parquet"
+        os.makedirs(f"{folder}/in", exist_ok=True)
+        pq.write_table(pa.table(cols, schema=schema), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    stream = spark.readStream.schema(spark.read.parquet(f"{folder}/in").schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in")
+    S.lateness_stream(spark, stream, f"{folder}/run").awaitTermination()
+    fired = spark.read.parquet(f"{folder}/run/firings").orderBy("firing").collect()
+    assert [(r.firing, r.records, r.score_sum) for r in fired] == [(0, 2, 30), (1, 3, 35)]
+    late = sorted(r.score for r in spark.read.parquet(f"{folder}/run/late").collect())
+    assert late == [7, 100]

@@ -46,30 +46,21 @@ def _settings(df: DataFrame) -> tuple[int, int]:
     return max(1, per), max(1, cap)
 
 
-# Quantile grid computed together with the row count, so one pass sizes and cuts the buckets
-# whenever no more than this many buckets are needed.
-GRID = 1024
+def bucket_count(df: DataFrame) -> int:
+    """How many order buckets ``df`` needs for slices of about ``rowsPerBucket`` rows.  The
+    count of a plain table scan comes from file metadata."""
+    per, cap = _settings(df)
+    return max(1, min(cap, math.ceil(df.count() / per)))
 
 
 def _cuts(df: DataFrame, value: Column, buckets: int | None) -> list[float]:
-    if buckets is not None:
-        if buckets <= 1:
-            return []
-        probs = [i / buckets for i in range(1, buckets)]
-        row = df.select(F.percentile_approx(value, probs, max(10_000, 20 * buckets)).alias("q")).first()
-        grid = row.q or []
-    else:
-        per, cap = _settings(df)
-        probs = [i / GRID for i in range(1, GRID)]
-        row = df.select(F.count(F.lit(1)).alias("n"), F.percentile_approx(value, probs, 20 * GRID).alias("q")).first()
-        buckets = max(1, min(cap, math.ceil(row.n / per)))
-        if buckets <= 1:
-            return []
-        if buckets > GRID:
-            return _cuts(df, value, buckets)
-        q = row.q or []
-        grid = [q[round(i * GRID / buckets) - 1] for i in range(1, buckets)] if q else []
-    return sorted({float(x) for x in grid if x is not None and not math.isnan(x)})
+    if buckets is None:
+        buckets = bucket_count(df)
+    if buckets <= 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.select(F.percentile_approx(value, probs, max(10_000, 20 * buckets)).alias("q")).first()
+    return sorted({float(x) for x in (row.q or []) if x is not None and not math.isnan(x)})
 
 
 def with_order_bucket(df: DataFrame, by: str | Column, buckets: int | None = None, name: str = BUCKET) -> DataFrame:
@@ -78,12 +69,15 @@ def with_order_bucket(df: DataFrame, by: str | Column, buckets: int | None = Non
     ``by`` is numeric and must never decrease along the ordering, so equal values (and rows that
     tie in the ordering) share a bucket.  Boundaries are approximate quantiles, so buckets hold
     similar row counts however bursty ``by`` is.  Rows with NULL ``by`` go to bucket 0.  Without
-    ``buckets`` the count follows the row count; one pass over ``df`` finds both.
+    ``buckets`` the count follows the row count, and boundaries are computed only when more than
+    one bucket is needed.
     """
-    return _bucketed(df, by, buckets, name)[0]
+    return bucketed(df, by, buckets, name)[0]
 
 
-def _bucketed(df: DataFrame, by: str | Column, buckets: int | None, name: str) -> tuple[DataFrame, int]:
+def bucketed(df: DataFrame, by: str | Column, buckets: int | None = None, name: str = BUCKET) -> tuple[DataFrame, int]:
+    """``with_order_bucket`` that also returns the number of buckets, for passing to ``running``
+    when several running scans share one slicing."""
     value = _col(by).cast("double")
     cuts = _cuts(df, value, buckets)
     if not cuts:
@@ -116,8 +110,8 @@ def running(
     * ``range``: rows whose single ``order`` value is smaller or equal; ties are included together.
 
     ``by`` must rise with ``order``; it decides the order buckets.  When ``df`` already carries
-    the bucket column (from ``with_order_bucket`` on the same ``by``), it is reused, so several
-    running scans over one input share one slicing.  Sums and counts of nothing are NULL and 0;
+    the bucket column (from ``bucketed`` on the same ``by``), it is reused, so several running
+    scans over one input share one slicing; pass the bucket count as ``buckets`` then.  Sums and counts of nothing are NULL and 0;
     a sum stays NULL while every value seen is NULL.
     """
     keys = list(keys)
@@ -134,7 +128,7 @@ def running(
         raise ValueError(f"unknown frame {frame!r}")
 
     reuse = BUCKET in df.columns
-    d, count = (df, 0) if reuse else _bucketed(df, by, buckets, BUCKET)
+    d, count = (df, buckets or 0) if reuse else bucketed(df, by, buckets, BUCKET)
     part = [*keys, BUCKET]
     w = Window.partitionBy(*part).orderBy(*order_cols)
     w = w.rangeBetween(*bounds) if frame.startswith("range") else w.rowsBetween(*bounds)

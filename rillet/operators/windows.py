@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.ordered import running, with_order_bucket
+from rillet.operators.ordered import bucketed, running
 
 
 def _seconds(s: float) -> str:
@@ -88,10 +88,10 @@ def sessions(df: DataFrame, key: str, time: str, gap_s: float) -> DataFrame:
     """
     gap = int(gap_s * 1_000_000)
     d = df.where(F.col(time).isNotNull() & F.col(key).isNotNull()).withColumn("_t", F.unix_micros(time))
-    d = with_order_bucket(d, "_t")
-    d = running(d, [key], ["_t"], "_t", {"_prev": ("max", F.col("_t"))}, frame="range_before")
+    d, n = bucketed(d, "_t")
+    d = running(d, [key], ["_t"], "_t", {"_prev": ("max", F.col("_t"))}, frame="range_before", buckets=n)
     d = d.withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap), 1).otherwise(0))
-    d = running(d, [key], ["_t"], "_t", {"_sid": ("sum", F.col("_new"))}, frame="range")
+    d = running(d, [key], ["_t"], "_t", {"_sid": ("sum", F.col("_new"))}, frame="range", buckets=n)
     g = d.groupBy(key, "_sid").agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("records"))
     return g.select(
         key,

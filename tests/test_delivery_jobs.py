@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,12 +43,14 @@ def test_upsert_into_empty_table(spark):
     assert got == [("4", "林晨"), ("5", "kavo"), ("6", "周宇")]
 
 
-def test_index_documents_json(spark, tables_dir):
-    docs = J.index_sink_documents(spark, tables_dir)
-    recs = {r.line_id: r for r in R.parsed_lines(spark, tables_dir).collect()}
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_index_documents_json(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    docs = J.index_sink_documents(spark, folder)
+    recs = {r.line_id: r for r in R.parsed_lines(spark, folder).collect()}
     rows = docs.collect()
     assert len(rows) == len(recs) and {r["index"] for r in rows} == {"stu"}
-    for r in rows[:500]:
+    for r in rows:
         rec = recs[int(r.doc_id)]
         assert r.document == json.dumps({"id": rec.id, "name": rec.name}, ensure_ascii=False, separators=(",", ":"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import tokens as T
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, read_text
 
 WORD_LINES = "word_lines"
 FILE_ORDER = ("file_time", "file_name", "line_no", "position")
@@ -75,6 +75,12 @@ def approx_distinct_words_by_file(spark: SparkSession, tables_dir: str) -> DataF
     return T.approx_distinct_tokens(_words(spark, tables_dir, keep=("file_name",)), ("file_name",), "word")
 
 
+def word_count_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """The batch word count over plain text files (one line per row), e.g. a folder of landed
+    ``.txt`` files."""
+    return T.count_tokens(T.tokenize(read_text(spark, path), "value", (), token="word"), ("word",))
+
+
 # DuckDB statements stating the same results, used by the tests.
 # SPLIT_LINE_SQL splits ``line`` at single spaces the way Java does.
 SPLIT_LINE_SQL = (

@@ -86,3 +86,16 @@ def test_store_states_for_students(spark):
     empty = spark.createDataFrame([], "id string, name string")
     table = S.apply_match_upsert(empty, s, "name", "id", ["seq"])
     assert sorted((r.id, r.name) for r in table.collect()) == [("4", "张三"), ("5", "赵四"), ("6", "王五")]
+
+
+def test_word_count_of_text_files(spark):
+    import os
+    import tempfile
+
+    from rillet.plans.text_jobs import word_count_text_files
+
+    folder = tempfile.mkdtemp(prefix="rillet-text-")
+    with open(os.path.join(folder, "hello.txt"), "w", encoding="utf-8") as f:
+        f.write("\n".join(TEXT))
+    counts = dict(word_count_text_files(spark, folder).collect())
+    assert counts["hello"] == 3 and sum(counts.values()) == 11

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,23 @@ def lateness_report(spark: SparkSession, tables_dir: str, size_s: float = 5, lat
     )
 
 
+def canonical_text(values: pd.Series) -> pd.Series:
+    """Unicode NFKC form (full-width letters become ASCII), trimmed and lower-cased."""
+    return values.str.normalize("NFKC").str.strip().str.lower()
+
+
+def subject_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw subject spelling of the record stream with its canonical form (NFKC, trimmed,
+    lower-cased) and its number of records, to see which spellings mean the same subject.
+
+    Rows are counted per raw subject first; the Unicode folding then runs on the distinct
+    subjects only."""
+    fold = F.pandas_udf(canonical_text, "string")
+    per_subject = read_table(spark, tables_dir, "score_records").groupBy("subject").agg(
+        F.count(F.lit(1)).alias("records"))
+    return per_subject.select(fold("subject").alias("canonical"), "subject", "records")
+
+
 # DuckDB statements stating the same results, used by the tests.
 ID_NAME_CONFLICTS_SQL = (
     "SELECT id, list_sort(list(DISTINCT name)) AS names, count(*)::BIGINT AS records FROM ("

@@ -16,3 +16,17 @@ def test_matches_sql(spark, duck, tables_dir, job, sql):
     rows = rows_of(df)
     assert rows
     assert_same(rows, duck_rows(duck, sql, df.columns), job.__name__)
+
+
+def test_subject_variants_brute_force(spark, tables_dir):
+    import unicodedata
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    subjects = Counter(pq.read_table(f"{tables_dir}/score_records.parquet").column("subject").to_pylist())
+    want = [(None if s is None else unicodedata.normalize("NFKC", s).strip().lower(), s, n) for s, n in subjects.items()]
+    got = J.subject_variants(spark, tables_dir)
+    assert_same(rows_of(got), want, "subject_variants")
+    canon = {r.subject: r.canonical for r in got.collect()}
+    assert canon.get("Math") == "math" and canon.get(" Math") == "math"

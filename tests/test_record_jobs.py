@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.records import parse_records
 from rillet.plans import record_jobs as J
+from rillet.plans import record_jobs as R
 from tests.compare import assert_same, duck_rows, rows_of
 
 CASES = [
@@ -92,3 +93,13 @@ def test_kafka_ingest_and_union_counts(spark, tables_dir, duck):
     assert union.count() == files + good.count() + stream
     merged = J.merged_records(spark, tables_dir)
     assert merged.count() == files + good.count()
+
+
+def test_quarantine_and_fail_on_malformed(spark):
+    lines = spark.createDataFrame([(1, "1 a 5 x"), (2, "1 a 5"), (3, "2 b 7.0 y")], "line_id long, line string")
+    good, bad = R.split_malformed(lines)
+    assert [r.line_id for r in good.collect()] == [1]
+    assert sorted((r.line_id, r.reason) for r in bad.collect()) == [(2, "short"), (3, "bad_score")]
+    strict, _ = R.split_malformed(lines, fail_on_malformed=True)
+    with pytest.raises(Exception, match="malformed score line"):
+        strict.collect()

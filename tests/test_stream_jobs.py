@@ -73,10 +73,13 @@ RESTARTS = [
     (S.rolling_score_reduce_stream, K.rolling_score_reduce, "score_records", "arrival_seq"),
     (S.sliding_count_avg_stream, W.sliding_count_avg, "score_records", "arrival_seq"),
     (S.tumbling_count_window_stream, W.tumbling_count_window, "score_records", "arrival_seq"),
+    (S.merge_record_streams, R.merged_records, "score_lines", "file_time"),
+    (S.word_count_stream_totals, T.word_count, "word_lines", "file_time"),
+    (S.file_sink_records, lambda spark, d: spark.read.parquet(f"{d}/score_records.parquet"), "score_records", "arrival_seq"),
 ]
 
 
-@pytest.mark.parametrize("stream_job,table_job,name,column", RESTARTS, ids=[r[0].__name__ for r in RESTARTS])
+@pytest.mark.parametrize("stream_job,table_job,name,column", RESTARTS, ids=[f"{r[0].__name__}-{r[2]}" for r in RESTARTS])
 def test_restart_continues(spark, tables_dir, stream_job, table_job, name, column):
     folder, second = _two_part_tables(tables_dir, name, column)
     for other in ("score_records", "score_lines", "word_lines", "inbound_messages"):

@@ -89,27 +89,40 @@ def scan_sorted_groups(
     Arrow batches of complete groups to ``scan(rows, starts)``, where ``starts`` holds the
     index of each group's first row.  ``scan`` returns output records.
 
-    A group cut by a batch boundary is carried into the next batch, so every group is seen
-    whole and in order, and Python is called once per batch, not once per group."""
+    A group cut by batch boundaries is collected piece by piece and joined once when it ends, so
+    every group is seen whole and in order, and Python is called once per batch, not once per
+    group."""
     keys, order = list(keys), list(order)
     d = df.repartition(_python_partitions(df), *keys).sortWithinPartitions(*keys, *order)
 
+    def key_at(pdf: pd.DataFrame, i: int) -> tuple:
+        return _key_of(tuple(pdf[k].iloc[i] for k in keys))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
+        pending: list[pd.DataFrame] = []
+        pending_key = None
         for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if not len(pdf):
                 continue
             starts = _group_starts(pdf, keys)
+            rows: list = []
+            if pending and key_at(pdf, 0) == pending_key:
+                if len(starts) == 1:
+                    pending.append(pdf)
+                    continue
+                pending.append(pdf.iloc[: starts[1]])
+                pdf = pdf.iloc[starts[1]:].reset_index(drop=True)
+                starts = starts[1:] - starts[1]
+            if pending:
+                rows.extend(scan(pd.concat(pending, ignore_index=True), np.array([0])))
             last = starts[-1]
-            carry = pdf.iloc[last:].reset_index(drop=True)
             if last:
-                rows = scan(pdf.iloc[:last], starts[:-1])
-                if rows:
-                    yield _frame(rows, returns)
-        if carry is not None and len(carry):
-            rows = scan(carry, np.array([0]))
+                rows.extend(scan(pdf.iloc[:last], starts[:-1]))
+            pending, pending_key = [pdf.iloc[last:]], key_at(pdf, last)
+            if rows:
+                yield _frame(rows, returns)
+        if pending:
+            rows = scan(pd.concat(pending, ignore_index=True), np.array([0]))
             if rows:
                 yield _frame(rows, returns)
 

@@ -64,3 +64,15 @@ def test_custom_sink_store_matches_records(spark, tables_dir):
     got = J.custom_sink_rows(spark, tables_dir)
     want = R.parsed_lines(spark, tables_dir)
     assert_same(rows_of(got), rows_of(want, got.columns), "custom_sink_rows")
+
+
+def test_groups_spanning_many_arrow_batches(spark, duck, tables_dir):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        df = J.udf_window_apply(spark, tables_dir)
+        assert_same(rows_of(df), duck_rows(duck, J.UDF_WINDOW_APPLY_SQL, df.columns), "small batches")
+        from tests.test_lateness_jobs import test_emit_on_delta_brute_force
+
+        test_emit_on_delta_brute_force(spark, tables_dir)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from rillet.operators import emission as E
 from rillet.operators import lateness as L
 from rillet.plans import lateness_jobs as J
 from tests.compare import assert_same, duck_rows, rows_of
+from tests.models import delta_emissions
 
 CASES = [
     (J.allowed_lateness, J.ALLOWED_LATENESS_SQL),
@@ -57,32 +56,9 @@ def test_lateness_fixture(spark):
     assert [r.v for r in late] == [7, 100]
 
 
-def _brute_delta(pdf, threshold=5):
-    out = []
-    for (subj, ws), g in pdf.groupby(["subject", "ws"], dropna=False):
-        g = g.sort_values("arrival_seq", kind="stable")
-        ref, n, s = None, 0, 0
-        for row in g.itertuples():
-            n += 1
-            if pd.isna(row.score):
-                continue
-            s += int(row.score)
-            if ref is None:
-                ref = int(row.score)
-            elif abs(int(row.score) - ref) > threshold:
-                out.append((None if pd.isna(subj) else subj, int(row.arrival_seq), n, s))
-                ref = int(row.score)
-    return out
-
-
 def test_emit_on_delta_brute_force(spark, tables_dir):
-    pdf = pq.read_table(f"{tables_dir}/score_records.parquet").to_pandas()
-    pdf = pdf[pdf.event_time.notna()].copy()
-    pdf["ws"] = pdf.event_time.dt.floor("60s")
-    pdf["subject"] = pdf["subject"].astype(object)
-    want = _brute_delta(pdf)
     got = rows_of(J.emit_on_delta(spark, tables_dir), ["subject", "arrival_seq", "records", "score_sum"])
-    assert_same(got, want, "emit_on_delta")
+    assert_same(got, delta_emissions(tables_dir), "emit_on_delta")
 
 
 def test_emission_small_cases(spark):

@@ -46,3 +46,22 @@ def test_labels_and_literal_rows(spark):
     assert [r.order for r in df.collect()] == [0, 1]
     lines = labeled_lines(df, F.coalesce("name", F.lit("null")), "x").collect()
     assert [r.text for r in lines] == ["x> a", "x> null"]
+
+
+def test_custom_source_as_stream(spark):
+    import time
+
+    register(spark)
+    folder = tempfile.mkdtemp(prefix="rillet-custom-")
+    stream = spark.readStream.format("rillet_records").option("rowsPerBatch", 50).option("seed", 5).load()
+    q = (stream.writeStream.format("parquet").option("path", f"{folder}/out")
+         .option("checkpointLocation", f"{folder}/ck").trigger(processingTime="1 second").start())
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and (q.lastProgress is None or q.lastProgress["batchId"] < 2):
+            time.sleep(1)
+    finally:
+        q.stop()
+    rows = spark.read.parquet(f"{folder}/out").collect()
+    assert len(rows) >= 100 and len(rows) % 50 == 0
+    assert sorted(tuple(r) for r in rows) == sorted(record_at(5, n) for n in range(len(rows)))

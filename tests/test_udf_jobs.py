@@ -8,6 +8,7 @@ from rillet.plans import record_jobs as R
 from rillet.plans import text_jobs as T
 from rillet.plans import udf_jobs as J
 from tests.compare import assert_same, duck_rows, rows_of
+from tests.models import delta_emissions
 
 
 def test_map_equals_builtin_parser(spark, tables_dir):
@@ -71,8 +72,9 @@ def test_groups_spanning_many_arrow_batches(spark, duck, tables_dir):
     try:
         df = J.udf_window_apply(spark, tables_dir)
         assert_same(rows_of(df), duck_rows(duck, J.UDF_WINDOW_APPLY_SQL, df.columns), "small batches")
-        from tests.test_lateness_jobs import test_emit_on_delta_brute_force
+        from rillet.plans.lateness_jobs import emit_on_delta
 
-        test_emit_on_delta_brute_force(spark, tables_dir)
+        got = rows_of(emit_on_delta(spark, tables_dir), ["subject", "arrival_seq", "records", "score_sum"])
+        assert_same(got, delta_emissions(tables_dir), "emit_on_delta in small batches")
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

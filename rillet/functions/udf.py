@@ -78,6 +78,39 @@ def _group_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def scan_sorted(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scan: Callable[[pd.DataFrame, np.ndarray, Any], tuple[list, Any]],
+    returns: StructType,
+) -> DataFrame:
+    """Run a state machine over each key's rows in ``order`` without holding a key in memory.
+
+    Rows are shuffled by key and sorted within partitions; ``scan(rows, new_key, state)`` gets
+    each Arrow batch, a boolean array marking rows that start a new key, and the state left by
+    the previous batch, and returns ``(records, state)``.  Memory is one batch, however large a
+    key is."""
+    keys, order = list(keys), list(order)
+    d = df.repartition(_python_partitions(df), *keys).sortWithinPartitions(*keys, *order)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state, last_key = None, None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            k = pdf[keys].astype(object).where(pdf[keys].notna(), _NULL)
+            new_key = (k != k.shift()).any(axis=1).to_numpy()
+            first = _key_of(tuple(pdf[c].iloc[0] for c in keys))
+            new_key[0] = last_key is None or first != last_key
+            rows, state = scan(pdf, new_key, state)
+            last_key = _key_of(tuple(pdf[c].iloc[-1] for c in keys))
+            if rows:
+                yield _frame(rows, returns)
+
+    return d.mapInPandas(run, returns)
+
+
 def scan_sorted_groups(
     df: DataFrame,
     keys: Sequence[str],

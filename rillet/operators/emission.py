@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from rillet.functions.udf import scan_sorted_groups
+from rillet.functions.udf import scan_sorted
 from rillet.operators.keyed import join_on_keys
 from rillet.operators.ordered import running
 from rillet.operators.windows import window_start_of
@@ -103,18 +103,15 @@ def evict(
 
 
 def _delta_scan(threshold: int, key: str, order: str, value: str):
-    def scan(rows: pd.DataFrame, starts: np.ndarray) -> list:
+    def scan(rows: pd.DataFrame, new_key: np.ndarray, state):
         keys = rows[key].to_numpy(dtype=object)
         wins = rows["window_start"].to_numpy()
         seqs = rows[order].to_numpy()
         vals = rows[value].to_numpy(dtype=object)
-        first = np.zeros(len(rows), dtype=bool)
-        first[starts] = True
+        ref, n, total = state if state is not None else (None, 0, 0)
         out = []
-        ref = None
-        n = total = 0
         for i in range(len(rows)):
-            if first[i]:
+            if new_key[i]:
                 ref, n, total = None, 0, 0
             n += 1
             v = vals[i]
@@ -128,7 +125,7 @@ def _delta_scan(threshold: int, key: str, order: str, value: str):
                 k = keys[i]
                 out.append((None if k is None or k != k else k, pd.Timestamp(wins[i]), int(seqs[i]), n, total))
                 ref = v
-        return out
+        return out, (ref, n, total)
 
     return scan
 
@@ -138,12 +135,13 @@ def on_delta(df: DataFrame, key: str, time: str, size_s: float, order: str, valu
     row; the window's first non-NULL value sets the reference and does not report.  Each report
     carries the window's row count and value sum up to that row.
 
-    Each report depends on the previous one, so a window's rows are scanned in order in one
-    Python pass over key-sorted batches; a window is bounded by its time span."""
+    Each report depends on the previous one, so rows are scanned in order in one Python pass
+    over key-sorted batches, with the state carried from batch to batch; no window is held in
+    memory whole."""
     d = _windowed(df, time, size_s).select(key, "window_start", order, value)
     key_type = df.schema[key].dataType if key in df.columns else StringType()
     schema = StructType([
         StructField(key, key_type), StructField("window_start", TimestampType()), StructField(order, LongType()),
         StructField("records", LongType()), StructField("score_sum", LongType()),
     ])
-    return scan_sorted_groups(d, [key, "window_start"], [order], _delta_scan(threshold, key, order, value), schema)
+    return scan_sorted(d, [key, "window_start"], [order], _delta_scan(threshold, key, order, value), schema)

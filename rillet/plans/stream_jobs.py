@@ -62,7 +62,8 @@ def word_count_stream_totals(spark: SparkSession, tables_dir: str, run_dir: str
     current total of a word is its latest written value."""
     run = run_dir or run_folder(spark, "word_count_stream_totals")
     totals = T.count_tokens(_tokens(stream_table(spark, tables_dir, "word_lines")), ("word",))
-    q = SS.to_batch_tables(totals, lambda b, i: {"totals": b}, {"totals": f"{run}/totals"}, f"{run}/ck", "update")
+    q = SS.to_batch_tables(totals, lambda b, i: {"totals": b}, {"totals": f"{run}/totals"}, f"{run}/ck", "update",
+                           cache=False)
     _finish(q)
     changes = spark.read.parquet(f"{run}/totals")
     return changes.groupBy("word").agg(F.max_by("count", SS.BATCH).alias("count"))
@@ -149,20 +150,33 @@ def tumbling_count_window_stream(spark: SparkSession, tables_dir: str, run_dir:
 
 
 def dedupe_redelivered_records(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """The record stream without redeliveries: each micro-batch keeps each record_id's first
-    arrival and drops ids already written by earlier batches."""
+    """The record stream without redeliveries, each record_id once with the row of its first
+    arrival.
+
+    A streaming aggregation keeps, per record_id in the state store, the row with the smallest
+    arrival_seq; each micro-batch's updates are written only for ids whose first arrival is later
+    than everything seen by earlier batches (batches arrive in arrival order), so a redelivery
+    however late is never written again.  The largest arrival_seq seen is kept per batch id."""
     run = run_dir or run_folder(spark, "dedupe_redelivered_records")
     stream = stream_table(spark, tables_dir, "score_records")
-    folder = f"{run}/records"
-    schema = stream.schema
-
-    def first_arrivals(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        first = first_per_key(batch, "record_id", "arrival_seq")
-        seen = SS.earlier_batches(spark, folder, batch_id, schema).select("record_id")
-        return {"records": first.join(seen, on="record_id", how="left_anti")}
-
-    _finish(SS.to_batch_tables(stream, first_arrivals, {"records": folder}, f"{run}/ck"))
-    return spark.read.parquet(folder).drop(SS.BATCH)
+    cols = stream.columns
+    rest = [c for c in cols if c != "record_id"]
+    firsts = stream.groupBy("record_id").agg(
+        F.min_by(F.struct(*rest), "arrival_seq").alias("_row"), F.max("arrival_seq").alias("_last"))
+    seen_schema = StructType.fromDDL("seen long")
+
+    def new_ids(updates: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        before = TS.latest_snapshot(updates, f"{run}/seen", batch_id, seen_schema).first()
+        seen = before.seen if before else None
+        top = updates.agg(F.max("_last")).first()[0]
+        latest = seen if top is None else (top if seen is None else max(seen, top))
+        spark.createDataFrame([(latest,)], seen_schema).write.mode("overwrite").parquet(
+            f"{run}/seen/{SS.BATCH}={batch_id}")
+        fresh = updates if seen is None else updates.where(F.col("_row.arrival_seq") > F.lit(seen))
+        return {"records": fresh.select(*[F.col(c) if c == "record_id" else F.col("_row")[c].alias(c) for c in cols])}
+
+    _finish(SS.to_batch_tables(firsts, new_ids, {"records": f"{run}/records"}, f"{run}/ck", "update", cache=False))
+    return spark.read.parquet(f"{run}/records").drop(SS.BATCH)
 
 
 def file_sink_records(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -210,28 +224,22 @@ def kafka_record_consume(spark: SparkSession, tables_dir: str, run_dir: str | No
 
 def kafka_to_table_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Topic stu as a stream landed into a records table; undecodable or malformed messages go
-    to the quarantine with partition, offset and reason.  A message already landed by an earlier
-    batch is skipped, so each message lands once."""
+    to the quarantine with partition, offset and reason.  Streaming deduplication on the message
+    id (kept in the state store) drops a message delivered again, so each message lands once."""
     run = run_dir or run_folder(spark, "kafka_to_table_ingest")
     folders = {"records": f"{run}/records", "quarantine": f"{run}/quarantine"}
-    id_schema = StructType.fromDDL("kafka_partition int, msg_offset long")
+    msgs = M.topic_records(_message_stream(spark, tables_dir), "stu")
+    parsed = M.parsed_messages(msgs).withColumnsRenamed(
+        {"partition": "kafka_partition", "offset": "msg_offset", "timestamp": "msg_time"})
 
     def land(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        msgs = M.topic_records(batch, "stu")
-        parsed = M.parsed_messages(msgs).withColumnsRenamed(
-            {"partition": "kafka_partition", "offset": "msg_offset", "timestamp": "msg_time"}
-        )
-        done = SS.earlier_batches(spark, folders["records"], batch_id, id_schema).unionByName(
-            SS.earlier_batches(spark, folders["quarantine"], batch_id, id_schema)
-        )
-        fresh = parsed.join(done, on=["kafka_partition", "msg_offset"], how="left_anti")
         return {
-            "records": fresh.where("valid").select(
+            "records": batch.where("valid").select(
                 "kafka_partition", "msg_offset", "msg_time", "id", "name", "score", "subject"),
-            "quarantine": fresh.where(~F.col("valid")).select("kafka_partition", "msg_offset", "reason"),
+            "quarantine": batch.where(~F.col("valid")).select("kafka_partition", "msg_offset", "reason"),
         }
 
-    _finish(SS.to_batch_tables(_message_stream(spark, tables_dir), land, folders, f"{run}/ck"))
+    _finish(SS.to_batch_tables(parsed, land, folders, f"{run}/ck"))
     return spark.read.parquet(folders["records"]).drop(SS.BATCH)
 
 
@@ -262,7 +270,8 @@ def wall_clock_window_count(spark: SparkSession, tables_dir: str, size_s: int =
     counts = stream.groupBy("subject", F.window("clock", f"{size_s} seconds").alias("w")).count()
     counts = counts.select("subject", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                            F.col("count").alias("records"))
-    q = SS.to_batch_tables(counts, lambda b, i: {"counts": b}, {"counts": f"{run}/counts"}, f"{run}/ck", "update")
+    q = SS.to_batch_tables(counts, lambda b, i: {"counts": b}, {"counts": f"{run}/counts"}, f"{run}/ck", "update",
+                           cache=False)
     _finish(q)
     changes = spark.read.parquet(f"{run}/counts")
     return changes.groupBy("subject", "window_start", "window_end").agg(F.max_by("records", SS.BATCH).alias("records"))
@@ -320,7 +329,7 @@ def emit_periodically_wall_clock(spark: SparkSession, tables_dir: str, run_dir:
     def stamp(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         return {"updates": batch.withColumn("emitted_at", F.current_timestamp())}
 
-    q = SS.to_batch_tables(results, stamp, {"updates": f"{run}/updates"}, f"{run}/ck", "update", trigger)
+    q = SS.to_batch_tables(results, stamp, {"updates": f"{run}/updates"}, f"{run}/ck", "update", trigger, cache=False)
     _finish(q)
     return spark.read.parquet(f"{run}/updates")
 

@@ -35,19 +35,23 @@ def to_batch_tables(
     checkpoint: str,
     output_mode: str = "append",
     trigger: dict | None = None,
+    cache: bool = True,
 ) -> StreamingQuery:
     """For each micro-batch, write every DataFrame that ``outputs(batch, batch_id)`` returns to
-    ``<folder>/batch_id=<id>``, replacing what an earlier attempt of that batch wrote.  The batch
-    is persisted while its outputs are written, so several outputs read the source once.  Read a
-    table back with ``spark.read.parquet(folder)``."""
+    ``<folder>/batch_id=<id>``, replacing what an earlier attempt of that batch wrote.  With
+    ``cache`` the batch is persisted while its outputs are written, so several outputs read the
+    source once (leave it off for the output of a streaming aggregation, which cannot be cached
+    here).  Read a table back with ``spark.read.parquet(folder)``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        if cache:
+            batch = batch.persist()
         try:
             for name, df in outputs(batch, batch_id).items():
                 df.write.mode("overwrite").parquet(f"{folders[name]}/{BATCH}={batch_id}")
         finally:
-            batch.unpersist()
+            if cache:
+                batch.unpersist()
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode(output_mode)
     return _trigger(w, trigger).start()

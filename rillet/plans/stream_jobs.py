@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from rillet.functions.records import parse_records
 from rillet.operators import tokens as T
-from rillet.operators.keyed import first_per_key
 from rillet.plans import lateness_jobs
 from rillet.session import run_folder
 from rillet.sources import messages as M

@@ -56,14 +56,3 @@ def to_batch_tables(
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode(output_mode)
     return _trigger(w, trigger).start()
 
-
-def earlier_batches(spark, folder: str, batch_id: int, schema) -> DataFrame:
-    """Rows written by the batches before ``batch_id`` (empty before the first)."""
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    with_batch = StructType([*schema.fields, StructField(BATCH, LongType())])
-    try:
-        df = spark.read.schema(with_batch).parquet(folder)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return df.where(df[BATCH] < batch_id).drop(BATCH)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -93,20 +94,25 @@ def test_restart_continues(spark, tables_dir, stream_job, table_job, name, colum
     assert_same(rows_of(got, want.columns), rows_of(want), f"{stream_job.__name__} after restart")
 
 
-def test_watermark_window_stream_emits_closed_windows(spark, tables_dir):
-    run = tempfile.mkdtemp(prefix="rillet-run-")
-    stream = stream_table(spark, tables_dir, "score_records")
-    counts = S.windows_on_watermark_stream(stream, "subject", "event_time", 3, "4 hours")
+def test_watermark_streams_emit_closed_windows_and_sessions(spark, tables_dir):
+    from rillet.operators import windows as WO
     from rillet.streaming.sinks import to_files
 
-    q = to_files(counts, f"{run}/out", f"{run}/ck")
-    q.awaitTermination()
-    batch = {(r.subject, r.window_start): r.records for r in
-             R.read_table(spark, tables_dir, "score_records").where("event_time IS NOT NULL")
-             .groupBy("subject", F.window("event_time", "3 seconds").start.alias("window_start")).count()
-             .withColumnRenamed("count", "records").collect()}
-    for r in spark.read.parquet(f"{run}/out").collect():
-        assert batch[(r.subject, r.window_start)] == r.records
+    records = spark.read.parquet(f"{tables_dir}/score_records.parquet")
+    final = records.agg(F.max("event_time")).first()[0] - dt.timedelta(hours=4)
+    runs = {}
+    for name, build in (
+        ("windows", lambda s: S.windows_on_watermark_stream(s, "subject", "event_time", 3, "4 hours")),
+        ("sessions", lambda s: S.sessions_on_watermark_stream(s, "name", "event_time", "10 minutes", "4 hours")),
+    ):
+        run = tempfile.mkdtemp(prefix="rillet-run-")
+        to_files(build(stream_table(spark, tables_dir, "score_records")), f"{run}/out", f"{run}/ck").awaitTermination()
+        runs[name] = spark.read.parquet(f"{run}/out")
+    # One micro-batch drops no row, so the closed windows and sessions equal the table form's.
+    windows = WO.window_counts(records, ["subject"], "event_time", 3).where(F.col("window_end") <= F.lit(final))
+    assert_same(rows_of(runs["windows"], windows.columns), rows_of(windows), "watermark windows")
+    sessions = WO.sessions(records, "name", "event_time", 600).where(F.col("session_end") <= F.lit(final))
+    assert_same(rows_of(runs["sessions"], sessions.columns), rows_of(sessions), "watermark sessions")
 
 
 def test_exactly_once_topic_replay_adds_nothing(spark, tables_dir):

@@ -352,14 +352,16 @@ def apply_windows(
     returns: StructType,
 ) -> DataFrame:
     """Call ``fn(key, (window_start, window_end), rows)`` once per key and tumbling window with
-    all of the window's rows as a pandas DataFrame (window columns included); it yields output
-    records.  The whole window
-    is held by one Python worker, so windows must be of bounded size."""
+    all of the window's rows as a pandas DataFrame (window columns included); the bounds are
+    UTC-aware timestamps whatever the session time zone.  ``fn`` yields output records.  The
+    whole window is held by one Python worker, so windows must be of bounded size."""
     keys = list(keys)
-    d = assign_window(df, time, size_s)
-    part = [*keys, "window_start", "window_end"]
+    d = assign_window(df, time, size_s).withColumns(
+        {"_ws_us": F.unix_micros("window_start"), "_we_us": F.unix_micros("window_end")})
+    part = [*keys, "_ws_us", "_we_us"]
 
     def run(k: tuple, rows: pd.DataFrame):
-        return fn(k[: len(keys)], (k[-2], k[-1]), rows)
+        bounds = (pd.Timestamp(k[-2], unit="us", tz="UTC"), pd.Timestamp(k[-1], unit="us", tz="UTC"))
+        return fn(k[: len(keys)], bounds, rows.drop(columns=["_ws_us", "_we_us"]))
 
     return grouped_in_order(d, part, [], run, returns)

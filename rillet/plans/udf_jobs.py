@@ -90,8 +90,7 @@ class Average(U.Accumulator):
 
 def count_and_end(key, window, rows):
     """User window function: key, number of rows and window end in epoch milliseconds."""
-    end = window[1]
-    yield (key[0], len(rows), int(end.value // 1_000_000) if hasattr(end, "value") else int(end.timestamp() * 1000))
+    yield (key[0], len(rows), int(window[1].timestamp() * 1000))
 
 
 def udf_map_records(spark: SparkSession, tables_dir: str) -> DataFrame:

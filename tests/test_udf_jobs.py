@@ -78,3 +78,13 @@ def test_groups_spanning_many_arrow_batches(spark, duck, tables_dir):
         assert_same(got, delta_emissions(tables_dir), "emit_on_delta in small batches")
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_window_apply_bounds_do_not_depend_on_session_zone(spark, duck, tables_dir):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        df = J.udf_window_apply(spark, tables_dir)
+        got = rows_of(df)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(got, duck_rows(duck, J.UDF_WINDOW_APPLY_SQL, df.columns), "udf_window_apply in another zone")

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BinaryType, BooleanType, DataType, IntegerType, LongType, StringType, StructField, StructType,
+    BinaryType, BooleanType, DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from rillet.operators.ordered import BUCKET, with_order_bucket
@@ -45,6 +45,9 @@ def _frame(records: list[Sequence[Any]], schema: StructType) -> pd.DataFrame:
     cols = {}
     for i, f in enumerate(schema.fields):
         vals = [r[i] if r is not None else None for r in records]
+        if isinstance(f.dataType, TimestampType):
+            cols[f.name] = pd.Series(pd.to_datetime(vals))
+            continue
         dtype = _pandas_dtype(f.dataType)
         cols[f.name] = pd.array(vals, dtype=dtype) if dtype is not object else pd.Series(vals, dtype=object)
     return pd.DataFrame(cols, columns=schema.fieldNames())

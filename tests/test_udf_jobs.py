@@ -88,3 +88,13 @@ def test_window_apply_bounds_do_not_depend_on_session_zone(spark, duck, tables_d
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same(got, duck_rows(duck, J.UDF_WINDOW_APPLY_SQL, df.columns), "udf_window_apply in another zone")
+
+
+def test_user_aggregate_keys_do_not_depend_on_session_zone(spark, duck, tables_dir):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = J.udf_aggregate_average(spark, tables_dir)
+        got = rows_of(df)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(got, duck_rows(duck, J.UDF_AVERAGE_SQL, df.columns), "udf_aggregate_average in another zone")

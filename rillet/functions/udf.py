@@ -171,18 +171,20 @@ def grouped_in_order(
     order: Sequence[str],
     fn: Callable[[tuple, pd.DataFrame], Iterable[Any]],
     returns: StructType,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Call ``fn(key, rows)`` for every key with the key's rows sorted by ``order`` (a pandas
-    DataFrame).  Built on ``scan_sorted_groups``; each group is held in memory while ``fn``
-    runs."""
+    DataFrame of ``columns``, all columns by default).  Built on ``scan_sorted_groups``; each
+    group is held in memory while ``fn`` runs."""
     keys = list(keys)
 
     def scan(pdf: pd.DataFrame, starts: np.ndarray) -> list:
         key_rows = list(pdf[keys].itertuples(index=False, name=None))
+        body = pdf if columns is None else pdf[list(columns)]
         ends = [*starts[1:], len(pdf)]
         out: list = []
         for a, b in zip(starts, ends):
-            out.extend(_record(r, returns) for r in fn(_key_of(key_rows[a]), pdf.iloc[a:b]))
+            out.extend(_record(r, returns) for r in fn(_key_of(key_rows[a]), body.iloc[a:b]))
         return out
 
     return scan_sorted_groups(df, keys, order, scan, returns)
@@ -365,6 +367,7 @@ def apply_windows(
 
     def run(k: tuple, rows: pd.DataFrame):
         bounds = (pd.Timestamp(k[-2], unit="us", tz="UTC"), pd.Timestamp(k[-1], unit="us", tz="UTC"))
-        return fn(k[: len(keys)], bounds, rows.drop(columns=["_ws_us", "_we_us"]))
+        return fn(k[: len(keys)], bounds, rows)
 
-    return grouped_in_order(d, part, [], run, returns)
+    visible = [c for c in d.columns if c not in ("_ws_us", "_we_us")]
+    return grouped_in_order(d, part, [], run, returns, columns=visible)

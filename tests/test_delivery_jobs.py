@@ -63,3 +63,31 @@ def test_messages_and_fan_out(spark, tables_dir):
     assert msgs.where("key IS NOT NULL OR topic <> 'SinkTests'").count() == 0
     fan = J.record_delivery_fan_out(spark, tables_dir)
     assert fan.count() == msgs.count()
+
+
+def test_delivery_writers_run_per_task(spark, tables_dir):
+    import tempfile
+
+    from rillet.sinks.custom import FolderStore
+
+    records = J._records(spark, tables_dir)
+    writes = S.hash_writes(records, "StuName", "id", "score", J.FILE_ORDER).repartition(4)
+    folder = tempfile.mkdtemp(prefix="rillet-deliver-")
+    S.deliver(writes, lambda: FolderStore(folder))
+    back = spark.read.schema("hash string, field string, value string").json(folder)
+    assert_same(rows_of(back), rows_of(writes), "delivered writes")
+    assert len([f for f in os.listdir(folder) if f.endswith(".json")]) == 4
+
+
+def test_row_writer_on_a_stream(spark, tables_dir):
+    import tempfile
+
+    from rillet.functions.records import well_formed
+    from rillet.sinks.custom import FolderStore, write_stream_rows
+    from rillet.sources.tables import stream_table
+
+    folder = tempfile.mkdtemp(prefix="rillet-foreach-")
+    stream = well_formed(stream_table(spark, tables_dir, "score_lines"), "line", ("line_id",))
+    write_stream_rows(stream, FolderStore(f"{folder}/store"), f"{folder}/ck").awaitTermination()
+    back = spark.read.schema("line_id long, id string, name string, score int, subject string").json(f"{folder}/store")
+    assert_same(rows_of(back), rows_of(R.parsed_lines(spark, tables_dir)), "foreach writer")

@@ -60,3 +60,60 @@ def test_late_rows_match_model(spark, rows):
                                "seq long, time timestamp, v int")
     got = sorted((int((r.time - base).total_seconds()), r.v) for r in L.late_rows(df, "time", "seq", 5, 2).collect())
     assert got == _late_model(rows, 5, 2)
+
+
+TIMES = st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 60)), min_size=1, max_size=40)
+
+
+def _sessions_model(rows, gap):
+    out = []
+    for key in sorted({k for k, _ in rows}):
+        times = sorted(t for k, t in rows if k == key)
+        start = prev = times[0]
+        n = 0
+        for t in times:
+            if t - prev > gap:
+                out.append((key, start, prev + gap, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        out.append((key, start, prev + gap, n))
+    return sorted(out)
+
+
+@settings(max_examples=10, deadline=None)
+@given(TIMES)
+def test_sessions_match_model(spark, rows):
+    base = dt.datetime(2026, 3, 2)
+    df = spark.createDataFrame([(k, base + dt.timedelta(seconds=t)) for k, t in rows], "name string, time timestamp")
+    got = sorted((r.name, int((r.session_start - base).total_seconds()), int((r.session_end - base).total_seconds()),
+                  r.records) for r in W.sessions(df, "name", "time", 5).collect())
+    assert got == _sessions_model(rows, 5)
+
+
+SCORES = st.lists(st.one_of(st.none(), st.integers(0, 30)), min_size=1, max_size=40)
+
+
+def _delta_model(values, threshold):
+    out, ref, total = [], None, 0
+    for i, v in enumerate(values):
+        if v is None:
+            continue
+        total += v
+        if ref is None:
+            ref = v
+        elif abs(v - ref) > threshold:
+            out.append((i, i + 1, total))
+            ref = v
+    return out
+
+
+@settings(max_examples=10, deadline=None)
+@given(SCORES)
+def test_emit_on_delta_matches_model(spark, values):
+    from rillet.operators import emission as E
+
+    df = spark.createDataFrame([("k", i, v) for i, v in enumerate(values)], "subject string, seq long, score int")
+    df = df.withColumn("time", F.timestamp_seconds(F.lit(0)))
+    got = [(r.seq, r.records, r.score_sum) for r in E.on_delta(df, "subject", "time", 60, "seq", "score", 5).orderBy("seq").collect()]
+    assert got == _delta_model(values, 5)

@@ -117,3 +117,35 @@ def test_emit_on_delta_matches_model(spark, values):
     df = df.withColumn("time", F.timestamp_seconds(F.lit(0)))
     got = [(r.seq, r.records, r.score_sum) for r in E.on_delta(df, "subject", "time", 60, "seq", "score", 5).orderBy("seq").collect()]
     assert got == _delta_model(values, 5)
+
+
+def _firings_model(rows, size, lateness):
+    """Step-by-step simulation: one row per step, watermark = largest earlier time."""
+    wm, windows, fired, out = None, {}, set(), []
+    for t, v in rows:
+        start = (t // size) * size
+        end = start + size
+        if wm is None or wm < end:
+            w = windows.setdefault(start, {"on": [], "late": []})
+            w["on"].append(v)
+        elif wm < end + lateness:
+            w = windows.setdefault(start, {"on": [], "late": []})
+            w["late"].append(v)
+            vals = w["on"] + w["late"]
+            out.append((start, len(w["late"]), len(vals), sum(vals)))
+        wm = t if wm is None else max(wm, t)
+    for start, w in windows.items():
+        if start + size <= wm and w["on"]:
+            out.append((start, 0, len(w["on"]), sum(w["on"])))
+    return sorted(out)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 9)), min_size=1, max_size=30))
+def test_firings_match_model(spark, rows):
+    base = dt.datetime(2026, 3, 2)
+    df = spark.createDataFrame([("k", i, base + dt.timedelta(seconds=t), v) for i, (t, v) in enumerate(rows)],
+                               "k string, seq long, time timestamp, v int")
+    got = sorted((int((r.window_start - base).total_seconds()), r.firing, r.records, r.score_sum)
+                 for r in L.firings_with_lateness(df, ["k"], "time", "seq", "v", 5, 2).collect())
+    assert got == _firings_model(rows, 5, 2)

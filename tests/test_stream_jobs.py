@@ -163,3 +163,35 @@ def test_lateness_stream_fixture(spark):
     assert [(r.firing, r.records, r.score_sum) for r in fired] == [(0, 2, 30), (1, 3, 35)]
     late = sorted(r.score for r in spark.read.parquet(f"{folder}/run/late").collect())
     assert late == [7, 100]
+
+
+def test_lateness_stream_equals_table_with_one_row_per_batch(spark):
+    import random
+
+    import pyarrow as pa
+
+    from rillet.operators import lateness as LO
+
+    # Made-up arrivals: twelve rows in a shuffled time order, one row per micro-batch.
+    rng = random.Random(7)
+    times = [rng.randint(0, 25) for _ in range(12)]
+    folder = tempfile.mkdtemp(prefix="rillet-steps-")
+    os.makedirs(f"{folder}/in")
+    schema = pa.schema([("record_id", pa.string()), ("name", pa.string()), ("score", pa.int32()),
+                        ("subject", pa.string()), ("event_time", pa.timestamp("us", tz="UTC")),
+                        ("ingest_time", pa.timestamp("us", tz="UTC")), ("arrival_seq", pa.int64())])
+    for i, t in enumerate(times):
+        row = {"record_id": [f"r{i}"], "name": ["n"], "score": [i], "subject": ["k"],
+               "event_time": [t * 1_000_000], "ingest_time": [i * 1_000_000], "arrival_seq": [i]}
+        path = f"{folder}/in/part-{i:03d}.parquet"
+        pq.write_table(pa.table(row, schema=schema), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    table = spark.read.parquet(f"{folder}/in")
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in")
+    S.lateness_stream(spark, stream, f"{folder}/run").awaitTermination()
+    got = spark.read.parquet(f"{folder}/run/firings").drop("batch_id")
+    want = LO.firings_with_lateness(table, ["subject"], "event_time", "arrival_seq", "score", 5, 2)
+    assert_same(rows_of(got, want.columns), rows_of(want), "stream lateness")
+    late = spark.read.parquet(f"{folder}/run/late").drop("batch_id")
+    want_late = LO.late_rows(table, "event_time", "arrival_seq", 5, 2)
+    assert_same(rows_of(late, want_late.columns), rows_of(want_late), "stream late rows")

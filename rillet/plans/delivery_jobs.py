@@ -63,20 +63,43 @@ def jdbc_name_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_state(_records(spark, tables_dir), read_table(spark, tables_dir, "roster"))
 
 
-def fan_out(spark: SparkSession, tables_dir: str, out_folder: str) -> dict[str, str]:
+def fan_out(
+    spark: SparkSession,
+    tables_dir: str,
+    out_folder: str,
+    send_messages=None,
+    hash_writer=None,
+    index_writer=None,
+    jdbc: dict | None = None,
+) -> dict[str, str]:
     """Parse the score files once and deliver the records to all four targets.
 
-    The parsed records are checkpointed to the shared checkpoint folder, so the four writes read
-    them once and a lost executor does not force a re-parse.  Each target's state is written as
-    Parquet under ``out_folder``; returns the folder of each."""
+    The parsed records are checkpointed to the shared checkpoint folder, so every delivery
+    reads them once and a lost executor does not force a re-parse.  Each target's resulting
+    state is written as Parquet under ``out_folder`` (returned per target).  Live targets are
+    optional: ``send_messages(messages)`` (e.g. ``sinks.kafka.write_messages`` with its servers
+    bound), ``hash_writer`` and ``index_writer`` (factories of ``RowWriter``, e.g.
+    ``RedisHashWriter``, ``ElasticsearchBulkWriter``) and ``jdbc`` (keyword arguments of
+    ``sinks.stores.jdbc_match_upsert``: url, table and properties)."""
     ensure_checkpoint_dir(spark)
     records = _records(spark, tables_dir).checkpoint()
+    messages = messages_of(records)
+    writes = S.hash_writes(records, HASH, "id", "score", FILE_ORDER)
+    docs = S.index_documents(records, INDEX, "line_id", ["id", "name"])
     outs = {
-        "messages": messages_of(records).select("line_id", "topic", "key", "value"),
-        "hash": hash_state(records, read_table(spark, tables_dir, "score_hash")),
-        "index": index_state(records),
+        "messages": messages.select("line_id", "topic", "key", "value"),
+        "hash": S.apply_hash_writes(read_table(spark, tables_dir, "score_hash"), writes),
+        "index": S.apply_index_writes(None, docs),
         "table": table_state(records, read_table(spark, tables_dir, "roster")),
     }
+    if send_messages is not None:
+        send_messages(messages.select("topic", "key", "value"))
+    if hash_writer is not None:
+        S.deliver(writes, hash_writer)
+    if index_writer is not None:
+        S.deliver(docs, index_writer)
+    if jdbc is not None:
+        S.jdbc_match_upsert(records, match="name", set_col="id", order=FILE_ORDER, **jdbc)
     paths = {}
     for name, df in outs.items():
         paths[name] = f"{out_folder}/{name}"

@@ -91,3 +91,21 @@ def test_row_writer_on_a_stream(spark, tables_dir):
     write_stream_rows(stream, FolderStore(f"{folder}/store"), f"{folder}/ck").awaitTermination()
     back = spark.read.schema("line_id long, id string, name string, score int, subject string").json(f"{folder}/store")
     assert_same(rows_of(back), rows_of(R.parsed_lines(spark, tables_dir)), "foreach writer")
+
+
+def test_fan_out_delivers_to_live_targets(spark, tables_dir):
+    import tempfile
+
+    from rillet.sinks.custom import FolderStore
+
+    folder = tempfile.mkdtemp(prefix="rillet-fanout-")
+    sent = []
+    paths = J.fan_out(spark, tables_dir, f"{folder}/state", send_messages=lambda m: sent.append(m.count()),
+                      hash_writer=lambda: FolderStore(f"{folder}/hash"), index_writer=lambda: FolderStore(f"{folder}/index"))
+    n = R.parsed_lines(spark, tables_dir).count()
+    assert sent == [n]
+    docs = spark.read.schema("index string, doc_id string, document string").json(f"{folder}/index")
+    assert_same(rows_of(docs), rows_of(spark.read.parquet(paths["index"])), "index delivery")
+    hashed = spark.read.schema("hash string, field string, value string").json(f"{folder}/hash")
+    stored = spark.read.parquet(paths["hash"]).where("hash = 'StuName'")
+    assert hashed.join(stored, ["hash", "field", "value"], "left_anti").count() == 0

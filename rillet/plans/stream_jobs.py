@@ -125,6 +125,26 @@ def rolling_score_reduce_stream(spark: SparkSession, tables_dir: str, run_dir: s
     return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
 
 
+def emit_every_n_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None, n: int = 10) -> DataFrame:
+    """The record stream; per subject and minute of event time, the result so far at every 10th
+    record of the window, with the window's running count and sum continued across micro-batches
+    from per-window snapshots."""
+    from rillet.operators.windows import window_start_of
+
+    run = run_dir or run_folder(spark, "emit_every_n_stream")
+
+    def fire(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        d = batch.where(F.col("event_time").isNotNull()).withColumn("window_start", window_start_of("event_time", 60))
+        rows = TS.continue_running(d, batch_id, f"{run}/state", ["subject", "window_start"], ["arrival_seq"],
+                                   "arrival_seq", {"records": ("count", F.lit(1)), "score_sum": ("sum", F.col("score"))})
+        return {"out": rows.where(F.col("records") % n == 0).select(
+            "subject", "window_start", F.col("records").cast("long"), F.col("score_sum").cast("long"))}
+
+    stream = stream_table(spark, tables_dir, "score_records").select("subject", "event_time", "arrival_seq", "score")
+    _finish(SS.to_batch_tables(stream, fire, {"out": f"{run}/out"}, f"{run}/ck"))
+    return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
+
+
 def sliding_count_avg_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The record stream; per subject, at every 10th record, the mean score of its last 50
     records, from keyed state holding each subject's last 49 scores."""

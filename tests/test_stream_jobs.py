@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.plans import delivery_jobs as D
 from rillet.plans import keyed_jobs as K
+from rillet.plans import lateness_jobs as L
 from rillet.plans import record_jobs as R
 from rillet.plans import stream_jobs as S
 from rillet.plans import text_jobs as T
@@ -34,6 +35,7 @@ PAIRS = [
     (S.rolling_score_reduce_stream, K.rolling_score_reduce),
     (S.sliding_count_avg_stream, W.sliding_count_avg),
     (S.tumbling_count_window_stream, W.tumbling_count_window),
+    (S.emit_every_n_stream, L.emit_every_n),
 ]
 
 
@@ -75,6 +77,7 @@ RESTARTS = [
     (S.sliding_count_avg_stream, W.sliding_count_avg, "score_records", "arrival_seq"),
     (S.tumbling_count_window_stream, W.tumbling_count_window, "score_records", "arrival_seq"),
     (S.merge_record_streams, R.merged_records, "score_lines", "file_time"),
+    (S.emit_every_n_stream, L.emit_every_n, "score_records", "arrival_seq"),
     (S.word_count_stream_totals, T.word_count, "word_lines", "file_time"),
     (S.file_sink_records, lambda spark, d: spark.read.parquet(f"{d}/score_records.parquet"), "score_records", "arrival_seq"),
 ]

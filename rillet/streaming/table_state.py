@@ -72,7 +72,7 @@ def continue_running(
         totals_now = join_on_keys(totals_now, first_row_fields(batch, keys, first_by, carry), keys)
     state_schema = StructType(
         [fields[k] for k in keys]
-        + [StructField(n, LongType() if k in ("sum", "count") else fields_type(batch, v)) for n, (k, v) in aggs.items()]
+        + [StructField(n, LongType() if k in ("sum", "count") else _type_of(batch, v)) for n, (k, v) in aggs.items()]
         + [fields[c] for c in carry]
     )
     before = latest_snapshot(batch, state_folder, batch_id, state_schema)
@@ -100,6 +100,6 @@ def continue_running(
     return rows.drop(*drop)
 
 
-def fields_type(df: DataFrame, value: Column):
+def _type_of(df: DataFrame, value: Column):
     """The type of a value expression over ``df``."""
     return df.select(value.alias("_v")).schema["_v"].dataType

@@ -28,6 +28,7 @@ def _records(spark, tables_dir) -> DataFrame:
 
 
 def messages_of(records: DataFrame) -> DataFrame:
+    """One keyless SinkTests message per record, valued with the record's text form."""
     return KS.to_messages(records, TOPIC, format_student(), keep=("line_id",))
 
 
@@ -37,6 +38,7 @@ def kafka_sink_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hash_state(records: DataFrame, store: DataFrame) -> DataFrame:
+    """The key-value store after setting hash StuName, field id, to each record's score."""
     return S.apply_hash_writes(store, S.hash_writes(records, HASH, "id", "score", FILE_ORDER))
 
 
@@ -46,6 +48,7 @@ def hash_sink_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_state(records: DataFrame) -> DataFrame:
+    """Index stu holding one {id, name} document per record, keyed by line_id."""
     return S.apply_index_writes(None, S.index_documents(records, INDEX, "line_id", ["id", "name"]))
 
 
@@ -55,6 +58,7 @@ def index_sink_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_state(records: DataFrame, table: DataFrame) -> DataFrame:
+    """The SQL table after upserting each record's id by name, records in file order."""
     return S.apply_match_upsert(table, records, "name", "id", FILE_ORDER)
 
 

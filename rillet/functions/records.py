@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from rillet.functions.text import split_keep_inner
 
 # A score field: optional sign, then ASCII digits only (full-width digits are rejected).
-SCORE_PATTERN = r"^[+-]?[0-9]+$"
+# \z, not $: that would also match before a line break at the end.
+SCORE_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Reasons a line is not a record.
 SHORT = "short"

@@ -316,36 +316,45 @@ class Accumulator:
 def aggregate_by_key(df: DataFrame, keys: Sequence[str], value: str, acc: Accumulator, returns: StructType) -> DataFrame:
     """Aggregate ``value`` per key with ``acc``.
 
-    Each input partition first folds its rows into one accumulator per key (map-side combine);
+    Each batch of rows is first folded into one accumulator per key (map-side combine);
     only those partial accumulators are shuffled and merged per key.  Output: keys and the
     ``returns`` fields."""
     keys = list(keys)
+    # Times travel as microseconds: local times repeat when clocks go back.
+    times = [f.name for f in df.select(*keys).schema if isinstance(f.dataType, TimestampType)]
+    df = df.select(*keys, value).withColumns({k: F.unix_micros(k) for k in times})
     key_schema = df.select(*keys).schema
     partial_schema = StructType([*key_schema.fields, StructField("_acc", BinaryType())])
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict[tuple, Any] = {}
         for pdf in batches:
+            state: dict[tuple, Any] = {}
             for row in pdf[[*keys, value]].itertuples(index=False):
                 k, v = tuple(row[:-1]), row[-1]
                 a = state.get(k)
                 state[k] = acc.add(acc.create() if a is None else a, None if pd.isna(v) else v)
-        rows = [(*k, pickle.dumps(a)) for k, a in state.items()]
-        yield _frame(rows, partial_schema)
+            yield _frame([(*k, pickle.dumps(a)) for k, a in state.items()], partial_schema)
 
     out_schema = StructType([*key_schema.fields, *returns.fields])
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[tuple, Any] = {}
+        current, total = None, None  # rows come sorted by key, so one accumulator is open at a time
         for pdf in batches:
+            done = []
             for row in pdf.itertuples(index=False):
                 k = _key_of(pd.Series(row[:-1], dtype=object))
-                a = totals.get(k)
-                totals[k] = acc.merge(acc.create() if a is None else a, pickle.loads(row[-1]))
-        yield _frame([(*k, *acc.result(a)) for k, a in totals.items()], out_schema)
-
-    partials = df.select(*keys, value).mapInPandas(combine, partial_schema)
-    return partials.repartition(_python_partitions(df), *keys).mapInPandas(merge, out_schema)
+                if k != current:
+                    if current is not None:
+                        done.append((*current, *acc.result(total)))
+                    current, total = k, acc.create()
+                total = acc.merge(total, pickle.loads(row[-1]))
+            yield _frame(done, out_schema)
+        if current is not None:
+            yield _frame([(*current, *acc.result(total))], out_schema)
+
+    partials = df.mapInPandas(combine, partial_schema)
+    merged = partials.repartition(_python_partitions(df), *keys).sortWithinPartitions(*keys).mapInPandas(merge, out_schema)
+    return merged.withColumns({k: F.timestamp_micros(k) for k in times})
 
 
 def apply_windows(

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rillet.functions.udf import scan_sorted
 from rillet.operators.keyed import join_on_keys
@@ -90,9 +90,9 @@ def evict(
     if drop_where is not None:
         d = d.where(~F.coalesce(drop_where, F.lit(False)))
     if keep_last is not None:
-        r = running(d, part, [order], order, {"_n": ("count", F.lit(1))})
-        total = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_total"))
-        d = join_on_keys(r, total, part).where(F.col("_n") > F.col("_total") - keep_last).drop("_n", "_total")
+        # Spark applies this limit before the shuffle too, so a task sends few rows per window.
+        latest_first = Window.partitionBy(*part).orderBy(F.desc(order))
+        d = d.withColumn("_n", F.row_number().over(latest_first)).where(F.col("_n") <= keep_last).drop("_n")
     if within_s is not None:
         latest = d.groupBy(*part).agg(F.max(time).alias("_latest"))
         d = join_on_keys(d, latest, part).where(
@@ -123,7 +123,7 @@ def _delta_scan(threshold: int, key: str, order: str, value: str):
                 ref = v
             elif abs(v - ref) > threshold:
                 k = keys[i]
-                out.append((None if k is None or k != k else k, pd.Timestamp(wins[i]), int(seqs[i]), n, total))
+                out.append((None if k is None or k != k else k, int(wins[i]), int(seqs[i]), n, total))
                 ref = v
         return out, (ref, n, total)
 
@@ -138,10 +138,12 @@ def on_delta(df: DataFrame, key: str, time: str, size_s: float, order: str, valu
     Each report depends on the previous one, so rows are scanned in order in one Python pass
     over key-sorted batches, with the state carried from batch to batch; no window is held in
     memory whole."""
-    d = _windowed(df, time, size_s).select(key, "window_start", order, value)
+    # Window starts travel as microseconds: local times repeat when clocks go back.
+    d = _windowed(df, time, size_s).select(key, F.unix_micros("window_start").alias("window_start"), order, value)
     key_type = df.schema[key].dataType if key in df.columns else StringType()
     schema = StructType([
-        StructField(key, key_type), StructField("window_start", TimestampType()), StructField(order, LongType()),
+        StructField(key, key_type), StructField("window_start", LongType()), StructField(order, LongType()),
         StructField("records", LongType()), StructField("score_sum", LongType()),
     ])
-    return scan_sorted(d, [key, "window_start"], [order], _delta_scan(threshold, key, order, value), schema)
+    reports = scan_sorted(d, [key, "window_start"], [order], _delta_scan(threshold, key, order, value), schema)
+    return reports.withColumn("window_start", F.timestamp_micros("window_start"))

@@ -10,8 +10,9 @@ by its own task, each slice is summarised by a partial aggregate, and every row
 the exclusive prefix of the summaries of the earlier buckets of its key.  The summaries have at
 most ``keys x buckets`` rows; Spark picks the join strategy from their measured size.
 
-The bucket count grows with the input: ``ceil(rows / rowsPerBucket)``, capped.  Set
-``rillet.ordered.rowsPerBucket`` in the session to change the target slice size.
+The bucket count grows with the input: ``ceil(rows / rowsPerBucket)``.  Set
+``rillet.ordered.rowsPerBucket`` in the session to change the target slice size.  Boundaries come
+from a sample spread over all partitions; the sample only says where to cut, and every row is used.
 """
 
 from __future__ import annotations
@@ -24,9 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET_CONF = "rillet.ordered.rowsPerBucket"
-MAX_BUCKETS_CONF = "rillet.ordered.maxBuckets"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_MAX_BUCKETS = 20_000
+SAMPLED_PER_BUCKET = 50
 
 BUCKET = "_order_bucket"
 
@@ -39,28 +39,27 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _settings(df: DataFrame) -> tuple[int, int]:
-    spark = df.sparkSession
-    per = int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
-    cap = int(spark.conf.get(MAX_BUCKETS_CONF, str(DEFAULT_MAX_BUCKETS)))
-    return max(1, per), max(1, cap)
+def _bucket_count(df: DataFrame, rows: int) -> int:
+    per = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
+    return max(1, math.ceil(rows / max(1, per)))
 
 
 def bucket_count(df: DataFrame) -> int:
     """How many order buckets ``df`` needs for slices of about ``rowsPerBucket`` rows.  The
     count of a plain table scan comes from file metadata."""
-    per, cap = _settings(df)
-    return max(1, min(cap, math.ceil(df.count() / per)))
+    return _bucket_count(df, df.count())
 
 
 def _cuts(df: DataFrame, value: Column, buckets: int | None) -> list[float]:
+    rows = df.count() if buckets is None or buckets > 1 else 0
     if buckets is None:
-        buckets = bucket_count(df)
+        buckets = _bucket_count(df, rows)
     if buckets <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.select(F.percentile_approx(value, probs, max(10_000, 20 * buckets)).alias("q")).first()
-    return sorted({float(x) for x in (row.q or []) if x is not None and not math.isnan(x)})
+    share = min(1.0, SAMPLED_PER_BUCKET * buckets / max(1, rows))
+    values = df.select(value.alias("v")).where("v IS NOT NULL AND NOT isnan(v)")
+    sample = sorted(r.v for r in (values if share == 1 else values.sample(share, seed=1)).collect())
+    return sorted({sample[i * len(sample) // buckets] for i in range(1, buckets)}) if sample else []
 
 
 def with_order_bucket(df: DataFrame, by: str | Column, buckets: int | None = None, name: str = BUCKET) -> DataFrame:
@@ -128,29 +127,27 @@ def running(
         raise ValueError(f"unknown frame {frame!r}")
 
     reuse = BUCKET in df.columns
-    d, count = (df, buckets or 0) if reuse else bucketed(df, by, buckets, BUCKET)
+    d = df if reuse else with_order_bucket(df, by, buckets, BUCKET)
     part = [*keys, BUCKET]
     w = Window.partitionBy(*part).orderBy(*order_cols)
     w = w.rangeBetween(*bounds) if frame.startswith("range") else w.rowsBetween(*bounds)
     inner = {n: f"_in_{n}" for n in aggs}
     d = d.withColumns({inner[n]: _AGG[kind](val).over(w) for n, (kind, val) in aggs.items()})
 
-    single = count == 1
-    if not single:
-        totals = d.groupBy(*part).agg(*[_AGG[kind](val).alias(n) for n, (kind, val) in aggs.items()])
-        wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        pk = {k: f"_pk_{i}" for i, k in enumerate(keys)}
-        prefix = totals.select(
-            *[F.col(k).alias(pk[k]) for k in keys],
-            F.col(BUCKET).alias("_pb"),
-            *[_PREFIX[kind](n).over(wb).alias(f"_pre_{n}") for n, (kind, _) in aggs.items()],
-        )
-        cond = [d[k].eqNullSafe(prefix[pk[k]]) for k in keys] + [d[BUCKET] == prefix["_pb"]]
-        d = d.join(prefix, on=cond, how="left").drop(*pk.values(), "_pb")
+    totals = d.groupBy(*part).agg(*[_AGG[kind](val).alias(n) for n, (kind, val) in aggs.items()])
+    wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    pk = {k: f"_pk_{i}" for i, k in enumerate(keys)}
+    prefix = totals.select(
+        *[F.col(k).alias(pk[k]) for k in keys],
+        F.col(BUCKET).alias("_pb"),
+        *[_PREFIX[kind](n).over(wb).alias(f"_pre_{n}") for n, (kind, _) in aggs.items()],
+    )
+    cond = [d[k].eqNullSafe(prefix[pk[k]]) for k in keys] + [d[BUCKET] == prefix["_pb"]]
+    d = d.join(prefix, on=cond, how="left").drop(*pk.values(), "_pb")
     out = {}
     for n, (kind, _) in aggs.items():
         mine = F.col(inner[n])
-        pre = F.lit(None) if single else F.col(f"_pre_{n}")
+        pre = F.col(f"_pre_{n}")
         if kind == "sum":
             out[n] = F.when(mine.isNull() & pre.isNull(), F.lit(None)).otherwise(
                 F.coalesce(pre, F.lit(0)) + F.coalesce(mine, F.lit(0))
@@ -163,7 +160,6 @@ def running(
             out[n] = F.least(pre, mine)
     d = d.withColumns(out)
     drop = [*inner.values()] + ([] if reuse else [BUCKET])
-    if not single:
-        drop += [f"_pre_{n}" for n in aggs]
+    drop += [f"_pre_{n}" for n in aggs]
     return d.drop(*drop)
 

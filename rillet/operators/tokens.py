@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import contains_text, split_keep_inner, utf16_length
@@ -57,6 +57,15 @@ def approx_distinct_tokens(
     return df.groupBy(*by).agg(F.approx_count_distinct(token, rsd).alias(out))
 
 
+def with_line_position(df: DataFrame, out: str = "line_position") -> DataFrame:
+    """Add the number of the line over all files in order of landing: the lines of earlier files
+    plus ``line_no``.  It rises within a file too, so one large file can be cut into slices."""
+    files = df.groupBy("file_time", "file_name").agg(F.max("line_no").alias("_lines"))
+    earlier = Window.orderBy("file_time", "file_name").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
+    files = files.select("file_time", "file_name", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    return df.join(files, ["file_time", "file_name"]).withColumn(out, F.col("_before") + F.col("line_no")).drop("_before")
+
+
 def running_token_count(
     df: DataFrame,
     order: Sequence[str],
@@ -66,7 +75,7 @@ def running_token_count(
 ) -> DataFrame:
     """At every occurrence, the number of occurrences of the same token so far in ``order``.
 
-    ``by`` is a numeric column that rises with ``order`` (for files: the landing time); it cuts the
+    ``by`` is a numeric column that rises with ``order`` (for files: the line position); it cuts the
     ordering into slices so a very frequent token is counted by many tasks.
     """
     return running(df, [token], order, by, {out: ("count", F.lit(1))})

@@ -83,22 +83,19 @@ def sessions(df: DataFrame, key: str, time: str, gap_s: float) -> DataFrame:
     """Per key, runs of rows in which each row comes at most ``gap_s`` after the previous one.
 
     One row per session: ``session_start`` (first time), ``session_end`` (last time plus the gap)
-    and ``records``.  Session boundaries come from running maxima and sums over time, so a key
-    with most of the rows is still split over many tasks.
+    and ``records``.  Rows are merged into sessions before the shuffle as well as after it, so a
+    frequent key sends few rows.
     """
+    df.sparkSession.conf.set("spark.sql.sessionWindow.merge.sessions.in.local.partition", "true")
+    rows = df.where(F.col(time).isNotNull() & F.col(key).isNotNull())
     gap = int(gap_s * 1_000_000)
-    d = df.where(F.col(time).isNotNull() & F.col(key).isNotNull()).withColumn("_t", F.unix_micros(time))
-    d, n = bucketed(d, "_t")
-    d = running(d, [key], ["_t"], "_t", {"_prev": ("max", F.col("_t"))}, frame="range_before", buckets=n)
-    d = d.withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap), 1).otherwise(0))
-    d = running(d, [key], ["_t"], "_t", {"_sid": ("sum", F.col("_new"))}, frame="range", buckets=n)
-    g = d.groupBy(key, "_sid").agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("records"))
-    return g.select(
-        key,
-        F.timestamp_micros("_s").alias("session_start"),
-        F.timestamp_micros(F.col("_e") + gap).alias("session_end"),
-        "records",
-    )
+    # The bounds are aggregates, not the grouping window's: Spark would apply a caller's filter on
+    # those to single rows, before they are merged into sessions.
+    return rows.groupBy(key, F.session_window(time, f"{gap} microseconds")).agg(
+        F.min(time).alias("session_start"),
+        F.timestamp_micros(F.max(F.unix_micros(time)) + gap).alias("session_end"),
+        F.count(F.lit(1)).alias("records"),
+    ).drop("session_window")
 
 
 def numbered(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:

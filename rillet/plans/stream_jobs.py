@@ -47,7 +47,7 @@ def word_count_running_stream(spark: SparkSession, tables_dir: str, run_dir: str
     state = f"{run}/state"
 
     def count(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        rows = TS.continue_running(batch, batch_id, state, ["word"], WORD_ORDER, F.unix_micros("file_time"),
+        rows = TS.continue_running(T.with_line_position(batch), batch_id, state, ["word"], WORD_ORDER, "line_position",
                                    {"running_count": ("count", F.lit(1))})
         return {"out": rows.select("line_id", "position", "word", F.col("running_count").cast("long"))}
 

@@ -66,7 +66,7 @@ def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token occurrence with the count of that token so far, in file order."""
     words = _words(spark, tables_dir, keep=("line_id", "file_time", "file_name", "line_no"))
-    counted = T.running_token_count(words, FILE_ORDER, F.unix_micros("file_time"), "word", "running_count")
+    counted = T.running_token_count(T.with_line_position(words), FILE_ORDER, "line_position", "word", "running_count")
     return counted.select("line_id", "position", "word", "running_count")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,15 +10,12 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
-    Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir).  Only when neither is
-    set, as in a local test session, a private folder is created and registered.
+    Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir).  When neither is set, a
+    folder of the warehouse is used and registered, as all executors reach the warehouse.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        root = current if current else None
-    if not root:
-        root = tempfile.mkdtemp(prefix="rillet-checkpoints-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_rillet"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -38,14 +39,17 @@ def _combine(kind: str, before: Column, now: Column) -> Column:
 
 
 def latest_snapshot(batch: DataFrame, folder: str, batch_id: int, schema: StructType) -> DataFrame:
-    """The snapshot of the latest batch before ``batch_id`` (empty before the first)."""
+    """The snapshot of the latest batch before ``batch_id`` (empty before the first).  A snapshot
+    that cannot be read stops the job: starting from nothing would repeat or lose counts."""
     spark = batch.sparkSession
     with_batch = StructType([*schema.fields, StructField(BATCH, LongType())])
     try:
         snaps = spark.read.schema(with_batch).parquet(folder).where(F.col(BATCH) < batch_id)
-        last = snaps.agg(F.max(BATCH)).first()[0]
-    except Exception:
-        last = None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    last = snaps.agg(F.max(BATCH)).first()[0]
     if last is None:
         return spark.createDataFrame([], schema)
     return snaps.where(F.col(BATCH) == last).drop(BATCH)

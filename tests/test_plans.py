@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -21,7 +22,7 @@ BUILT_IN = [
     K.rolling_score_reduce, K.latest_score_per_student, W.session_window, W.sliding_count_avg,
     W.tumbling_count_window, L.allowed_lateness, L.late_rows, L.emit_periodically, L.emit_every_n, L.evict_rows,
 ]
-KEYED = [T.word_count_running, K.rolling_score_sum, K.rolling_score_max, W.session_window, W.sliding_count_avg]
+KEYED = [K.rolling_score_sum, K.rolling_score_max, W.sliding_count_avg]
 
 
 def _plan(df) -> str:
@@ -48,6 +49,19 @@ def test_keyed_jobs_never_gather_rows(spark, tables_dir, job):
     assert "_order_bucket" in plan
 
 
+def test_running_word_count_gathers_only_one_row_per_file(spark, tables_dir):
+    plan = _plan(T.word_count_running(spark, tables_dir))
+    gathered = re.findall(r"Exchange\s*\nInput \[\d+\]: (.*)\nArguments: SinglePartition", plan)
+    assert [re.sub(r"#\d+L?", "", columns) for columns in gathered] == ["[file_time, file_name, _lines]"]
+    assert "_order_bucket" in plan
+
+
+def test_sessions_merge_before_their_only_shuffle(spark, tables_dir):
+    plan = _plan(W.session_window(spark, tables_dir))
+    assert plan.count("Arguments: hashpartitioning") == 1 and "SinglePartition" not in plan
+    assert "UpdatingSessions" in plan or plan.count("MergingSessions") >= 2, plan
+
+
 def test_scans_read_only_needed_columns(spark, tables_dir):
     plan = _plan(R.project_subject_score(spark, tables_dir))
     assert "ReadSchema: struct<score:int,subject:string,arrival_seq:bigint>" in plan

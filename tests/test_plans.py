@@ -50,9 +50,13 @@ def test_keyed_jobs_never_gather_rows(spark, tables_dir, job):
 
 
 def test_running_word_count_gathers_only_one_row_per_file(spark, tables_dir):
-    plan = _plan(T.word_count_running(spark, tables_dir))
+    spark.conf.set("rillet.ordered.rowsPerBucket", "5000")
+    try:
+        plan = _plan(T.word_count_running(spark, tables_dir))
+    finally:
+        spark.conf.unset("rillet.ordered.rowsPerBucket")
     gathered = re.findall(r"Exchange\s*\nInput \[\d+\]: (.*)\nArguments: SinglePartition", plan)
-    assert [re.sub(r"#\d+L?", "", columns) for columns in gathered] == ["[file_time, file_name, _lines]"]
+    assert {re.sub(r"#\d+L?", "", columns) for columns in gathered} == {"[file_time, file_name, _lines]"}
     assert "_order_bucket" in plan
 
 

@@ -35,23 +35,20 @@ FILE_SCHEMA = (
 
 def _selectors_from(blocks: np.ndarray) -> np.ndarray:
     """Per place, the selector that packs the most ids from there on."""
-    widths = np.zeros(blocks.shape, np.uint8)
-    for bits in sorted({bits for _, bits in SELECTORS}):
-        widths[blocks >> np.uint64(bits) > 0] = bits + 1
+    widths = np.frexp(blocks.astype(np.float64))[1].astype(np.uint8)  # bits of each id, never too few
     widest = {1: widths}  # widest id in the next 1, 2, 4, ... places
     for n in (1, 2, 4, 8, 16):
-        shifted = np.zeros_like(widths)
-        shifted[:, :-n] = widest[n][:, n:]
-        widest[2 * n] = np.maximum(widest[n], shifted)
-    chosen = np.zeros(blocks.shape, np.uint8)
-    for selector in range(len(SELECTORS) - 1, 0, -1):
-        count, bits = SELECTORS[selector]
+        widest[2 * n] = widest[n].copy()
+        np.maximum(widest[n][:, :-n], widest[n][:, n:], out=widest[2 * n][:, :-n])
+    # Where a selector fits, all sparser ones do too, so counting them gives the densest.
+    fitting = np.zeros(blocks.shape, np.uint8)
+    for count, bits in SELECTORS[1:]:
         part = 1 << count.bit_length() - 1
         fits = widest[part] <= bits
         if count > part:
-            fits[:, : part - count] &= widest[part][:, count - part :] <= bits
-        chosen[fits] = selector
-    return chosen
+            fits[:, : part - count] &= fits[:, count - part :]
+        fitting += fits
+    return np.where(fitting, len(SELECTORS) - fitting, 0).astype(np.uint8)
 
 
 def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,8 +77,12 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = selector.astype(np.uint64) << np.uint64(60)
     for number, (per_word, bits) in enumerate(SELECTORS[1:], 1):
         rows = np.flatnonzero(selector == number)
-        for i in range(per_word if len(rows) else 0):
-            words[rows] |= values[flat[rows] + i] << np.uint64(bits * i)
+        if len(rows):
+            first = flat[rows]
+            packed = values[first]
+            for i in range(1, per_word):
+                packed |= values[first + i] << np.uint64(bits * i)
+            words[rows] |= packed
     escaped = np.flatnonzero(selector == 0)
     words[escaped] = np.arange(len(escaped), dtype=np.uint64)
     starts = np.searchsorted(flat, np.arange(count) * (BLOCK + _PAD))
@@ -99,9 +100,9 @@ def decode_ids(words: np.ndarray, starts: np.ndarray, escapes: np.ndarray, size:
     values = blocks.ravel()
     for number, (per_word, bits) in enumerate(SELECTORS[1:], 1):
         rows = np.flatnonzero(selector == number)
-        mask = np.uint64((1 << bits) - 1)
+        mask, first, packed = np.uint64((1 << bits) - 1), place[rows], words[rows]
         for i in range(per_word if len(rows) else 0):
-            values[place[rows] + i] = words[rows] >> np.uint64(bits * i) & mask
+            values[first + i] = packed >> np.uint64(bits * i) & mask
     escaped = np.flatnonzero(selector == 0)
     values[place[escaped]] = escapes[words[escaped].astype(np.int64)]
     return blocks[:, :BLOCK].ravel()[:size]
@@ -180,13 +181,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     names=["shard", "doc_id", "start", "n_tokens", "ids"],
                 )
 
-    documents = files.mapInArrow(run, f"shard int, doc_id {kind}, start long, n_tokens long, ids binary")
-    # One row per file, so this window stays small.
+    # One row per file, so this window and the broadcast below stay small.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     row_tokens = F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, b: a + b)
     shards = files.groupBy("shard").agg(F.sum(row_tokens).alias("tokens")).select(
         "shard", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("earlier")
     )
-    return documents.join(shards, "shard").select(
+    documents = files.mapInArrow(run, f"shard int, doc_id {kind}, start long, n_tokens long, ids binary")
+    return documents.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("start") + F.col("earlier")).alias("start"), "n_tokens", "ids"
     )

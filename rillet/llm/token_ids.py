@@ -11,12 +11,13 @@ runs of white space, where cuts are not safe, go there whole.
 from __future__ import annotations
 
 import os
+from array import array
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 1_600_000
 _PUNCTUATION = ".,;:!?#$%&*|"
 _encoders: dict[int, TokenEncoder] = {}
 
@@ -47,16 +48,19 @@ class TokenEncoder:
 
     def _encode_whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return array("I", ids).tobytes()
 
     def _encode_unit(self, unit: str) -> bytes:
         """A word or a run of punctuation, which the BPE model takes as one unit."""
-        letters = unit.encode().decode("latin-1").translate(_LETTERS)
-        return b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(letters)])
+        if unit.removeprefix(" ").isascii():
+            letters = unit.replace(" ", _LETTERS[32])
+        else:
+            letters = unit.encode().decode("latin-1").translate(_LETTERS)
+        return array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
 
     def _encode_piece(self, piece: str) -> bytes:
         word = piece.rstrip(_PUNCTUATION)
-        if not word.removeprefix(" ").isalpha() or max(word) > "\u024f":
+        if not word.removeprefix(" ").isalpha() or not word.isascii() and max(word) > "\u024f":
             return self._encode_whole(piece)
         ids = self._ids.get(word) or self._encode_unit(word)
         return ids if word == piece else ids + self._encode_unit(piece[len(word) :])
@@ -71,7 +75,7 @@ class TokenEncoder:
             known.clear()
         for piece in set(pieces).difference(known):
             known[piece] = self._encode_piece(piece)
-        return b"".join([known[piece] for piece in pieces])
+        return b"".join(map(known.__getitem__, pieces))
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:

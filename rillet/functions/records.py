@@ -95,3 +95,17 @@ def format_student(
         quoted(subject),
         F.lit("}"),
     )
+
+
+# The delivered form.  The groups marked ?> end at the first separator and are never extended.
+STUDENT_PATTERN = (
+    r"(?s)\AStudent\{id='(?>(.*?)', name=')(?>(.*?)', source=)(0|-?[1-9][0-9]*), classes='(.*)'\}\z"
+)
+
+
+def parse_student(text: str | Column) -> dict[str, Column]:
+    """The fields of a record rendered by ``format_student``; ``score`` is NULL for any other text."""
+    def group(i: int) -> Column:
+        return F.regexp_extract(_col(text), STUDENT_PATTERN, i)
+
+    return {"id": group(1), "name": group(2), "score": group(3).try_cast("int"), "subject": group(4)}

@@ -9,6 +9,7 @@ written as one.  Every runner moves rows to Python in Arrow batches (``pandas_ud
 * ``flat_map_rows``  one row in, any number of records out.
 * ``process_rows``   one row in, records out to the main or named outputs.
 * ``reduce_by_key``  pairwise fold of each key's rows in order (associative function).
+* ``rolling_reduce`` the same fold, with the value so far at every row.
 * ``aggregate_by_key`` mergeable accumulator: create, add, merge, result.
 * ``apply_windows``  a function over each key and time window with all of its rows.
 """
@@ -27,6 +28,7 @@ from pyspark.sql.types import (
     BinaryType, BooleanType, DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from rillet.operators.keyed import join_on_keys
 from rillet.operators.ordered import BUCKET, with_order_bucket
 from rillet.operators.windows import assign_window
 
@@ -296,6 +298,57 @@ def reduce_by_key(
     return partials.groupBy(key).applyInPandas(fold_key, returns)
 
 
+def rolling_reduce(
+    df: DataFrame, key: str, order: str, fn: Callable[[dict, dict], dict], returns: StructType,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """At every row, the key's rows so far folded with ``fn``: ``order`` and the ``returns`` fields.
+
+    Like ``reduce_by_key``, rows are first folded within order slices; each slice then starts from the
+    fold of the slices before it.  ``earlier`` holds one value per key to start from."""
+    names = returns.fieldNames()
+    d = with_order_bucket(df.select(*dict.fromkeys([*names, order])), order)
+    slice_type = StructField(BUCKET, IntegerType())
+    partial_schema = StructType([*returns.fields, slice_type])
+    out_schema = StructType([df.schema[order], *returns.fields])
+    start_schema = StructType([
+        returns[key], slice_type, *[StructField(f"_before_{n}", returns[n].dataType) for n in names],
+    ])
+
+    def fold(acc: dict | None, row: dict) -> dict:
+        return row if acc is None else fn(acc, row)
+
+    def fold_slice(pdf: pd.DataFrame) -> pd.DataFrame:
+        acc = None
+        for row in pdf.sort_values(order, kind="stable")[names].to_dict("records"):
+            acc = fold(acc, row)
+        return _frame([(*(acc[n] for n in names), pdf[BUCKET].iloc[0])], partial_schema)
+
+    def starts_of(pdf: pd.DataFrame) -> pd.DataFrame:
+        acc, out = None, []
+        for row in pdf.sort_values(BUCKET, kind="stable").to_dict("records"):
+            if acc is not None:
+                out.append((row[key], row[BUCKET], *(acc[n] for n in names)))
+            acc = fold(acc, {n: row[n] for n in names})
+        return _frame(out, start_schema)
+
+    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
+        acc = {n: pdf[f"_before_{n}"].iloc[0] for n in names} if pdf["_started"].iloc[0] else None
+        out = []
+        for row in pdf.sort_values(order, kind="stable")[[order, *names]].to_dict("records"):
+            at = row.pop(order)
+            acc = fold(acc, row)
+            out.append((at, *(acc[n] for n in names)))
+        return _frame(out, out_schema)
+
+    partials = d.groupBy(key, BUCKET).applyInPandas(fold_slice, partial_schema)
+    if earlier is not None:
+        partials = partials.unionByName(earlier.select(*names, F.lit(-1).alias(BUCKET)))
+    starts = partials.groupBy(key).applyInPandas(starts_of, start_schema).withColumn("_started", F.lit(True))
+    rows = join_on_keys(d, starts, [key, BUCKET]).withColumn("_started", F.coalesce("_started", F.lit(False)))
+    return rows.groupBy(key, BUCKET).applyInPandas(scan, out_schema)
+
+
 class Accumulator:
     """A mergeable aggregate: ``create`` an empty accumulator, ``add`` a value, ``merge`` two
     accumulators and turn one into the ``result`` (a tuple of the result fields)."""

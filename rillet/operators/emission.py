@@ -9,12 +9,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from rillet.functions.udf import scan_sorted
 from rillet.operators.keyed import join_on_keys
 from rillet.operators.ordered import running
-from rillet.operators.windows import window_start_of
+from rillet.operators.windows import last_rows_at_every_nth, window_start_of
 
 SECOND = 1_000_000
 
@@ -44,6 +44,17 @@ def periodic(df: DataFrame, keys: Sequence[str], time: str, size_s: float, tick_
     return g.select(*keys, "window_start", tick_at.alias("tick"), "records", "score_sum")
 
 
+def periodic_purging(df: DataFrame, keys: Sequence[str], time: str, size_s: float, tick_s: float, value: str) -> DataFrame:
+    """At every tick, rows and value sum over the window's rows since the previous tick; a tick
+    without such rows reports nothing."""
+    tick = int(tick_s * SECOND)
+    d = _windowed(df, time, size_s)
+    start = F.unix_micros("window_start")
+    at = F.timestamp_micros(start + (F.floor((F.unix_micros(time) - start) / tick) + 1) * tick)
+    return d.groupBy(*keys, "window_start", at.alias("tick")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(value).cast("long").alias("score_sum"))
+
+
 def every_n(df: DataFrame, keys: Sequence[str], time: str, size_s: float, order: str, value: str, n: int) -> DataFrame:
     """At every ``n``-th row of a window, the row count and value sum of the window so far."""
     d = _windowed(df, time, size_s)
@@ -66,6 +77,16 @@ def every_n_purging(df: DataFrame, keys: Sequence[str], time: str, size_s: float
     return g.where(F.col("records") == n).select(*keys, "window_start", "firing", "records", "score_sum")
 
 
+def every_n_keeping_last(
+    df: DataFrame, keys: Sequence[str], time: str, size_s: float, order: str, value: str, n: int, keep: int
+) -> DataFrame:
+    """At every ``n``-th row of a window, the result over the rows it holds; after each result all but
+    its last ``keep`` rows are removed.  So a result covers the last ``keep + n`` rows."""
+    found = last_rows_at_every_nth(_windowed(df, time, size_s), [*keys, "window_start"], order, value, keep + n, n)
+    return found.select(*keys, "window_start", (F.col("row_no") / n).cast("int").alias("firing"),
+                        F.col("rows").alias("records"), F.col("value_sum").alias("score_sum"))
+
+
 def evict_to_last(df: DataFrame, keys: Sequence[str], time: str, size_s: float, order: str, value: str, keep: int) -> DataFrame:
     """Per window, the result over only its last ``keep`` rows in ``order``."""
     return evict(df, keys, time, size_s, order, value, keep_last=keep)
@@ -102,17 +123,17 @@ def evict(
     return g.select(*keys, "window_start", end.alias("window_end"), "records", "score_sum")
 
 
-def _delta_scan(threshold: int, key: str, order: str, value: str):
+def _delta_scan(threshold: int, key: str, order: str, value: str, purge: bool):
     def scan(rows: pd.DataFrame, new_key: np.ndarray, state):
         keys = rows[key].to_numpy(dtype=object)
         wins = rows["window_start"].to_numpy()
         seqs = rows[order].to_numpy()
         vals = rows[value].to_numpy(dtype=object)
-        ref, n, total = state if state is not None else (None, 0, 0)
+        ref, firing, n, total = state if state is not None else (None, 0, 0, 0)
         out = []
         for i in range(len(rows)):
             if new_key[i]:
-                ref, n, total = None, 0, 0
+                ref, firing, n, total = None, 0, 0, 0
             n += 1
             v = vals[i]
             if v is None or v != v:
@@ -123,27 +144,32 @@ def _delta_scan(threshold: int, key: str, order: str, value: str):
                 ref = v
             elif abs(v - ref) > threshold:
                 k = keys[i]
-                out.append((None if k is None or k != k else k, int(wins[i]), int(seqs[i]), n, total))
+                firing += 1
+                out.append((None if k is None or k != k else k, int(wins[i]), firing, int(seqs[i]), n, total))
                 ref = v
-        return out, (ref, n, total)
+                if purge:
+                    n, total = 0, 0
+        return out, (ref, firing, n, total)
 
     return scan
 
 
-def on_delta(df: DataFrame, key: str, time: str, size_s: float, order: str, value: str, threshold: int) -> DataFrame:
+def on_delta(
+    df: DataFrame, key: str, time: str, size_s: float, order: str, value: str, threshold: int, purge: bool = False
+) -> DataFrame:
     """Report when a value moves more than ``threshold`` from the value of the last reporting
     row; the window's first non-NULL value sets the reference and does not report.  Each report
-    carries the window's row count and value sum up to that row.
+    carries its number within the window (``firing``) and the window's row count and value sum up to
+    that row; with ``purge``, those since the previous report.
 
     Each report depends on the previous one, so rows are scanned in order in one Python pass
     over key-sorted batches, with the state carried from batch to batch; no window is held in
     memory whole."""
     # Window starts travel as microseconds: local times repeat when clocks go back.
     d = _windowed(df, time, size_s).select(key, F.unix_micros("window_start").alias("window_start"), order, value)
-    key_type = df.schema[key].dataType if key in df.columns else StringType()
     schema = StructType([
-        StructField(key, key_type), StructField("window_start", LongType()), StructField(order, LongType()),
-        StructField("records", LongType()), StructField("score_sum", LongType()),
+        df.schema[key], StructField("window_start", LongType()), StructField("firing", IntegerType()),
+        StructField(order, LongType()), StructField("records", LongType()), StructField("score_sum", LongType()),
     ])
-    reports = scan_sorted(d, [key, "window_start"], [order], _delta_scan(threshold, key, order, value), schema)
+    reports = scan_sorted(d, [key, "window_start"], [order], _delta_scan(threshold, key, order, value, purge), schema)
     return reports.withColumn("window_start", F.timestamp_micros("window_start"))

@@ -6,12 +6,13 @@ not appear; rows with a NULL time are left out.  Count windows number each key's
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.ordered import bucketed, running
+from rillet.operators.ordered import running
 
 
 def _seconds(s: float) -> str:
@@ -98,37 +99,52 @@ def sessions(df: DataFrame, key: str, time: str, gap_s: float) -> DataFrame:
     ).drop("session_window")
 
 
-def numbered(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
-    """Add ``_n`` (row number within the key in ``order``), ``_s`` (running sum of non-NULL values)
-    and ``_c`` (running count of non-NULL values)."""
-    v = F.col(value)
-    return running(df, keys, [order], order, {"_n": ("count", F.lit(1)), "_s": ("sum", v), "_c": ("count", v)})
+def row_runs(numbered_rows: DataFrame, keys: Sequence[str], order: str, value: str, length: int) -> DataFrame:
+    """Rows numbered by ``_n`` summed per run of ``length`` consecutive ones: ``run`` (from 1), ``rows``,
+    ``last`` (largest ``order``), and the sum and count of the non-NULL values."""
+    run = (F.floor((F.col("_n") - 1) / length) + 1).alias("run")
+    return numbered_rows.groupBy(*keys, run).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(order).alias("last"),
+        F.sum(value).cast("long").alias("value_sum"), F.count(value).alias("value_count"),
+    )
 
 
-def sliding_count_average(df: DataFrame, key: str, order: str, value: str, size: int = 50, slide: int = 10) -> DataFrame:
-    """At every ``slide``-th row of a key, the mean of the non-NULL values among its last ``size``
-    rows.  Each mean is a difference of running sums, so nothing is buffered per key."""
-    r = numbered(df, [key], order, value)
-    at = r.where(F.col("_n") % slide == 0)
-    back = r.where((F.col("_n") + size) % slide == 0).select(
-        key, (F.col("_n") + size).alias("_n"), F.col("_s").alias("_s0"), F.col("_c").alias("_c0")
-    )
-    back = back.withColumnRenamed(key, "_k").withColumnRenamed("_n", "_nb")
-    j = at.join(back, on=[at[key].eqNullSafe(back["_k"]), at["_n"] == back["_nb"]], how="left")
-    s = F.col("_s") - F.coalesce(F.col("_s0"), F.lit(0))
-    c = F.col("_c") - F.coalesce(F.col("_c0"), F.lit(0))
-    return j.select(
-        key,
-        F.col("_n").cast("long").alias("row_no"),
-        F.col(order),
-        F.when(c > 0, s.cast("double") / c).alias("score_avg"),
+def windows_of_runs(runs: DataFrame, keys: Sequence[str], size: int, slide: int, length: int) -> DataFrame:
+    """At every ``slide``-th row of a key, its last ``size`` rows.  Each run is added to the windows that
+    hold it, so nothing is joined or buffered per key.
+
+    ``row_no`` is the number of the window's last row and ``last`` its order; ``rows``, ``value_sum`` and
+    ``value_count`` cover the window.  ``length`` divides ``size`` and ``slide``."""
+    windows = runs.withColumn("end", F.explode(F.sequence("run", F.col("run") + (size // length - 1))))
+    is_last = F.col("run") == F.col("end")
+    found = windows.where(F.col("end") * length % slide == 0).groupBy(*keys, "end").agg(
+        F.max(F.when(is_last, F.col("rows"))).alias("_full"), F.max(F.when(is_last, F.col("last"))).alias("last"),
+        F.sum("rows").alias("rows"), F.sum("value_sum").alias("value_sum"), F.sum("value_count").alias("value_count"),
     )
+    return found.where(F.col("_full") == length).select(
+        *keys, (F.col("end") * length).alias("row_no"), "last", "rows", "value_sum", "value_count")
+
+
+def last_rows_at_every_nth(df: DataFrame, keys: Sequence[str], order: str, value: str, size: int, slide: int) -> DataFrame:
+    """``windows_of_runs`` over the rows of ``df`` in ``order``."""
+    length = math.gcd(size, slide)
+    rows = running(df, keys, [order], order, {"_n": ("count", F.lit(1))})
+    return windows_of_runs(row_runs(rows, keys, order, value, length), keys, size, slide, length)
+
+
+def sliding_count_average(df: DataFrame, key: str, order: str, value: str, size: int = 50, slide: int = 10) -> DataFrame:
+    """At every ``slide``-th row of a key, the mean of the non-NULL values among its last ``size`` rows."""
+    found = last_rows_at_every_nth(df, [key], order, value, size, slide)
+    return found.select(key, "row_no", F.col("last").alias(order), average().alias("score_avg"))
+
+
+def average() -> Column:
+    """The mean of a window's values; NULL without any."""
+    return F.when(F.col("value_count") > 0, F.col("value_sum").cast("double") / F.col("value_count"))
 
 
 def tumbling_count_window(df: DataFrame, key: str, order: str, value: str, size: int = 50) -> DataFrame:
     """Each consecutive run of ``size`` rows of a key; an incomplete last run emits nothing."""
-    r = numbered(df, [key], order, value).withColumn("_run", F.floor((F.col("_n") - 1) / size) + 1)
-    g = r.groupBy(key, "_run").agg(
-        F.count(F.lit(1)).alias("_len"), F.max(order).alias("last_seq"), F.sum(value).cast("long").alias("score_sum")
-    )
-    return g.where(F.col("_len") == size).select(key, F.col("_run").cast("long").alias("run_no"), "last_seq", "score_sum")
+    found = last_rows_at_every_nth(df, [key], order, value, size, size)
+    return found.select(key, (F.col("row_no") / size).cast("long").alias("run_no"), F.col("last").alias("last_seq"),
+                        F.col("value_sum").alias("score_sum"))

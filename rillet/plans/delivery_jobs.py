@@ -9,6 +9,7 @@ functions of ``rillet.sinks``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.functions.records import format_student, well_formed
 from rillet.session import ensure_checkpoint_dir, run_folder
@@ -21,6 +22,7 @@ FILE_ORDER = ("file_time", "file_name", "line_no")
 TOPIC = "SinkTests"
 HASH = "StuName"
 INDEX = "stu"
+INDEX_TYPE = "testing"
 
 
 def _records(spark, tables_dir) -> DataFrame:
@@ -32,9 +34,13 @@ def messages_of(records: DataFrame) -> DataFrame:
     return KS.to_messages(records, TOPIC, format_student(), keep=("line_id",))
 
 
-def kafka_sink_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The messages the record job sends to topic SinkTests: no key, the record text as UTF-8."""
-    return messages_of(_records(spark, tables_dir)).select("topic", "key", "value")
+def kafka_sink_encode(spark: SparkSession, tables_dir: str, send=None) -> DataFrame:
+    """The messages the record job sends to topic SinkTests: no key, the record text as UTF-8.
+    ``send(messages)`` delivers them, e.g. ``sinks.kafka.write_messages`` with its servers bound."""
+    messages = messages_of(_records(spark, tables_dir)).select("topic", "key", "value")
+    if send is not None:
+        send(messages)
+    return messages
 
 
 def hash_state(records: DataFrame, store: DataFrame) -> DataFrame:
@@ -42,9 +48,13 @@ def hash_state(records: DataFrame, store: DataFrame) -> DataFrame:
     return S.apply_hash_writes(store, S.hash_writes(records, HASH, "id", "score", FILE_ORDER))
 
 
-def hash_sink_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The key-value store after setting hash StuName, field id, to each record's score."""
-    return hash_state(_records(spark, tables_dir), read_table(spark, tables_dir, "score_hash"))
+def hash_sink_scores(spark: SparkSession, tables_dir: str, writer=None) -> DataFrame:
+    """The key-value store after setting hash StuName, field id, to each record's score.  ``writer``
+    makes a ``RowWriter`` that sends the writes to a live store, e.g. ``RedisHashWriter``."""
+    records = _records(spark, tables_dir)
+    if writer is not None:
+        S.deliver(S.hash_writes(records, HASH, "id", "score", FILE_ORDER), writer)
+    return hash_state(records, read_table(spark, tables_dir, "score_hash"))
 
 
 def index_state(records: DataFrame) -> DataFrame:
@@ -52,9 +62,17 @@ def index_state(records: DataFrame) -> DataFrame:
     return S.apply_index_writes(None, S.index_documents(records, INDEX, "line_id", ["id", "name"]))
 
 
-def index_sink_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Index stu after indexing one {id, name} document per record, keyed by line_id."""
-    return index_state(_records(spark, tables_dir))
+def _typed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("type", F.lit(INDEX_TYPE))
+
+
+def index_sink_documents(spark: SparkSession, tables_dir: str, writer=None) -> DataFrame:
+    """Index stu after indexing one {id, name} document per record, keyed by line_id.  ``writer``
+    makes a ``RowWriter`` that sends them to a live index, e.g. ``ElasticsearchBulkWriter``."""
+    docs = index_state(_records(spark, tables_dir))
+    if writer is not None:
+        S.deliver(_typed(docs), writer)
+    return docs
 
 
 def table_state(records: DataFrame, table: DataFrame) -> DataFrame:
@@ -62,9 +80,13 @@ def table_state(records: DataFrame, table: DataFrame) -> DataFrame:
     return S.apply_match_upsert(table, records, "name", "id", FILE_ORDER)
 
 
-def jdbc_name_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The SQL table (starting as the roster) after upserting every record's id by name."""
-    return table_state(_records(spark, tables_dir), read_table(spark, tables_dir, "roster"))
+def jdbc_name_upsert(spark: SparkSession, tables_dir: str, jdbc: dict | None = None) -> DataFrame:
+    """The SQL table (starting as the roster) after upserting every record's id by name.  ``jdbc``
+    (url, table, properties) names a live table to upsert into, through a staging table."""
+    records = _records(spark, tables_dir)
+    if jdbc is not None:
+        S.jdbc_match_upsert(records, match="name", set_col="id", order=FILE_ORDER, **jdbc)
+    return table_state(records, read_table(spark, tables_dir, "roster"))
 
 
 def fan_out(
@@ -101,7 +123,7 @@ def fan_out(
     if hash_writer is not None:
         S.deliver(writes, hash_writer)
     if index_writer is not None:
-        S.deliver(docs, index_writer)
+        S.deliver(_typed(docs), index_writer)
     if jdbc is not None:
         S.jdbc_match_upsert(records, match="name", set_col="id", order=FILE_ORDER, **jdbc)
     paths = {}
@@ -111,12 +133,34 @@ def fan_out(
     return paths
 
 
-def record_delivery_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the four-way delivery and return the messages sent to topic SinkTests."""
-    paths = fan_out(spark, tables_dir, run_folder(spark, "record_delivery_fan_out"))
+def record_delivery_fan_out(spark: SparkSession, tables_dir: str, **targets) -> DataFrame:
+    """Run the four-way delivery and return the messages sent to topic SinkTests.  ``targets`` are the
+    live targets of ``fan_out``."""
+    paths = fan_out(spark, tables_dir, run_folder(spark, "record_delivery_fan_out"), **targets)
     return spark.read.parquet(paths["messages"]).select("line_id", "value")
 
 
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the key-value store and the SQL table hold what the score files should have delivered:
+    per store and entry (student id or name) the expected value, and ``ok``, ``different`` or ``missing``."""
+    order = (*FILE_ORDER, "line_id")
+    records = _records(spark, tables_dir)
+    scores = read_table(spark, tables_dir, "score_hash").where(F.col("hash") == HASH)
+    ids = read_table(spark, tables_dir, "roster")
+
+    def audit(store: str, entry: str, value: str, found: DataFrame) -> DataFrame:
+        expected = S.last_writes(records.select(F.col(entry).alias("entry"), F.col(value).cast("string").alias("expected"), *order),
+                                 ["entry"], "expected", order)
+        held = found.groupBy("entry").agg(
+            F.min("value").alias("least"), F.max("value").alias("most"), F.count_if(F.col("value").isNull()).alias("nulls"))
+        same = (F.col("nulls") == 0) & (F.col("least") == F.col("expected")) & (F.col("most") == F.col("expected"))
+        status = F.when(F.col("nulls").isNull(), "missing").when(same, "ok").otherwise("different")
+        return expected.join(held, "entry", "left").select(F.lit(store).alias("store"), "entry", "expected", status.alias("status"))
+
+    return audit(HASH, "id", "score", scores.select(F.col("field").alias("entry"), "value")).unionByName(
+        audit("roster", "name", "id", ids.select(F.col("name").alias("entry"), F.col("id").alias("value"))))
+
+
 # DuckDB statements stating the same results, used by the tests.
 _PARSED = (
     "SELECT * FROM (SELECT *, CASE WHEN valid THEN f[1] END AS id, CASE WHEN valid THEN f[2] END AS name, "

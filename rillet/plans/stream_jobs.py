@@ -6,22 +6,25 @@ checkpoint folder, so a stopped job restarted on the same checkpoint continues w
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rillet.functions.records import parse_records
 from rillet.operators import tokens as T
-from rillet.plans import lateness_jobs
+from rillet.operators import windows as W
+from rillet.operators.keyed import join_on_keys
 from rillet.session import run_folder
 from rillet.sources import messages as M
-from rillet.sources.tables import stream_table
-from rillet.streaming import sinks as SS
+from rillet.sources.tables import numbered_lines, read_table, read_text_stream, stream_table
+from rillet.streaming import closing as C
 from rillet.streaming import lateness as SL
-from rillet.streaming import state as ST
+from rillet.streaming import sinks as SS
 from rillet.streaming import table_state as TS
 
 WORD_ORDER = ("file_time", "file_name", "line_no", "position")
+WATERMARK_DELAY_S = 4 * 3600
 
 
 def utc_date(ts: str):
@@ -145,27 +148,51 @@ def emit_every_n_stream(spark: SparkSession, tables_dir: str, run_dir: str | Non
     return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
 
 
+def _count_windows(spark, tables_dir, run, size, slide, result) -> DataFrame:
+    """The record stream's windows of the last ``size`` records of a subject, at every ``slide``-th one.
+    Row numbers continue from saved totals; the sums of each subject's latest runs are saved too, so a
+    window may span batches and no subject is gathered whole."""
+    keep = size // slide
+
+    def merged_runs(runs: DataFrame) -> DataFrame:
+        return runs.groupBy("subject", "run").agg(
+            F.sum("rows").alias("rows"), F.max("last").alias("last"), F.sum("value_sum").alias("value_sum"),
+            F.sum("value_count").alias("value_count"))
+
+    def latest_runs(runs: DataFrame) -> DataFrame:
+        runs = merged_runs(runs)
+        newest = runs.groupBy("subject").agg(F.max("run").alias("_newest"))
+        return join_on_keys(runs, newest, ["subject"]).where(F.col("run") > F.col("_newest") - keep).drop("_newest")
+
+    def fire(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        rows = TS.continue_running(batch, batch_id, f"{run}/state/rows", ["subject"], ["arrival_seq"], "arrival_seq",
+                                   {"_n": ("count", F.lit(1))})
+        runs = W.row_runs(rows, ["subject"], "arrival_seq", "score", slide)
+        before = TS.earlier_state(spark, f"{run}/state/runs", batch_id, runs.schema, latest_runs)
+        now = TS.save_changes(runs, f"{run}/state/runs", batch_id, latest_runs)
+        merged = merged_runs(now.unionByName(before.select(now.columns)))
+        found = W.windows_of_runs(merged, ["subject"], size, slide, slide)
+        # Windows that earlier batches completed end with a run that got no new row.
+        touched = now.select("subject", (F.col("run") * slide).alias("row_no")).distinct()
+        return {"out": result(join_on_keys(found, touched, ["subject", "row_no"], "left_semi"))}
+
+    _finish(SS.to_batch_tables(_records_stream(spark, tables_dir), fire, {"out": f"{run}/out"}, f"{run}/ck"))
+    return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
+
+
 def sliding_count_avg_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """The record stream; per subject, at every 10th record, the mean score of its last 50
-    records, from keyed state holding each subject's last 49 scores."""
+    """The record stream; per subject, at every 10th record, the mean score of its last 50 records."""
     run = run_dir or run_folder(spark, "sliding_count_avg_stream")
-    fired = ST.count_windows(_records_stream(spark, tables_dir), "subject", "arrival_seq", "score", 50, 10)
-    out = fired.select("subject", "row_no", "arrival_seq",
-                       F.when(F.col("value_count") > 0, F.col("value_sum") / F.col("value_count")).alias("score_avg"))
-    _finish(SS.to_files(out, f"{run}/out", f"{run}/ck"))
-    return spark.read.parquet(f"{run}/out")
+    return _count_windows(spark, tables_dir, run, 50, 10, lambda found: found.select(
+        "subject", "row_no", F.col("last").alias("arrival_seq"), W.average().alias("score_avg")))
 
 
 def tumbling_count_window_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """The record stream; per subject, the score sum of every complete run of 50 records, from
-    keyed state holding each subject's unfinished run."""
+    """The record stream; per subject, the score sum of every complete run of 50 records."""
     run = run_dir or run_folder(spark, "tumbling_count_window_stream")
-    fired = ST.count_windows(_records_stream(spark, tables_dir), "subject", "arrival_seq", "score", 50, 50)
-    out = fired.select("subject", (F.col("row_no") / 50).cast("long").alias("run_no"),
-                       F.col("arrival_seq").alias("last_seq"),
-                       F.when(F.col("value_count") > 0, F.col("value_sum")).cast("long").alias("score_sum"))
-    _finish(SS.to_files(out, f"{run}/out", f"{run}/ck"))
-    return spark.read.parquet(f"{run}/out")
+    return _count_windows(spark, tables_dir, run, 50, 50, lambda found: found.select(
+        "subject", (F.col("row_no") / 50).cast("long").alias("run_no"), F.col("last").alias("last_seq"),
+        F.col("value_sum").alias("score_sum")))
 
 
 def dedupe_redelivered_records(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -173,25 +200,20 @@ def dedupe_redelivered_records(spark: SparkSession, tables_dir: str, run_dir: st
     arrival.
 
     A streaming aggregation keeps, per record_id in the state store, the row with the smallest
-    arrival_seq; each micro-batch's updates are written only for ids whose first arrival is later
-    than everything seen by earlier batches (batches arrive in arrival order), so a redelivery
-    however late is never written again.  The largest arrival_seq seen is kept per batch id."""
+    arrival_seq and the times of the first and the latest micro-batch that held the id.  An id is
+    written by its first batch only, so a redelivery however late is never written again, and files
+    that land out of order lose no record."""
     run = run_dir or run_folder(spark, "dedupe_redelivered_records")
     stream = stream_table(spark, tables_dir, "score_records")
     cols = stream.columns
     rest = [c for c in cols if c != "record_id"]
-    firsts = stream.groupBy("record_id").agg(
-        F.min_by(F.struct(*rest), "arrival_seq").alias("_row"), F.max("arrival_seq").alias("_last"))
-    seen_schema = StructType.fromDDL("seen long")
+    # The current time of a streaming query is the start of the micro-batch, also when it is replayed.
+    firsts = stream.withColumn("_batch_time", F.current_timestamp()).groupBy("record_id").agg(
+        F.min_by(F.struct(*rest), "arrival_seq").alias("_row"),
+        F.min("_batch_time").alias("_first_time"), F.max("_batch_time").alias("_last_time"))
 
     def new_ids(updates: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        before = TS.latest_snapshot(updates, f"{run}/seen", batch_id, seen_schema).first()
-        seen = before.seen if before else None
-        top = updates.agg(F.max("_last")).first()[0]
-        latest = seen if top is None else (top if seen is None else max(seen, top))
-        spark.createDataFrame([(latest,)], seen_schema).write.mode("overwrite").parquet(
-            f"{run}/seen/{SS.BATCH}={batch_id}")
-        fresh = updates if seen is None else updates.where(F.col("_row.arrival_seq") > F.lit(seen))
+        fresh = updates.where(F.col("_first_time") == F.col("_last_time"))
         return {"records": fresh.select(*[F.col(c) if c == "record_id" else F.col("_row")[c].alias(c) for c in cols])}
 
     _finish(SS.to_batch_tables(firsts, new_ids, {"records": f"{run}/records"}, f"{run}/ck", "update", cache=False))
@@ -296,63 +318,112 @@ def wall_clock_window_count(spark: SparkSession, tables_dir: str, size_s: int =
     return changes.groupBy("subject", "window_start", "window_end").agg(F.max_by("records", SS.BATCH).alias("records"))
 
 
-def windows_on_watermark_stream(stream: DataFrame, key: str, time: str, size_s: int, delay: str) -> DataFrame:
-    """Streaming per-key tumbling counts emitted once per window when the watermark passes its
-    end (append mode).  The watermark moves between micro-batches."""
-    w = stream.withWatermark(time, delay).groupBy(key, F.window(time, f"{size_s} seconds").alias("w")).count()
-    return w.select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    F.col("count").alias("records"))
-
-
-def sessions_on_watermark_stream(stream: DataFrame, key: str, time: str, gap: str, delay: str) -> DataFrame:
-    """Streaming sessions per key, each appended once when the watermark passes its end."""
-    s = stream.where(F.col(key).isNotNull()).withWatermark(time, delay).groupBy(
-        key, F.session_window(time, gap).alias("s")).count()
-    return s.select(key, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                    F.col("count").alias("records"))
+def _on_closing(spark, tables_dir, run, outputs) -> DataFrame:
+    stream = stream_table(spark, tables_dir, "score_records").select(
+        "arrival_seq", "subject", "name", "score", "event_time")
+    _finish(SS.to_batch_tables(stream, lambda b, i: {"out": outputs(b, i)}, {"out": f"{run}/out"}, f"{run}/ck"))
+    return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
 
 
-def tumbling_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per subject, 3-second counts emitted once per window when a watermark 4 hours behind the
-    largest event time seen passes the window end, with the watermark advancing at every
-    arrival (see ``windows_on_watermark_stream`` for the micro-batch form)."""
-    return lateness_jobs.tumbling_count_on_watermark(spark, tables_dir)
+def tumbling_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The record stream; per subject, 3-second counts appended once per window when a watermark 4
+    hours behind the largest event time seen passes the window end."""
+    run = run_dir or run_folder(spark, "tumbling_count_stream")
 
+    def count(batch: DataFrame, batch_id: int) -> DataFrame:
+        closed = C.closed_windows(
+            batch, batch_id, f"{run}/state", "event_time", "arrival_seq", 3, WATERMARK_DELAY_S,
+            lambda rows: rows.groupBy("subject", "_ws", "_we").agg(F.count(F.lit(1)).alias("records")))
+        return closed.groupBy("subject", F.timestamp_micros("_ws").alias("window_start"),
+                              F.timestamp_micros("_we").alias("window_end")).agg(F.sum("records").alias("records"))
 
-def session_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per name, 10-minute-gap sessions emitted once a watermark 4 hours behind passes their end,
-    with the watermark advancing at every arrival (see ``sessions_on_watermark_stream``)."""
-    return lateness_jobs.sessions_on_watermark(spark, tables_dir)
+    return _on_closing(spark, tables_dir, run, count)
 
 
-def periodic_window_results(stream: DataFrame, key: str, time: str, value: str, size: str, delay: str) -> DataFrame:
-    """Per key and event-time window, the result so far: rows and value sum.  Run it in update
-    mode with a processing-time trigger to get early results every few seconds of real time;
-    the watermark closes a window, whose last update is its final result."""
-    w = stream.withWatermark(time, delay).groupBy(key, F.window(time, size).alias("w")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum(value).cast("long").alias("score_sum"))
-    return w.select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "records", "score_sum")
+def session_window_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The record stream; per name, 10-minute-gap sessions appended once when a watermark 4 hours
+    behind passes their end."""
+    run = run_dir or run_folder(spark, "session_window_stream")
+    return _on_closing(spark, tables_dir, run, lambda batch, batch_id: C.closed_sessions(
+        batch, batch_id, f"{run}/state", "name", "event_time", "arrival_seq", 600, WATERMARK_DELAY_S))
 
 
 def emit_periodically_wall_clock(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                                  trigger: dict | None = None) -> DataFrame:
-    """Per subject and minute of event time, the result so far emitted at every trigger of the
-    wall clock (update mode); returns every emitted update with the batch that emitted it.
-    Run with ``trigger={"processingTime": "5 seconds"}`` on a live stream; by default it
-    processes what is available and stops, so the last update per window is the final result."""
+    """Per subject and minute of event time, the result so far emitted at every trigger of the wall
+    clock that brought records for the window; returns every update with the batch that emitted it.
+
+    No record is too late: totals of all windows stay saved.  Run with ``trigger={"processingTime":
+    "5 seconds"}`` on a live stream; by default the job processes what is available and stops, so the
+    last update per window is the final result."""
     run = run_dir or run_folder(spark, "emit_periodically_wall_clock")
-    stream = stream_table(spark, tables_dir, "score_records", max_files_per_trigger=1)
-    results = periodic_window_results(stream, "subject", "event_time", "score", "1 minute", "10 minutes")
+    stream = stream_table(spark, tables_dir, "score_records", max_files_per_trigger=1).where("event_time IS NOT NULL")
+    keys = ["subject", "window_start", "window_end"]
 
-    def stamp(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        return {"updates": batch.withColumn("emitted_at", F.current_timestamp())}
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("records").alias("records"), F.sum("score_sum").alias("score_sum"))
 
-    q = SS.to_batch_tables(results, stamp, {"updates": f"{run}/updates"}, f"{run}/ck", "update", trigger, cache=False)
-    _finish(q)
+    def update(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        changes = W.assign_window(batch, "event_time", 60).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("records"), F.sum("score").cast("long").alias("score_sum"))
+        before = TS.earlier_state(spark, f"{run}/state", batch_id, changes.schema, totals)
+        now = TS.save_changes(changes, f"{run}/state", batch_id, totals)
+        so_far = totals(now.unionByName(join_on_keys(before, now.select(keys), keys, "left_semi")))
+        return {"updates": so_far.withColumn("emitted_at", F.current_timestamp())}
+
+    _finish(SS.to_batch_tables(stream, update, {"updates": f"{run}/updates"}, f"{run}/ck", trigger=trigger))
     return spark.read.parquet(f"{run}/updates")
 
 
+def word_count_by_file_running(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Text files as a stream; every token occurrence with that token's count so far in its file."""
+    run = run_dir or run_folder(spark, "word_count_by_file_running")
+
+    def count(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        rows = TS.continue_running(batch, batch_id, f"{run}/state", ["file_name", "word"], ["line_no", "line_id", "position"],
+                                   "line_no", {"running_count": ("count", F.lit(1))})
+        return {"out": rows.select("file_name", "line_id", "position", "word", "running_count")}
+
+    stream = _tokens(stream_table(spark, tables_dir, "word_lines"))
+    _finish(SS.to_batch_tables(stream, count, {"out": f"{run}/out"}, f"{run}/ck"))
+    return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
+
+
+def text_folder_ingest(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Plain text files landing in ``folder`` as a stream, written to a table of lines: the file's path
+    below the folder, the line's number from 1 and its text, unchanged."""
+    run = run_dir or run_folder(spark, "text_folder_ingest")
+    below = F.regexp_extract(F.url_decode(F.regexp_replace("file_path", r"\+", "%2B")), f"{re.escape(folder_name(folder))}/(.*)$", 1)
+
+    def land(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        return {"lines": numbered_lines(batch).select(below.alias("file_name"), "line_no", "line")}
+
+    _finish(SS.to_batch_tables(read_text_stream(spark, folder), land, {"lines": f"{run}/lines"}, f"{run}/ck", cache=False))
+    return spark.read.parquet(f"{run}/lines").drop(SS.BATCH)
+
+
+def folder_name(folder: str) -> str:
+    """The folder's path without its file system, as it stands in the paths of its files."""
+    return re.sub("^[a-z0-9]+:/+", "/", folder).rstrip("/")
+
+
+def attach_student_ids(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The record stream with the student id that the roster holds under the record's name.
+    ``candidates`` counts the ids under that name; the id is NULL unless there is exactly one."""
+    run = run_dir or run_folder(spark, "attach_student_ids")
+    ids = read_table(spark, tables_dir, "roster").where("id IS NOT NULL").groupBy("name").agg(
+        F.count_distinct("id").alias("candidates"), F.min("id").alias("student_id"))
+
+    def look_up(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        return {"out": batch.join(ids, "name", "left").select(
+            "arrival_seq", "record_id", "name", "subject", "score",
+            F.when(F.col("candidates") == 1, F.col("student_id")).alias("student_id"),
+            F.coalesce("candidates", F.lit(0)).alias("candidates"))}
+
+    _finish(SS.to_batch_tables(_records_stream(spark, tables_dir), look_up, {"out": f"{run}/out"}, f"{run}/ck", cache=False))
+    return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
+
+
 def kafka_sink_exactly_once(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                             send=None) -> DataFrame:
     """Formatted records to topic SinkTests, effectively once.
@@ -404,3 +475,11 @@ def allowed_lateness_stream(spark: SparkSession, tables_dir: str, run_dir: str |
     run = run_dir or run_folder(spark, "allowed_lateness_stream")
     _finish(lateness_stream(spark, stream_table(spark, tables_dir, "score_records", max_files_per_trigger=1), run))
     return spark.read.parquet(f"{run}/firings").drop(SS.BATCH)
+
+
+# DuckDB statements stating the same results, used by the tests.
+ATTACHED_IDS_SQL = (
+    "SELECT arrival_seq, record_id, s.name, subject, score, CASE WHEN c = 1 THEN i END AS student_id, coalesce(c, 0)::BIGINT "
+    "AS candidates FROM score_records s LEFT JOIN (SELECT name, count(DISTINCT id) AS c, min(id) AS i FROM roster GROUP BY name) r "
+    "ON s.name = r.name"
+)

@@ -13,16 +13,29 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from rillet.functions import udf as U
 from rillet.functions.records import well_formed
+from rillet.operators.keyed import join_on_keys
+from rillet.operators.windows import assign_window
 from rillet.plans.record_jobs import LINES, SIDE_ROUTE, SUBJECT
-from rillet.sinks.custom import FolderStore, write_rows
+from rillet.plans.stream_jobs import WATERMARK_DELAY_S
 from rillet.session import run_folder
-from rillet.sources.tables import read_table
+from rillet.sinks.custom import FolderStore, stored_rows, write_rows
+from rillet.sources.tables import read_table, stream_table
+from rillet.streaming.closing import closed_windows
+from rillet.streaming.sinks import to_batch_tables
+from rillet.streaming.table_state import BATCH, earlier_state, save_changes
 
 RECORDS = "score_records"
 RECORD_SCHEMA = StructType([
     StructField("id", StringType()), StructField("name", StringType()),
     StructField("score", IntegerType()), StructField("subject", StringType()),
 ])
+REDUCED_SCHEMA = StructType([
+    StructField("record_id", StringType()), StructField("name", StringType()),
+    StructField("score", IntegerType()), StructField("subject", StringType()),
+])
+WINDOW_RESULT = StructType([
+    StructField("subject", StringType()), StructField("records", LongType()), StructField("end_ms", LongType()),
+])
 _SCORE = re.compile(r"[+-]?[0-9]+")
 
 
@@ -126,19 +139,13 @@ def udf_process_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def udf_reduce_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subject's records folded pairwise by the user reduce; the final value per subject."""
-    schema = StructType([
-        StructField("record_id", StringType()), StructField("name", StringType()),
-        StructField("score", IntegerType()), StructField("subject", StringType()),
-    ])
     records = read_table(spark, tables_dir, RECORDS)
-    out = U.reduce_by_key(records, "subject", "arrival_seq", keep_max_score, schema)
+    out = U.reduce_by_key(records, "subject", "arrival_seq", keep_max_score, REDUCED_SCHEMA)
     return out.select("subject", "record_id", "name", "score")
 
 
 def udf_aggregate_average(spark: SparkSession, tables_dir: str, size_s: float = 3) -> DataFrame:
     """Per subject and 3-second window, the mean score through the user accumulator."""
-    from rillet.operators.windows import assign_window
-
     d = assign_window(read_table(spark, tables_dir, RECORDS), "event_time", size_s)
     schema = StructType([StructField("scored", LongType()), StructField("score_avg", DoubleType())])
     out = U.aggregate_by_key(d, ["subject", "window_start", "window_end"], "score", Average(), schema)
@@ -147,21 +154,60 @@ def udf_aggregate_average(spark: SparkSession, tables_dir: str, size_s: float =
 
 def udf_window_apply(spark: SparkSession, tables_dir: str, size_s: float = 3) -> DataFrame:
     """Per subject and 3-second window, the user window function's key, count and end."""
-    schema = StructType([
-        StructField("subject", StringType()), StructField("records", LongType()), StructField("end_ms", LongType()),
-    ])
     records = read_table(spark, tables_dir, RECORDS).select("subject", "event_time", "arrival_seq")
-    return U.apply_windows(records, ["subject"], "event_time", size_s, count_and_end, schema)
-
-
-def custom_sink_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Well-formed file records written by a user row sink (one store file per task, rewritten
-    on retry), returned as the store reads back."""
+    return U.apply_windows(records, ["subject"], "event_time", size_s, count_and_end, WINDOW_RESULT)
+
+
+def udf_window_stream(
+    spark: SparkSession, tables_dir: str, accumulator: U.Accumulator | None = None, window_function=count_and_end,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """The record stream; per subject and 3-second window, appended once when a watermark 4 hours
+    behind closes it: the caller's window function over all its rows, and the caller's accumulator
+    over their scores."""
+    run = run_dir or run_folder(spark, "udf_window_stream")
+    average = StructType([StructField("scored", LongType()), StructField("score_avg", DoubleType())])
+
+    def close(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        rows = closed_windows(batch, batch_id, f"{run}/state", "event_time", "arrival_seq", 3, WATERMARK_DELAY_S)
+        rows = rows.drop("_ws", "_we")
+        results = U.apply_windows(rows, ["subject"], "event_time", 3, window_function, WINDOW_RESULT)
+        keys = ["subject", "window_end"]
+        averages = U.aggregate_by_key(assign_window(rows, "event_time", 3), keys, "score", accumulator or Average(), average)
+        averages = averages.select("subject", F.unix_millis("window_end").alias("end_ms"), "score_avg")
+        return {"out": join_on_keys(results, averages, ["subject", "end_ms"]).select("subject", "end_ms", "records", "score_avg")}
+
+    stream = stream_table(spark, tables_dir, RECORDS).select("arrival_seq", "subject", "score", "event_time")
+    to_batch_tables(stream, close, {"out": f"{run}/out"}, f"{run}/ck").awaitTermination()
+    return spark.read.parquet(f"{run}/out").drop(BATCH)
+
+
+def udf_rolling_reduce(spark: SparkSession, tables_dir: str, reduce=keep_max_score, run_dir: str | None = None) -> DataFrame:
+    """The record stream; at every record, its subject's records so far folded by the caller's reduce
+    function.  Each batch saves its own fold per subject, from which later batches continue."""
+    run = run_dir or run_folder(spark, "udf_rolling_reduce")
+    fields = REDUCED_SCHEMA.fieldNames()
+
+    def merge(folds: DataFrame) -> DataFrame:
+        return U.reduce_by_key(folds, "subject", BATCH, reduce, REDUCED_SCHEMA)
+
+    def roll(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        before = earlier_state(spark, f"{run}/state", batch_id, REDUCED_SCHEMA, merge)
+        save_changes(U.reduce_by_key(batch, "subject", "arrival_seq", reduce, REDUCED_SCHEMA), f"{run}/state", batch_id, merge)
+        return {"out": U.rolling_reduce(batch, "subject", "arrival_seq", reduce, REDUCED_SCHEMA, before)}
+
+    stream = stream_table(spark, tables_dir, RECORDS).select("arrival_seq", *fields)
+    to_batch_tables(stream, roll, {"out": f"{run}/out"}, f"{run}/ck").awaitTermination()
+    return spark.read.parquet(f"{run}/out").select("arrival_seq", "subject", "record_id", "name", "score")
+
+
+def custom_sink_rows(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Well-formed file records written by a user row sink to ``store``, returned as the store reads
+    back: one row per line_id, however often and in whatever tasks it was written."""
     records = well_formed(read_table(spark, tables_dir, LINES), "line", ("line_id",))
-    folder = run_folder(spark, "custom_sink_rows")
-    write_rows(records, lambda: FolderStore(folder))
-    schema = "line_id long, id string, name string, score int, subject string"
-    return spark.read.schema(schema).json(folder)
+    store = store or run_folder(spark, "custom_sink_rows")
+    write_rows(records, lambda: FolderStore(store))
+    return stored_rows(spark, store, records.schema, "line_id")
 
 
 # DuckDB statements stating the same results, used by the tests.

@@ -9,13 +9,16 @@ hands it to ``writeStream.foreach``.
 from __future__ import annotations
 
 import json
-import os
+import re
 import uuid
 from collections.abc import Callable
 
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
 class RowWriter:
@@ -62,31 +65,40 @@ def write_stream_rows(stream: DataFrame, writer: RowWriter, checkpoint: str, **t
 
 
 class FolderStore(RowWriter):
-    """A file-backed record store: each task writes its rows as JSON lines to a file named by
-    the epoch and partition, published only when the task succeeds.  A retried task rewrites the
-    same file, so a retry never duplicates rows.  Read it back with ``spark.read.json``."""
+    """A record store in a folder of any file system that all tasks reach (``hdfs:``, ``s3:`` or a
+    shared mount).  Each task writes its rows as JSON lines to a file named by the epoch and partition,
+    published only when the task succeeds, so a retried task replaces its file.  Read the store with
+    ``stored_rows``."""
 
     def __init__(self, folder: str):
-        self.folder = folder.removeprefix("file:")
-        self._tmp = None
+        self.folder = folder
         self._file = None
-        self._final = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self._final = os.path.join(self.folder, f"part-{epoch_id:06d}-{partition_id:06d}.json")
-        self._tmp = os.path.join(self.folder, f".tmp-{uuid.uuid4().hex}")
-        self._file = open(self._tmp, "w", encoding="utf-8")
+        # Hadoop writes local folders as file:/x, which this client does not read.
+        self._fs, root = FileSystem.from_uri(re.sub("^file:/+", "/", self.folder))
+        self._fs.create_dir(root, recursive=True)
+        self._final = f"{root}/part-{epoch_id:06d}-{partition_id:06d}.json"
+        self._tmp = f"{root}/.tmp-{uuid.uuid4().hex}"
+        self._file = self._fs.open_output_stream(self._tmp)
         return True
 
     def process(self, row: Row) -> None:
-        self._file.write(json.dumps(row.asDict(), ensure_ascii=False) + "\n")
+        self._file.write((json.dumps(row.asDict(), ensure_ascii=False) + "\n").encode())
 
     def close(self, error: BaseException | None) -> None:
         if self._file is None:
             return
         self._file.close()
         if error is None:
-            os.replace(self._tmp, self._final)
+            self._fs.move(self._tmp, self._final)
         else:
-            os.remove(self._tmp)
+            self._fs.delete_file(self._tmp)
+
+
+def stored_rows(spark: SparkSession, folder: str, schema: StructType, key: str) -> DataFrame:
+    """The rows of a ``FolderStore``, one per ``key``: that of the last file written for it.  So a
+    rerun that spreads rows over other tasks overwrites them too."""
+    rows = spark.read.schema(schema).json(folder).select("*", "_metadata.file_modification_time", "_metadata.file_name")
+    last = rows.groupBy(key).agg(F.max_by(F.struct(*schema.fieldNames()), F.struct("file_modification_time", "file_name")).alias("row"))
+    return last.select("row.*")

@@ -103,12 +103,13 @@ def apply_index_writes(current: DataFrame | None, docs: DataFrame) -> DataFrame:
 
 
 class ElasticsearchBulkWriter(RowWriter):
-    """Bulk index requests of (index, doc_id, document) rows; needs ``elasticsearch``."""
+    """Bulk index requests of (index, type, doc_id, document) rows; needs ``elasticsearch``.  Set
+    ``typed`` to false for servers that know no document types."""
 
-    def __init__(self, hosts: Sequence[str], doc_type: str | None = None, batch: int = 500):
+    def __init__(self, hosts: Sequence[str], typed: bool = True, batch: int = 500):
         if not hosts:
             raise ValueError("a search host is required")
-        self.hosts, self.doc_type, self.batch = list(hosts), doc_type, batch
+        self.hosts, self.typed, self.batch = list(hosts), typed, batch
 
     def open(self, partition_id, epoch_id):
         from elasticsearch import Elasticsearch
@@ -126,8 +127,8 @@ class ElasticsearchBulkWriter(RowWriter):
 
     def process(self, row):
         op = {"_index": row["index"], "_id": row["doc_id"], "_source": row["document"]}
-        if self.doc_type:
-            op["_type"] = self.doc_type
+        if self.typed:
+            op["_type"] = row["type"]
         self.ops.append(op)
         if len(self.ops) >= self.batch:
             self._flush()

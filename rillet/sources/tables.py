@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -51,8 +52,33 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Text files landing in ``folder`` as a stream of lines (column ``value``)."""
-    return spark.readStream.text(folder)
+    """Text files landing in ``folder`` or below as a stream of lines (column ``value``), with the file
+    and the block of it that each line comes from.  Only ``\\n`` ends a line."""
+    lines = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    return lines.select("value", "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``file_path``, ``line_no`` (from 1) and ``line`` of lines from ``read_text_stream``; use it in
+    ``foreachBatch``.  Lines are numbered within each block of a file, and the lines of earlier blocks
+    are added, so a large file is read by many tasks.
+
+    Spark's reader drops a byte-order mark at the start of a file; a file that is longer than its lines
+    by those three bytes gets it back."""
+    block = ["file_path", "file_block_start"]
+    lines = lines.withColumn("row", F.monotonically_increasing_id())
+    blocks = lines.groupBy(*block, "file_size").agg(
+        F.min("row").alias("first_row"), F.count("*").alias("lines"), F.sum(F.octet_length("value") + 1).alias("bytes"))
+    in_file = Window.partitionBy("file_path")
+    earlier = in_file.orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        *block, "first_row", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"),
+        (F.col("file_size") - F.sum("bytes").over(in_file) >= 2).alias("marked"))
+    line_no = F.col("row") - F.col("first_row") + F.col("before") + 1
+    marked = F.col("marked") & (line_no == 1)
+    return lines.join(blocks, block).select(
+        "file_path", line_no.alias("line_no"),
+        F.when(marked, F.concat(F.lit("\ufeff"), F.col("value"))).otherwise(F.col("value")).alias("line"))
 
 
 def from_rows(spark: SparkSession, rows: list[tuple | Row], schema: StructType | str, order: str | None = "order") -> DataFrame:

@@ -1,32 +1,32 @@
-"""Running values on streams with per-key totals kept as a table, for keys of any size.
+"""State of ``foreachBatch`` jobs kept as tables, for keys of any size.
 
-Keyed state in the state store hands all of a key's rows in a micro-batch to one Python call;
-a key holding a third of the stream would then sit in one worker.  Here each micro-batch is
-processed with the sliced table scan (``rillet.operators.ordered.running``) and continued from a
-snapshot of per-key totals:
+Keyed state in the state store hands all of a key's rows in a micro-batch to one Python call; a key
+holding a third of the stream would then sit in one worker.  Here each micro-batch is processed with
+the sliced table scan (``rillet.operators.ordered.running``) and continued from saved rows per key:
 
-1. read the snapshot written by the latest earlier batch (``<state>/batch_id=<n>``);
-2. compute the batch's running values per key and add the key's earlier total;
-3. write the new snapshot for this batch id, replacing what a failed attempt wrote.
+* every batch writes only the keys it touched, to ``<folder>/changes/batch_id=<n>``;
+* now and then a batch also writes the merged state of all keys to ``<folder>/whole/batch_id=<n>``,
+  so later batches need not read changes from before it.
 
-Everything stays in the JVM, and a batch replayed after a failure reads the same earlier
-snapshot and writes the same rows.  Use it from ``foreachBatch`` with batches in arrival order.
+A batch replayed after a failure reads the same earlier state and replaces what it wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rillet.operators.keyed import first_row_fields, join_on_keys
+from rillet.operators.keyed import join_on_keys
 from rillet.operators.ordered import running
 
 BATCH = "batch_id"
+WHOLE_EVERY = 20
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
+_MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
 def _combine(kind: str, before: Column, now: Column) -> Column:
@@ -38,21 +38,45 @@ def _combine(kind: str, before: Column, now: Column) -> Column:
     return F.greatest(before, now) if kind == "max" else F.least(before, now)
 
 
-def latest_snapshot(batch: DataFrame, folder: str, batch_id: int, schema: StructType) -> DataFrame:
-    """The snapshot of the latest batch before ``batch_id`` (empty before the first).  A snapshot
-    that cannot be read stops the job: starting from nothing would repeat or lose counts."""
-    spark = batch.sparkSession
+def saved_batches(spark: SparkSession, folder: str, before: int, schema: StructType) -> DataFrame:
+    """What batches before ``before`` wrote to ``folder``, with their ``batch_id``.  State that cannot
+    be read stops the job: starting from nothing would repeat or lose counts."""
     with_batch = StructType([*schema.fields, StructField(BATCH, LongType())])
     try:
-        snaps = spark.read.schema(with_batch).parquet(folder).where(F.col(BATCH) < batch_id)
+        return spark.read.schema(with_batch).parquet(folder).where(F.col(BATCH) < before)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], with_batch)
+
+
+def latest_snapshot(batch: DataFrame, folder: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The snapshot of the latest batch before ``batch_id`` (empty before the first)."""
+    snaps = saved_batches(batch.sparkSession, folder, batch_id, schema)
     last = snaps.agg(F.max(BATCH)).first()[0]
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return snaps.where(F.col(BATCH) == last).drop(BATCH)
+    return snaps.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+
+
+def earlier_state(spark: SparkSession, folder: str, batch_id: int, schema: StructType,
+                  merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The state left by the batches before ``batch_id``.  ``merge`` turns rows written by several
+    batches (with their ``batch_id``) into the current ones."""
+    whole = saved_batches(spark, f"{folder}/whole", batch_id, schema)
+    changes = saved_batches(spark, f"{folder}/changes", batch_id, schema)
+    last = whole.agg(F.max(BATCH)).first()[0]
+    if last is not None:
+        changes = changes.where(F.col(BATCH) > last).unionByName(whole.where(F.col(BATCH) == last))
+    return merge(changes)
+
+
+def save_changes(changes: DataFrame, folder: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write the rows of the keys that this batch touched, and return them as read back."""
+    spark, path = changes.sparkSession, f"{folder}/changes/{BATCH}={batch_id}"
+    changes.write.mode("overwrite").parquet(path)
+    if batch_id % WHOLE_EVERY == WHOLE_EVERY - 1:
+        earlier_state(spark, folder, batch_id + 1, changes.schema, merge).write.mode("overwrite").parquet(
+            f"{folder}/whole/{BATCH}={batch_id}")
+    return spark.read.schema(changes.schema).parquet(path)
 
 
 def continue_running(
@@ -68,42 +92,24 @@ def continue_running(
 ) -> DataFrame:
     """The batch's rows with running ``aggs`` per key continued across batches, and (when
     ``carry`` is given) the ``carry`` fields of each key's first row ever, first by ``first_by``.
-    Writes this batch's snapshot of per-key totals to ``state_folder``."""
+    Saves the batch's totals of the keys it touched to ``state_folder``."""
     keys, carry = list(keys), list(carry)
-    fields = {f.name: f for f in batch.schema.fields}
-    totals_now = batch.groupBy(*keys).agg(*[_AGG[k](v).alias(n) for n, (k, v) in aggs.items()])
-    if carry:
-        totals_now = join_on_keys(totals_now, first_row_fields(batch, keys, first_by, carry), keys)
-    state_schema = StructType(
-        [fields[k] for k in keys]
-        + [StructField(n, LongType() if k in ("sum", "count") else _type_of(batch, v)) for n, (k, v) in aggs.items()]
-        + [fields[c] for c in carry]
-    )
-    before = latest_snapshot(batch, state_folder, batch_id, state_schema)
-    prev = before.select(*keys, *[F.col(n).alias(f"_was_{n}") for n in aggs],
-                         *[F.col(c).alias(f"_was_{c}") for c in carry])
-
-    snapshot = join_on_keys(totals_now.select(*keys, *[F.col(n) for n in aggs], *carry), prev, keys, how="left")
-    carried_over = prev.join(totals_now.select(*keys), on=[prev[k].eqNullSafe(totals_now[k]) for k in keys], how="left_anti")
-    updated = snapshot.select(
-        *keys,
-        *[_combine(k, F.col(f"_was_{n}"), F.col(n)).cast(state_schema[n].dataType).alias(n) for n, (k, _) in aggs.items()],
-        *[F.coalesce(F.col(f"_was_{c}"), F.col(c)).alias(c) for c in carry],
-    )
-    kept = carried_over.select(*keys, *[F.col(f"_was_{n}").alias(n) for n in aggs], *[F.col(f"_was_{c}").alias(c) for c in carry])
-    updated.unionByName(kept).write.mode("overwrite").parquet(f"{state_folder}/{BATCH}={batch_id}")
-
-    rows = running(batch.drop(*carry) if carry else batch, keys, order, by, aggs)
-    rows = join_on_keys(rows, prev, keys)
-    rows = rows.withColumns({n: _combine(k, F.col(f"_was_{n}"), F.col(n)) for n, (k, _) in aggs.items()})
-    if carry:
-        firsts = first_row_fields(batch, keys, first_by, carry).select(*keys, *[F.col(c).alias(f"_now_{c}") for c in carry])
-        rows = join_on_keys(rows, firsts, keys)
-        rows = rows.withColumns({c: F.coalesce(F.col(f"_was_{c}"), F.col(f"_now_{c}")) for c in carry})
-    drop = [f"_was_{n}" for n in aggs] + [f"_was_{c}" for c in carry] + [f"_now_{c}" for c in carry]
-    return rows.drop(*drop)
 
+    def merge(rows: DataFrame) -> DataFrame:
+        first = [F.min_by("_first", BATCH).alias("_first")] if carry else []
+        return rows.groupBy(*keys).agg(*[_MERGE[k](n).alias(n) for n, (k, _) in aggs.items()], *first)
 
-def _type_of(df: DataFrame, value: Column):
-    """The type of a value expression over ``df``."""
-    return df.select(value.alias("_v")).schema["_v"].dataType
+    first = [F.min_by(F.struct(*carry), first_by).alias("_first")] if carry else []
+    totals = batch.groupBy(*keys).agg(*[_AGG[k](v).alias(n) for n, (k, v) in aggs.items()], *first)
+    before = earlier_state(batch.sparkSession, state_folder, batch_id, totals.schema, merge)
+    now = save_changes(totals, state_folder, batch_id, merge)
+
+    was = before.select(*keys, *[F.col(n).alias(f"_was_{n}") for n in aggs],
+                        *([F.col("_first").alias("_was_first")] if carry else []))
+    known = join_on_keys(now.select(*keys, *(["_first"] if carry else [])), was, keys)
+    rows = join_on_keys(running(batch.drop(*carry), keys, order, by, aggs), known, keys)
+    rows = rows.withColumns({n: _combine(k, F.col(f"_was_{n}"), F.col(n)) for n, (k, _) in aggs.items()})
+    if carry:
+        rows = rows.withColumn("_first", F.coalesce("_was_first", "_first"))
+        rows = rows.withColumns({c: F.col("_first")[c] for c in carry})
+    return rows.drop(*[f"_was_{n}" for n in aggs], "_was_first", "_first")

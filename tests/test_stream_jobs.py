@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
@@ -10,18 +9,40 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rillet.operators import lateness as LO
+from rillet.operators.tokens import tokenize
 from rillet.plans import delivery_jobs as D
 from rillet.plans import keyed_jobs as K
 from rillet.plans import lateness_jobs as L
 from rillet.plans import record_jobs as R
 from rillet.plans import stream_jobs as S
 from rillet.plans import text_jobs as T
+from rillet.plans import udf_jobs as U
 from rillet.plans import window_jobs as W
 from rillet.sources.tables import stream_table
 from tests.compare import assert_same, rows_of
 
+def closed_window_averages(spark, tables_dir):
+    """Per subject and window closed by the watermark, its rows and mean score."""
+    records = spark.read.parquet(f"{tables_dir}/score_records.parquet")
+    windows = LO.emitted_on_watermark(records, ["subject"], "event_time", "arrival_seq", "score", 3, 4 * 3600)
+    on_time = LO.classify(records, "event_time", "arrival_seq", 3, 0, 4 * 3600).where("status = 'on_time'")
+    scored = on_time.groupBy(F.col("subject").alias("s"), F.timestamp_micros("_we").alias("e")).agg(F.avg("score").alias("score_avg"))
+    joined = windows.join(scored, F.col("subject").eqNullSafe(F.col("s")) & (F.col("window_end") == F.col("e")))
+    return joined.select("subject", F.unix_millis("window_end").alias("end_ms"), "records", "score_avg")
+
+
+def counts_so_far_by_file(spark, tables_dir):
+    """Every word with its number of occurrences so far in its file, by one window per file and word."""
+    lines = spark.read.parquet(f"{tables_dir}/word_lines.parquet")
+    words = tokenize(lines, "line", ("file_name", "line_no", "line_id"), token="word")
+    so_far = Window.partitionBy("file_name", "word").orderBy("line_no", "line_id", "position")
+    return words.withColumn("running_count", F.row_number().over(so_far)).drop("line_no")
+
+
 PAIRS = [
     (S.word_count_running_stream, T.word_count_running),
     (S.word_count_stream_totals, T.word_count),
@@ -36,6 +57,8 @@ PAIRS = [
     (S.sliding_count_avg_stream, W.sliding_count_avg),
     (S.tumbling_count_window_stream, W.tumbling_count_window),
     (S.emit_every_n_stream, L.emit_every_n),
+    (S.tumbling_count_stream, L.tumbling_count_on_watermark),
+    (S.session_window_stream, L.sessions_on_watermark),
 ]
 
 
@@ -79,6 +102,11 @@ RESTARTS = [
     (S.merge_record_streams, R.merged_records, "score_lines", "file_time"),
     (S.emit_every_n_stream, L.emit_every_n, "score_records", "arrival_seq"),
     (S.word_count_stream_totals, T.word_count, "word_lines", "file_time"),
+    (S.tumbling_count_stream, L.tumbling_count_on_watermark, "score_records", "arrival_seq"),
+    (S.session_window_stream, L.sessions_on_watermark, "score_records", "arrival_seq"),
+    (U.udf_rolling_reduce, K.rolling_score_reduce, "score_records", "arrival_seq"),
+    (U.udf_window_stream, closed_window_averages, "score_records", "arrival_seq"),
+    (S.word_count_by_file_running, counts_so_far_by_file, "word_lines", "file_time"),
     (S.file_sink_records, lambda spark, d: spark.read.parquet(f"{d}/score_records.parquet"), "score_records", "arrival_seq"),
 ]
 
@@ -97,27 +125,6 @@ def test_restart_continues(spark, tables_dir, stream_job, table_job, name, colum
     assert_same(rows_of(got, want.columns), rows_of(want), f"{stream_job.__name__} after restart")
 
 
-def test_watermark_streams_emit_closed_windows_and_sessions(spark, tables_dir):
-    from rillet.operators import windows as WO
-    from rillet.streaming.sinks import to_files
-
-    records = spark.read.parquet(f"{tables_dir}/score_records.parquet")
-    final = records.agg(F.max("event_time")).first()[0] - dt.timedelta(hours=4)
-    runs = {}
-    for name, build in (
-        ("windows", lambda s: S.windows_on_watermark_stream(s, "subject", "event_time", 3, "4 hours")),
-        ("sessions", lambda s: S.sessions_on_watermark_stream(s, "name", "event_time", "10 minutes", "4 hours")),
-    ):
-        run = tempfile.mkdtemp(prefix="rillet-run-")
-        to_files(build(stream_table(spark, tables_dir, "score_records")), f"{run}/out", f"{run}/ck").awaitTermination()
-        runs[name] = spark.read.parquet(f"{run}/out")
-    # One micro-batch drops no row, so the closed windows and sessions equal the table form's.
-    windows = WO.window_counts(records, ["subject"], "event_time", 3).where(F.col("window_end") <= F.lit(final))
-    assert_same(rows_of(runs["windows"], windows.columns), rows_of(windows), "watermark windows")
-    sessions = WO.sessions(records, "name", "event_time", 600).where(F.col("session_end") <= F.lit(final))
-    assert_same(rows_of(runs["sessions"], sessions.columns), rows_of(sessions), "watermark sessions")
-
-
 def test_exactly_once_topic_replay_adds_nothing(spark, tables_dir):
     run = tempfile.mkdtemp(prefix="rillet-run-")
     first = rows_of(S.kafka_sink_exactly_once(spark, tables_dir, run_dir=run))
@@ -128,18 +135,6 @@ def test_exactly_once_topic_replay_adds_nothing(spark, tables_dir):
     assert len({r[1] for r in first}) == len(first)
 
 
-def test_keyed_state_rolling_sum_equals_table(spark, tables_dir):
-    from rillet.streaming import state as ST
-    from rillet.streaming.sinks import to_files
-
-    run = tempfile.mkdtemp(prefix="rillet-run-")
-    stream = stream_table(spark, tables_dir, "score_records").select("arrival_seq", "subject", "record_id", "name", "score")
-    rolled = ST.rolling_sum_with_first(stream, "subject", "arrival_seq", "score", ("record_id", "name"), "score_sum")
-    to_files(rolled, f"{run}/out", f"{run}/ck").awaitTermination()
-    want = K.rolling_score_sum(spark, tables_dir)
-    assert_same(rows_of(spark.read.parquet(f"{run}/out"), want.columns), rows_of(want), "keyed state")
-
-
 def test_lateness_stream_fixture(spark):
     import pyarrow as pa
 
@@ -173,8 +168,6 @@ def test_lateness_stream_equals_table_with_one_row_per_batch(spark):
 
     import pyarrow as pa
 
-    from rillet.operators import lateness as LO
-
     # Made-up arrivals: twelve rows in a shuffled time order, one row per micro-batch.
     rng = random.Random(7)
     times = [rng.randint(0, 25) for _ in range(12)]
@@ -198,3 +191,30 @@ def test_lateness_stream_equals_table_with_one_row_per_batch(spark):
     late = spark.read.parquet(f"{folder}/run/late").drop("batch_id")
     want_late = LO.late_rows(table, "event_time", "arrival_seq", 5, 2)
     assert_same(rows_of(late, want_late.columns), rows_of(want_late), "stream late rows")
+
+
+def test_first_arrival_kept_when_files_land_out_of_order(spark, tables_dir):
+    folder, second = _two_part_tables(tables_dir, "score_records", "arrival_seq")
+    first = f"{folder}/score_records.parquet/part-0.parquet"
+    early = pq.read_table(first)
+    pq.write_table(second, first)
+    run = tempfile.mkdtemp(prefix="rillet-run-")
+    S.dedupe_redelivered_records(spark, folder, run_dir=run)
+    pq.write_table(early, f"{folder}/score_records.parquet/part-1.parquet")
+    got = sorted(r.record_id for r in S.dedupe_redelivered_records(spark, folder, run_dir=run).collect())
+    want = sorted(r.record_id for r in spark.read.parquet(f"{tables_dir}/score_records.parquet").select("record_id").distinct().collect())
+    assert got == want
+
+
+def test_state_is_merged_now_and_then(spark, monkeypatch):
+    from rillet.streaming import table_state as TS
+
+    monkeypatch.setattr(TS, "WHOLE_EVERY", 2)
+    state = tempfile.mkdtemp(prefix="rillet-state-")
+    seen = []
+    for batch_id in range(5):
+        batch = spark.createDataFrame([(batch_id * 2 + i, "a" if i else None, 1) for i in range(2)], "seq long, k string, v int")
+        rows = TS.continue_running(batch, batch_id, state, ["k"], ["seq"], "seq", {"total": ("sum", F.col("v"))})
+        seen += [(r.k, r.total) for r in rows.collect()]
+    assert sorted(seen, key=str) == sorted([(k, n) for n in range(1, 6) for k in ("a", None)], key=str)
+    assert sorted(os.listdir(f"{state}/whole")) == ["batch_id=1", "batch_id=3"]

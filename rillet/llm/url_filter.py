@@ -1,8 +1,8 @@
 """URL filter: a list of host and path rules, and boosted trees for URLs that no rule decides.
 
 The trees see only the URL's form: lengths, depth, share of digits, entropy, parameters, hyphens,
-and how often labelled URLs of the same host suffix are junk.  Everything is column expressions and
-Spark's own machine learning.
+and how often other labelled URLs of the same host suffix are junk.  Everything is column expressions
+and Spark's own machine learning.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rillet.llm.storage import saved
 
 MAX_TRAINING_URLS = 20_000  # distinct labelled URLs that the trees are fitted on
+FOLDS = 10  # parts of the labelled URLs; in training, the junk share of a URL's suffix comes from the other parts
 #: Words in a host name that mark gambling, pills, advertising and the like.
 JUNK_HOST_WORDS = ("ads", "adult", "bet", "bets", "casino", "loan", "loans", "pills", "poker", "porn", "spam", "viagra", "xxx")
 FEATURES = (
@@ -76,7 +77,7 @@ def label_by_host_words(pages: DataFrame, url: str = "url", junk_words: Sequence
 
 
 def _with_form(urls: DataFrame) -> DataFrame:
-    """Add the features that need nothing but the URL itself, and its host ``suffix``."""
+    """Add the features that need nothing but the URL itself."""
     url, host = F.coalesce("url", F.lit("")), F.col("host")
     length = F.greatest(F.length(url), F.lit(1))
     letters = F.filter(F.split(url, ""), lambda c: c != "")
@@ -90,10 +91,42 @@ def _with_form(urls: DataFrame) -> DataFrame:
         "entropy": F.aggregate(shares, F.lit(0.0), lambda total, p: total - p * F.log2(p)),
         "parameters": F.regexp_count(url, F.lit("[?&][^=&#]+=")),
         "hyphens": F.regexp_count(host, F.lit("-")),
-        "suffix": F.substring_index(host, ".", -2),
     })
 
 
+def _with_suffix(urls: DataFrame) -> DataFrame:
+    """Add ``host``, ``path`` and the host's last two parts as ``suffix``."""
+    return with_host_and_path(urls).withColumn("suffix", F.substring_index("host", ".", -2))
+
+
+def _junk_share(junk: Column, urls: Column) -> Column:
+    """One more junk and one more other URL keep rare suffixes moderate."""
+    return (junk + 1) / (urls + 2)
+
+
+def _training_urls(labels: DataFrame, folds: DataFrame, suffixes: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` of ``labels`` with all features.
+
+    The junk share leaves out the URL's whole fold.  Leaving out only its own label would put junk
+    URLs of a suffix just below its others, and the trees would read the label from that.
+    """
+    sample = labels.orderBy(F.xxhash64("url"), "url").limit(max_rows)
+    counted = sample.join(suffixes, "suffix").join(folds, ["suffix", "fold"]).withColumns({
+        "suffix_junk": _junk_share(F.col("all_junk") - F.col("fold_junk"), F.col("all_urls") - F.col("fold_urls")),
+        "suffix_urls": F.col("all_urls") - 1,
+    })
+    return _with_form(with_host_and_path(counted))
+
+
+def _with_suffix_figures(pages: DataFrame, labels: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """Add host, path and the figures of the suffix, counted over all labelled URLs but the page's own."""
+    own = labels.select(F.col("url").alias("own_url"), F.col("junk").alias("own_junk"))
+    found = _with_suffix(pages.join(own, F.col("url").eqNullSafe(F.col("own_url")), "left")).join(suffixes, "suffix", "left")
+    junk = F.coalesce("all_junk", F.lit(0)) - F.coalesce("own_junk", F.lit(0))
+    urls = F.coalesce("all_urls", F.lit(0)) - F.col("own_junk").isNotNull().cast("int")
+    return found.withColumns({"suffix_junk": _junk_share(junk, urls), "suffix_urls": urls})
+
+
 def judge_urls(
     pages: DataFrame, labelled: DataFrame, page_id: str = "page_id", url: str = "url", rules: Sequence[UrlRule] = RULES,
     max_rows: int = MAX_TRAINING_URLS,
@@ -101,27 +134,26 @@ def judge_urls(
     """One row per row of ``pages``: its id, url, host, path, ``rule`` (text of the longest that fits, or
     null), ``junk_score`` (0 to 1) and ``verdict``: the rule's, else ``block`` from a score of 0.5.
 
-    ``labelled`` has ``url`` and ``junk`` (1 or 0); at most ``max_rows`` distinct URLs, chosen by
-    hash, train the trees.  Without both kinds of label there is no score and such URLs are
-    allowed.  Other columns are ignored.
+    ``labelled`` has ``url`` and ``junk`` (1 or 0).  All its distinct URLs count for their host suffix; at
+    most ``max_rows`` of them, chosen by hash, train the trees.  A page's own label never counts for
+    its score.  Without both kinds of label there is no score and such URLs are allowed.  Other
+    columns are ignored.
     """
     chosen = labelled.where(F.col("junk").isin(0, 1)).groupBy("url").agg(F.max("junk").alias("junk"))
-    sample = saved(_with_form(with_host_and_path(chosen.orderBy(F.xxhash64("url"), "url").limit(max_rows))))
-    judged = with_host_and_path(pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"))).withColumns(
-        {"rule": matching_rule(rules, "text"), "decided": matching_rule(rules, "verdict")}
-    )
-    if sample.select("junk").distinct().count() < 2:
-        scored = judged.withColumn("junk_score", F.lit(None).cast("double"))
+    fold = F.pmod(F.xxhash64("url"), F.lit(FOLDS)).alias("fold")
+    labels = saved(_with_suffix(chosen).select("url", "junk", "suffix", fold))
+    folds = saved(labels.groupBy("suffix", "fold").agg(F.sum("junk").alias("fold_junk"), F.count("*").alias("fold_urls")))
+    suffixes = saved(folds.groupBy("suffix").agg(F.sum("fold_junk").alias("all_junk"), F.sum("fold_urls").alias("all_urls")))
+    training = saved(_training_urls(labels, folds, suffixes, max_rows))
+    asked = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"))
+    rule = {"rule": matching_rule(rules, "text"), "decided": matching_rule(rules, "verdict")}
+    if training.select("junk").distinct().count() < 2:
+        scored = with_host_and_path(asked).withColumns(rule).withColumn("junk_score", F.lit(None).cast("double"))
     else:
-        # At most a row per training URL.  One more junk and one more other URL keep rare suffixes moderate.
-        suffixes = F.broadcast(sample.groupBy("suffix").agg(
-            ((F.sum("junk") + 1) / (F.count("*") + 2)).alias("suffix_junk"), F.count("*").alias("suffix_urls")
-        ))
-        known = {"suffix_junk": 0.5, "suffix_urls": 0}
         assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         trees = GBTClassifier(labelCol="junk", maxIter=10, maxDepth=4, seed=1)
-        model = trees.fit(assemble.transform(sample.join(suffixes, "suffix").fillna(known)).select("junk", "features"))
-        inputs = assemble.transform(_with_form(judged).join(suffixes, "suffix", "left").fillna(known))
+        model = trees.fit(assemble.transform(training).select("junk", "features"))
+        inputs = assemble.transform(_with_form(_with_suffix_figures(asked, labels, suffixes).withColumns(rule)))
         scored = model.transform(inputs).withColumn("junk_score", vector_to_array("probability")[1])
     by_score = F.when(F.col("junk_score") >= 0.5, "block").otherwise("allow")
     return scored.select(

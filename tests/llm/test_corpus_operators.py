@@ -212,6 +212,38 @@ def test_urls_follow_the_longest_rule_else_the_model(spark):
     assert len(unlabelled) == len(urls)
 
 
+def test_urls_on_new_hosts_are_judged_by_their_form(spark):
+    """Made-up URLs: junk mostly has a query, and nearly every labelled host stands alone."""
+    def address(i: int, host: str) -> str:
+        return f"http://{host}/p{i}" + ("?a=1&b=2" if i % 3 == 0 else "")
+
+    labelled = [(address(i, f"w{i}.com"), int((i % 3 == 0) != (i % 20 == 0))) for i in range(900)]
+    labelled += [(address(i, f"h{i}.shared{i % 2}.com"), int(i % 3 == 0)) for i in range(100)]
+    pages = spark.createDataFrame([(i, address(i, f"n{i}.org")) for i in range(300)], "page_id long, url string")
+    rows = url_filter.judge_urls(pages, spark.createDataFrame(labelled, "url string, junk int"), rules=()).collect()
+    assert len(rows) == 300 and all((r.verdict == "block") == (r.page_id % 3 == 0) for r in rows)
+
+
+def test_wrong_labels_on_shared_hosts_do_not_decide_their_own_urls(spark):
+    """Made-up URLs on two suffixes: junk has a query, and 60 labels are wrong."""
+    urls = [f"http://host.s{i % 2}.com/{1000 + i}" + ("?a=1&b=2" if i % 3 == 0 else "") for i in range(1200)]
+    wrong = set(random.Random(1).sample(range(1200), 60))
+    labelled = [(url, int((i % 3 == 0) != (i in wrong))) for i, url in enumerate(urls)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_filter.judge_urls(pages, spark.createDataFrame(labelled, "url string, junk int"), rules=()).collect()
+    followed = [r.page_id for r in rows if (r.verdict == "block") != (r.page_id % 3 == 0)]
+    assert len(rows) == 1200 and len(followed) < 20
+
+
+def test_suffix_figures_count_labels_outside_the_training_sample(spark):
+    """Made-up URLs of one form, so only the other labels of a suffix tell junk."""
+    urls = [(f"http://h{i % 10}.s{i // 10:03}.com/{i % 10}", i // 10 % 2) for i in range(2000)]
+    pages = spark.createDataFrame([(s, f"http://hx.s{s:03}.com/5") for s in range(200)], "page_id long, url string")
+    labelled = spark.createDataFrame(urls, "url string, junk int")
+    rows = url_filter.judge_urls(pages, labelled, rules=(), max_rows=100).collect()
+    assert len(rows) == 200 and all((r.verdict == "block") == bool(r.page_id % 2) for r in rows)
+
+
 def test_shards_have_near_equal_bytes_and_gapless_positions(spark, nothing):
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"))
     rows = sharding.shard_documents(docs, 7).collect()

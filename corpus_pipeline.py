@@ -15,9 +15,11 @@ from rillet.llm.storage import saved
 from rillet.session import run_folder
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not rejected.  The list is hashed, so the texts need no sorting."""
-    return docs.join(rejected.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, by which decisions find their rows: id and text hash.  It is never null, as ids
+    may be missing or stand on several texts; keys without an id sort last."""
+    text_hash = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
+    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_hash))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,22 +28,30 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=4, max_distance=4)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """Keep one row of every near-duplicate group: the one with the smallest id, if any has an id."""
+    keyed = _with_row_key(docs)
+    groups = near_duplicates.near_duplicate_groups(keyed, doc_id="row_key", shingle_words=4, max_distance=4)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct()
+    # Rows that repeat both id and text share a key.
+    return keyed.dropDuplicates(["row_key"]).join(first.hint("shuffle_hash"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that repeat ten or more consecutive words of a benchmark item."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _without(docs, decontamination.find_item_passages(docs, items).where("hit_starts is not null"))
+    keyed = _with_row_key(docs)
+    found = decontamination.find_item_passages(keyed, items, doc_id="row_key").where("hit_starts is not null")
+    rejected = found.select(F.col("doc_id").alias("row_key")).distinct()
+    # The list is hashed, so the texts need no sorting.
+    return keyed.join(rejected.hint("shuffle_hash"), "row_key", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; every document stays."""
-    found = secret_scan.scan_secrets(docs, run_folder(spark, "secret-ledger")).where(F.size("findings") > 0)
-    by_id = found.select(F.col("doc_id").alias("found_id"), "findings").dropDuplicates(["found_id"])
-    joined = docs.join(by_id.hint("shuffle_hash"), F.col("doc_id") == F.col("found_id"), "left")
+    keyed = _with_row_key(docs)
+    found = secret_scan.scan_secrets(keyed, run_folder(spark, "secret-ledger"), path="row_key").where(F.size("findings") > 0)
+    by_key = found.select("row_key", "findings").dropDuplicates(["row_key"])
+    joined = keyed.join(by_key.hint("shuffle_hash"), "row_key", "left")
     has_secret = F.col("findings").isNotNull()
     text = F.when(has_secret, secret_scan.redact(F.col("text"), F.col("findings"))).otherwise(F.col("text"))
     return joined.withColumn("text", text).withColumn(

@@ -102,7 +102,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its shard among 40 of near equal bytes, and its position there."""
-    placed = sharding.shard_documents(_table(spark, tables_dir, "documents"), SHARDS)
+    placed = sharding.shard_documents(_table(spark, tables_dir, "documents"), SHARDS, maps=run_folder(spark, "shard-maps"))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def plan_shards(sizes: dict[int, int], shards: int, current: dict[int, int] | No
             placed[slot] = shard
             heapq.heappush(loads, (load + sizes[slot], shard))
         return placed
-    placed = {slot: current.get(slot, slot % shards) for slot in sizes}
+    placed = {slot: current.get(slot, slot) % shards for slot in sizes}  # a shard that is gone hands its slots on
     held: list[list[int]] = [[] for _ in range(shards)]
     for slot, shard in placed.items():
         held[shard].append(slot)
@@ -70,15 +71,29 @@ def slot_map(
     """
     found = {r["virtual_slot"]: r for r in sizes.collect()}
     before = None if current is None else {r["virtual_slot"]: r["shard"] for r in current.collect()}
-    placed = plan_shards({slot: r["bytes"] for slot, r in found.items()}, shards, before)
+    # Slots that are empty now keep their shard for later rows.
+    held = dict.fromkeys(before or (), 0) | {slot: r["bytes"] for slot, r in found.items()}
+    placed = plan_shards(held, shards, before)
     filled = [0] * shards
     rows = []
     for slot in sorted(placed):
         rows.append((version, slot, placed[slot], filled[placed[slot]]))
-        filled[placed[slot]] += found[slot]["rows"]
+        filled[placed[slot]] += found[slot]["rows"] if slot in found else 0
     return spark.createDataFrame(rows, MAP_SCHEMA)
 
 
+def latest_map(spark: SparkSession, maps: str) -> DataFrame | None:
+    """The map with the highest version in the folder ``maps``; None if there is none yet."""
+    try:
+        saved = spark.read.schema(MAP_SCHEMA).parquet(maps)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    version = saved.agg({"version": "max"}).first()[0]
+    return None if version is None else saved.where(F.col("version") == version)
+
+
 def assign_shards(records: DataFrame, placement: DataFrame, order: list[str]) -> DataFrame:
     """Add ``shard`` and ``position`` (gapless from 0 within the shard) to records that carry their
     ``virtual_slot``.  Rows are numbered per virtual slot in ``order``, so no shard is sorted whole."""
@@ -90,12 +105,17 @@ def assign_shards(records: DataFrame, placement: DataFrame, order: list[str]) ->
     ).drop("first_row", "row_in_slot")
 
 
-def shard_documents(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def shard_documents(
+    docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text", maps: str | None = None
+) -> DataFrame:
     """Place every row of ``docs`` on a shard: doc_id, size, text_crc32, virtual_slot, shard and
     position.
 
     ``size`` is the UTF-8 bytes of the text (none if null) plus 16.  Rows hash by id and text, so
     equal rows share a slot.  An empty table gives an empty result.  Other columns are ignored.
+
+    With a folder ``maps``, the latest map there is rebalanced, so few slots change shard, and the
+    result is saved there as the next version.  Without it the map is planned anew.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     records = docs.select(
@@ -103,5 +123,10 @@ def shard_documents(docs: DataFrame, shards: int, doc_id: str = "doc_id", text:
         (F.octet_length(value) + 16).cast("long").alias("size"),
         F.crc32(value).alias("text_crc32"),
     ).withColumn("virtual_slot", virtual_slot(F.col("doc_id"), F.col("text_crc32")))
-    placement = slot_map(docs.sparkSession, slot_sizes(records), shards)
+    spark = docs.sparkSession
+    current = None if maps is None else latest_map(spark, maps)
+    version = 1 if current is None else current.first()["version"] + 1
+    placement = slot_map(spark, slot_sizes(records), shards, version, current)
+    if maps is not None:
+        placement.write.partitionBy("version").mode("append").parquet(maps)
     return assign_shards(records, placement, ["doc_id", "text_crc32"])

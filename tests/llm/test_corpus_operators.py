@@ -255,3 +255,14 @@ def test_shards_have_near_equal_bytes_and_gapless_positions(spark, nothing):
     before = sharding.plan_shards(held, 7)
     after = sharding.plan_shards(held, 8, before)
     assert all(after[slot] == before[slot] or after[slot] == 7 for slot in held)
+
+
+def test_later_runs_rebalance_the_saved_shard_map(spark, tmp_path):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"))
+    maps = str(tmp_path / "maps")
+    before = {r.doc_id: r.shard for r in sharding.shard_documents(docs.where("doc_id < 2700"), 7, maps=maps).collect()}
+    after = {r.doc_id: r.shard for r in sharding.shard_documents(docs, 7, maps=maps).collect()}
+    assert len(after) == 3000 and sum(after[key] != shard for key, shard in before.items()) < 270
+    assert sharding.latest_map(spark, maps).first().version == 2
+    fewer = sharding.shard_documents(docs, 5, maps=maps).collect()
+    assert len(fewer) == 3000 and {r.shard for r in fewer} == set(range(5))

@@ -10,8 +10,8 @@ from rillet.sinks.console import labeled_lines
 from rillet.sources.custom import register, record_at
 from rillet.sources.generator import generate_records
 from rillet.sources.tables import from_rows, replay_as_stream
-from rillet.streaming import state as ST
-from rillet.streaming.sinks import to_files
+from rillet.streaming.sinks import to_batch_tables
+from rillet.streaming.table_state import continue_running
 
 
 def test_generated_records_are_deterministic(spark):
@@ -35,9 +35,13 @@ def test_replay_stream_keeps_order(spark):
     folder = tempfile.mkdtemp(prefix="rillet-replay-")
     df = spark.range(0, 300).select(F.col("id").alias("seq"), (F.col("id") % 3).cast("string").alias("k"))
     stream = replay_as_stream(df, f"{folder}/in", "seq", chunks=4)
-    counted = ST.running_count(stream, "k", ["seq"])
-    to_files(counted, f"{folder}/out", f"{folder}/ck").awaitTermination()
+
+    def count(batch, batch_id):
+        return {"out": continue_running(batch, batch_id, f"{folder}/state", ["k"], ["seq"], "seq", {"running_count": ("count", F.lit(1))})}
+
+    to_batch_tables(stream, count, {"out": f"{folder}/out"}, f"{folder}/ck").awaitTermination()
     out = spark.read.parquet(f"{folder}/out")
+    assert out.count() == 300 and out.select("batch_id").distinct().count() == 4
     assert out.where(F.col("running_count") != F.floor(F.col("seq") / 3) + 1).count() == 0
 
 

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.storage import saved
-from rillet.llm.token_ids import encoder_of, share_tokenizer
+from rillet.llm.token_ids import TokenEncoder, share_tokenizer, task_encoder
 
 CAPACITY = 2048
+HELD_BYTES = 4 * 2**20  # of ids that a task holds before it hands on the pieces
 STEP = 16  # lengths are rounded up to a multiple of this for the linear program
 
 
@@ -130,9 +131,13 @@ def cut_documents(
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "class", "part", "rank"] + ["ids"] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = encoder_of(shared), TaskContext.get().partitionId(), {}
+        with task_encoder(shared) as encoder:
+            yield from pieces(batches, encoder)
+
+    def pieces(batches: Iterator[pa.RecordBatch], encoder: TokenEncoder) -> Iterator[pa.RecordBatch]:
+        part, seen = TaskContext.get().partitionId(), {}
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for row, value in enumerate(batch.column("text")):
                 ids = encoder.encode(value.as_py() or "") + end
                 for at in range(0, len(ids), 4 * capacity):
@@ -141,10 +146,17 @@ def cut_documents(
                     seen[kind] = seen.get(kind, -1) + 1
                     fields = (row, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, kind, part, seen[kind])
                     rows.append((*fields, piece) if with_ids else fields)
-            columns = [pa.array(c) for c in zip(*rows)]
-            if columns:
-                columns[0] = batch.column("doc_id").take(columns[0])
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                    held += len(piece)
+                    if held >= HELD_BYTES:
+                        yield as_batch(batch, rows)
+                        rows, held = [], 0
+            if rows:
+                yield as_batch(batch, rows)
+
+    def as_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        columns = [pa.array(c) for c in zip(*rows)]
+        columns[0] = batch.column("doc_id").take(columns[0])
+        return pa.RecordBatch.from_arrays(columns, names=names)
 
     kind = source.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, class long, part long, rank long"
@@ -165,8 +177,9 @@ def pack_documents(
     unless ``with_ids`` is off, the piece's ``ids`` (four little-endian bytes each).
 
     Every document is followed by ``end_id``; a null or empty text is that id alone.  ``start``
-    counts the document's ids before the piece and ``offset`` the sequence's.  Repeated rows are
-    packed each on their own, and an empty table gives no pieces.  Other columns are ignored.
+    counts the document's ids before the piece and ``offset`` the sequence's.  The text of a special
+    token becomes that token.  Repeated rows are packed each on their own, a very long text gives many
+    pieces, and an empty table gives none.  Other columns are ignored.
     """
     spark = docs.sparkSession
     pieces = saved(cut_documents(docs, doc_id, text, end_id, capacity, step, tokenizer, with_ids))

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.token_ids import encoder_of, share_tokenizer
+from rillet.llm.token_ids import TokenEncoder, share_tokenizer, task_encoder
 
 #: Ids per word and bits per id of each selector; selector 0 marks an escape.
 SELECTORS = ((1, 60), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15),
@@ -113,8 +113,9 @@ def write_token_files(
 ) -> None:
     """Write the ids of every text, each followed by ``end_id``, in ascending order of ``doc_id``.
 
-    A null or empty text is ``end_id`` alone; rows without an id come first; an empty table gives
-    files without rows.  Other columns are ignored.
+    A null or empty text is ``end_id`` alone; the text of a special token becomes that token.  Rows
+    without an id come first, repeated rows are written each on their own, and an empty table gives
+    files without rows.  A very long text is encoded whole, in segments.  Other columns are ignored.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer)
     end = end_id.to_bytes(4, "little")
@@ -123,7 +124,11 @@ def write_token_files(
     ordered = source.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, first = encoder_of(shared), TaskContext.get().partitionId(), 0
+        with task_encoder(shared) as encoder:
+            yield from file_rows(batches, encoder)
+
+    def file_rows(batches: Iterator[pa.RecordBatch], encoder: TokenEncoder) -> Iterator[pa.RecordBatch]:
+        shard, first = TaskContext.get().partitionId(), 0
 
         def row(doc_ids: list, texts: list[bytes]) -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(texts), "<u4").astype(np.uint64)

@@ -2,22 +2,27 @@
 
 Byte-level BPE never joins text across a space that is followed by a non-space character, nor
 across the border between a word and the punctuation after it.  So a text is cut into such pieces
-and each distinct piece is tokenized once per worker.  Natural text repeats its words, which makes
+and each distinct piece is tokenized once per task.  Natural text repeats its words, which makes
 this several times faster than tokenizing every text from scratch, with the same ids.  Whatever is
 not a plain word with optional punctuation goes through the tokenizer's full path, and texts with
-runs of white space, where cuts are not safe, go there whole.
+runs of white space, where cuts are not safe, or with a special token such as an end mark go there
+whole.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_PIECES = 1_600_000
+CACHE_BYTES = 32 * 2**20
+SEGMENT = 2**20  # characters of a long text that are split into pieces at a time
+_ENTRY_BYTES = 180  # what a short remembered piece takes beside its text and ids
 _PUNCTUATION = ".,;:!?#$%&*|"
 _encoders: dict[int, TokenEncoder] = {}
 
@@ -34,17 +39,23 @@ _LETTERS = _byte_letters()
 
 
 class TokenEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``capacity`` pieces."""
+    """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizers library does by default:
+    a special token's text becomes that token.  Remembers pieces in up to ``cache_bytes`` of memory."""
 
-    def __init__(self, tokenizer_json: str, capacity: int = CACHED_PIECES):
+    def __init__(self, tokenizer_json: str, cache_bytes: int = CACHE_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._model = self._tokenizer.model
-        self._capacity = capacity
+        self._cache_bytes = cache_bytes
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the remembered pieces."""
         self._ids: dict[str, bytes] = {}
+        self._free = self._cache_bytes
 
     def _encode_whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -67,14 +78,27 @@ class TokenEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, four bytes each."""
-        if "\0" in text or " ".join(text.split()) != text.replace("\n", " "):
+        special = any(token in text for token in self._special)
+        if special or "\0" in text or " ".join(text.split()) != text.replace("\n", " "):
             return self._encode_whole(text)
+        segments, at = [], 0
+        while at < len(text):
+            cut = text.find(" ", at + SEGMENT)
+            cut = len(text) if cut < 0 else cut
+            segments.append(self._encode_segment(text[at:cut]))
+            at = cut
+        return segments[0] if len(segments) == 1 else b"".join(segments)
+
+    def _encode_segment(self, text: str) -> bytes:
         pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        new = set(pieces).difference(self._ids)
+        if self._free < 0:
+            self.forget()
+            new = set(pieces)
         known = self._ids
-        if len(known) > self._capacity:
-            known.clear()
-        for piece in set(pieces).difference(known):
-            known[piece] = self._encode_piece(piece)
+        for piece in new:
+            ids = known[piece] = self._encode_piece(piece)
+            self._free -= _ENTRY_BYTES + len(piece) + len(ids)
         return b"".join(map(known.__getitem__, pieces))
 
 
@@ -86,10 +110,15 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def encoder_of(shared: Broadcast) -> TokenEncoder:
-    """The worker's encoder for a shared tokenizer; kept between tasks of the same worker."""
+@contextmanager
+def task_encoder(shared: Broadcast) -> Iterator[TokenEncoder]:
+    """The encoder of a shared tokenizer for one task.  A worker keeps the tokenizer between its tasks,
+    but the remembered pieces are freed at the end of each."""
     key = hash(shared.value)
     if key not in _encoders:
         _encoders.clear()
         _encoders[key] = TokenEncoder(shared.value)
-    return _encoders[key]
+    try:
+        yield _encoders[key]
+    finally:
+        _encoders[key].forget()

@@ -28,7 +28,8 @@ def _texts() -> list[str | None]:
     texts = [" ".join(pick.choices(WORDS, k=pick.randint(0, 90))) for _ in range(60)]
     texts[3] += " " + PASSAGE + "! " + PASSAGE[4:]
     texts[4] = PASSAGE.upper().replace(" ", "\n")
-    return [*texts, None, "", "  \t\n", texts[0], texts[0] + " more", "word " * 3000, "a  b\n\n c \x1c d'll"]
+    return [*texts, None, "", "  \t\n", texts[0], texts[0] + " more", "word " * 3000, "a  b\n\n c \x1c d'll",
+            "<|endoftext|>starts", "in<|endoftext|>side and <|endoftext|> out", "ends<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from rillet.llm import (
     token_files,
     toxicity,
     url_filter,
+    vector_codes,
 )
+from rillet.llm.storage import saved
+from rillet.operators.keyed import join_on_keys
 from rillet.session import run_folder
 
 TOXIC_FROM = 0.7
@@ -126,3 +131,16 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per document, its SimHash fingerprint and the smallest id among its near-duplicates."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def vector_code_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector, its 16-part code and squared error, the error of all vectors with its label, and a
+    checksum of the codebooks."""
+    coded, codebooks = vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+    coded = saved(coded)
+    # Saved, so that Spark knows the size: few labels are joined without moving the vectors.
+    by_label = saved(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    checksum = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return join_on_keys(coded, by_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(checksum).alias("codebooks_sha256")
+    )

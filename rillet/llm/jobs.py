@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import (
+    chat_format,
     decontamination,
+    lexical_search,
     license_scan,
     near_duplicates,
     packing,
@@ -144,3 +150,48 @@ def vector_code_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_on_keys(coded, by_label, ["label"]).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(checksum).alias("codebooks_sha256")
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per benchmark item, the 50 documents that match its words best."""
+    return lexical_search.search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), 50)
+
+
+def conversation_digests(turns: DataFrame, part_chars: int = chat_format.PART_CHARS) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) and describe each as its formatted text reads back:
+    its turns, and the text that a model learns to write."""
+    formatted = chat_format.format_conversations(turns, part_chars=part_chars)
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield row["conv_id"], row["text"], row["generated"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for key, group in groupby(parts(batches), itemgetter(0)):
+            said, learned, n_turns, loss_chars, size = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+            for _, text, generated in group:
+                for role, words in chat_format.read_part(text):
+                    said.update(f"{role}\n{words}\n".encode())
+                    n_turns += 1
+                for span in generated:
+                    words = chat_format.unescape(text[span["start"] : span["end"]])
+                    learned.update(words.encode())
+                    loss_chars += len(words)
+                size += len(text)
+            rows.append((key, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), size))
+            if len(rows) == 10_000:
+                yield as_batch(rows)
+                rows = []
+        if rows:
+            yield as_batch(rows)
+
+    kind = formatted.schema["conv_id"].dataType
+    schema = f"conv_id {kind.simpleString()}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names)
+
+    return formatted.mapInArrow(run, schema)

@@ -3,10 +3,10 @@
 Two texts are linked when their 64-bit fingerprints differ in at most ``max_distance`` bits.
 
 1. Every text gets its fingerprint; equal fingerprints are merged before anything is compared.
-2. Fingerprints are split into ``max_distance + 1`` bands of bits.  Two within the distance agree
-   on at least one whole band, so only those that agree on (a part of) a band are compared.  The
-   part grows with the corpus, so each comparison group keeps its size.  Groups that are still
-   large are cut into tiles, and every pair of tiles is a task of its own.
+2. Fingerprints are cut into more bands of bits than ``max_distance``.  The differing bits of two
+   within the distance leave some bands untouched, so only those that agree on that many bands are
+   compared.  A larger corpus gets more bands and longer keys, so comparison groups keep their size.
+   Groups that are still large are cut into tiles, and every pair of tiles is a task of its own.
 3. In a group the fingerprints lie as bit planes: one machine word holds the same bit of 64 of them.
    Carry-save counters add up 64 distances at once, and words in which every distance has passed
    the limit are dropped.
@@ -18,10 +18,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.storage import saved
@@ -158,21 +159,34 @@ def _link_group(max_distance: int):
     return link
 
 
+def band_keys(max_distance: int, bits: int) -> list[Column]:
+    """Keys of ``bits`` bits, at least one of which is equal for any two fingerprints within the distance.
+
+    Of ``bands`` bands, at most ``max_distance`` differ, so there is a key for every choice of the others."""
+    if bits <= 0:
+        return [F.lit(0).cast("long")]
+    bands = max_distance + 1
+    while (bands - max_distance) * (BITS // bands) < bits and bands < BITS // 2:
+        bands += 1
+    width = BITS // bands
+    keys = []
+    for chosen in combinations(range(bands), bands - max_distance):
+        key, left = F.lit(0).cast("long"), bits
+        for band in chosen:
+            used = min(width, left)
+            part = F.shiftrightunsigned("fingerprint", band * width).bitwiseAND(F.lit((1 << used) - 1).cast("long"))
+            key, left = F.shiftleft(key, used).bitwiseOR(part), left - used
+        keys.append(key)
+    return keys
+
+
 def fingerprint_links(distinct: DataFrame, count: int, max_distance: int, tile: int = TILE) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``max_distance`` bits of each other.
 
     ``distinct`` has one row per ``fingerprint``; ``count`` is their number.
     """
-    bands = max_distance + 1
-    width = BITS // bands
-    key_bits = min(width, max(0, math.ceil(math.log2(max(1, count) / tile))))
-    mask = (1 << key_bits) - 1
-    keyed = distinct.select(
-        "fingerprint",
-        F.posexplode(F.array(*[
-            F.shiftrightunsigned("fingerprint", band * width).bitwiseAND(F.lit(mask).cast("long")) for band in range(bands)
-        ])).alias("band", "key"),
-    )
+    keys = band_keys(max_distance, math.ceil(math.log2(max(1, count / tile))))
+    keyed = distinct.select("fingerprint", F.posexplode(F.array(*keys)).alias("band", "key"))
     sizes = keyed.groupBy("band", "key").count().select(
         "band", "key", F.ceil(F.col("count") / (2 * tile)).cast("int").alias("tiles")
     )
@@ -222,9 +236,9 @@ def near_duplicate_groups(
     """One row per row of ``docs``: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest
     id that can be reached over links of at most ``max_distance`` differing bits.
 
-    Null and blank texts share fingerprint zero and are linked like any other.  Repeated rows each
-    get their result; rows without an id do not lend theirs to a component.  Other columns are
-    ignored.
+    Null and blank texts share fingerprint zero and are linked like any other; very long texts count
+    whole.  Repeated rows each get their result; rows without an id do not lend theirs to a component.
+    An empty table gives no rows.  Other columns are ignored.
     """
     marked = saved(fingerprints(docs, doc_id, text, shingle_words))
     distinct = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

@@ -2,7 +2,8 @@
 
 Clean text of a language has a steady mix of character classes and of common words.  The mix of
 every language is measured over the whole corpus; a document far from all of them, by
-Jensen-Shannon distance, is rejected.  Short documents have no steady mix, so each comparison has a
+Jensen-Shannon distance, is rejected.  Documents in a language that was not measured are left to the
+repetition limits.  Short documents have no steady mix, so each comparison has a
 minimum length below which it does not judge.
 """
 
@@ -137,9 +138,9 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
     n_dup_lines, n_repeat_words, class_distance, common_distance, base_failed and kept.
 
     ``base_failed`` marks documents with under 20 words or over 30 % repeated words.  A distance is
-    null where the text is too short for it, or no language could be measured.  A null text has no
-    words.  Every row is judged on its own, so repeated rows get equal results.  An existing column
-    ``quality`` is replaced.
+    null where the text is too short for it or its language was not measured.  A null text has no
+    words, and a very long one is judged whole.  Every row is judged on its own, so repeated rows get
+    equal results, and an empty table gives no rows.  An existing column ``quality`` is replaced.
     """
     profiles = language_profiles(docs, text, lang)
     references = [np.array([p[i] for p in profiles.values()]) for i in (0, 1)]
@@ -147,16 +148,16 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
     fields += [pa.field(n, pa.float64()) for n in ("class_distance", "common_distance")]
     fields += [pa.field(n, pa.bool_()) for n in ("base_failed", "kept")]
 
-    def judge(value: bytes) -> tuple:
+    def judge(value: bytes, language: str | None) -> tuple:
         words = value.split()
         lines = [line for line in value.split(b"\n") if line and not line.isspace()]
         chars = len(value.translate(None, _NOT_COUNTED))
         repeated = repeated_words(words)
         failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
         classes = common = None
-        if profiles and chars >= MIN_CHARS_FOR_CLASSES:
+        if language in profiles and chars >= MIN_CHARS_FOR_CLASSES:
             classes = divergence(_shares(_class_counts(value)), references[0])
-        if profiles and len(words) >= MIN_WORDS_FOR_COMMON:
+        if language in profiles and len(words) >= MIN_WORDS_FOR_COMMON:
             common = divergence(_shares(_common_counts(value)), references[1])
         far = (classes or 0) > MAX_CLASS_DISTANCE or (common or 0) > MAX_COMMON_DISTANCE
         symbols = len(value) - len(value.translate(None, _SYMBOLS))
@@ -164,7 +165,8 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            judged = zip(*[judge((value.as_py() or "").encode()) for value in batch.column(text)])
+            languages = batch.column(lang).to_pylist()
+            judged = zip(*[judge((v.as_py() or "").encode(), language) for v, language in zip(batch.column(text), languages)])
             columns = [pa.array(values, field.type) for values, field in zip(judged, fields)]
             if columns:
                 quality = pa.StructArray.from_arrays(columns, fields=fields)

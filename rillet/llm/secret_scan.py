@@ -7,6 +7,7 @@ once, however many paths hold it, appends to the ledger, and joins the findings
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from rillet.llm.storage import saved
 
-RULES_VERSION = "1"
 #: Kind, pattern, and the group that must have at least so many characters.
 RULES = (
     ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 6),
@@ -27,6 +27,8 @@ RULES = (
     ("web_token", re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"), 0, 1),
     ("host_token", re.compile(r"gh[opsu]_[A-Za-z0-9]{36,}"), 0, 1),
 )
+#: Changes with the rules, so texts are scanned again under new ones.
+RULES_VERSION = hashlib.sha256(repr([(kind, p.pattern, p.flags, *limits) for kind, p, *limits in RULES]).encode()).hexdigest()[:16]
 BASE_KINDS = ("assign", "access", "hex")
 LEDGER_SCHEMA = "blob_id string, rules_version string, findings array<struct<start: long, order: int, kind: string, end: long>>"
 
@@ -66,8 +68,8 @@ def scan_secrets(docs: DataFrame, ledger: str, path: str = "doc_id", text: str =
     """One row per row of ``docs``: its ``path`` column, ``blob_id`` and ``findings``.
 
     ``ledger`` is the folder of the ledger; versions it knows under the current rules are not
-    scanned again.  A null text counts as empty.  Repeated rows each get their result.  Other
-    columns are ignored.
+    scanned again.  A null text counts as empty, and a very long one is scanned whole.  Repeated rows
+    each get their result, and an empty table gives no rows.  Other columns are ignored.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     source = docs.select(F.col(path).alias("path"), value.alias("text"))
@@ -85,7 +87,7 @@ def scan_secrets(docs: DataFrame, ledger: str, path: str = "doc_id", text: str =
 
     scanned = read_ledger(docs.sparkSession, ledger).where(
         (F.col("rules_version") == RULES_VERSION) & (F.size("findings") > 0)
-    ).select("blob_id", "findings")
+    ).select("blob_id", "findings").dropDuplicates(["blob_id"])  # two runs at once can both add a version
     return versions.join(scanned, "blob_id", "left").select(
         F.col("path").alias(path), "blob_id", F.coalesce("findings", F.array().cast(scanned.schema["findings"].dataType)).alias("findings")
     )

@@ -21,20 +21,25 @@ from rillet.llm.storage import saved
 from rillet.llm.words import PLAIN
 
 MAX_TRAINING_ROWS = 20_000  # labelled documents that the model is fitted on
-MAX_WORDS = 2_000
 MIN_DOCUMENTS = 8  # labelled documents that a word must be in
-STEM_BYTES = 4
+STEM_LETTERS = 4
 MIN_ASSOCIATION = 4.0  # standard errors by which a word must tell the labels apart
 _SENTENCE_ENDS = b".!?\n"
 #: Like PLAIN, but sentence ends become line breaks.
 _SENTENCES = bytes(10 if b in _SENTENCE_ENDS else PLAIN[b] for b in range(256))
 
 
+def _stem(word: bytes) -> bytes:
+    if word.isascii():
+        return word[:STEM_LETTERS]
+    return word.decode()[:STEM_LETTERS].encode()
+
+
 def _features(words: list[bytes]) -> set[bytes]:
-    """The distinct words, and the first four bytes of longer ones: a stem keeps its meaning through
+    """The distinct words, and the first four letters of longer ones: a stem keeps its meaning through
     endings and compounds that are too rare to learn one by one."""
     distinct = set(words)
-    return distinct | {w[:STEM_BYTES] + b"*" for w in distinct if len(w) > STEM_BYTES}
+    return distinct | {stem + b"*" for word in distinct if (stem := _stem(word)) != word}
 
 
 class ToxicityModel(NamedTuple):
@@ -114,7 +119,8 @@ def train_toxicity(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
     max_rows: int = MAX_TRAINING_ROWS,
 ) -> ToxicityModel:
-    """Fit the model on at most ``max_rows`` labelled documents, chosen by a hash of their id.
+    """Fit the model on at most ``max_rows`` labelled documents, chosen by a hash of their id; their
+    texts are read whole.
 
     Labels that are null or belong to no document are ignored; without any label of either kind no
     word has a weight and every score is near zero.
@@ -144,7 +150,7 @@ def train_toxicity(
     ).where(n >= MIN_DOCUMENTS).withColumn(
         "association", F.abs(F.col("toxic") - n * share) / F.sqrt(n * share * (1 - share))
     ).where(F.col("association") >= MIN_ASSOCIATION)
-    words = [bytes(r["word"]) for r in telling.orderBy(F.desc("association"), "word").limit(MAX_WORDS).collect()]
+    words = [bytes(r["word"]) for r in telling.orderBy("word").collect()]  # words of the sample only
     if not words:
         return ToxicityModel(-12.0, {})
     place = {w: i for i, w in enumerate(words)}
@@ -178,7 +184,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``score`` (0 to 1), and ``worst_start``, ``worst_end``
     (characters, end exclusive) and ``worst_score`` of its most toxic sentence, null if none stands
-    out.  A null or empty text scores 0.  Other columns are ignored."""
+    out.  A text without words scores 0, a very long one is scored whole, repeated rows each get their
+    score, and an empty table gives no rows.  Other columns are ignored."""
     source = docs.select(F.col(doc_id), F.col(text).cast("binary").alias("_text"))
     kinds = (pa.float64(), pa.int64(), pa.int64(), pa.float64())
 

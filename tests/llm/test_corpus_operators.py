@@ -101,6 +101,27 @@ def test_tiled_groups_lose_no_link(spark):
     assert {v: got.get(v, v) for v in distinct} == root
 
 
+def test_close_fingerprints_share_a_key_of_any_length(spark):
+    pick = random.Random(9)
+    pairs = []
+    for number in range(300):
+        a = pick.getrandbits(64)
+        b = a
+        for bit in pick.sample(range(64), 4):
+            b ^= 1 << bit
+        pairs += [(number, a - 2**63), (number, b - 2**63)]
+    table = spark.createDataFrame(pairs, "pair long, fingerprint long")
+    for bits, copies in ((0, 1), (8, 5), (16, 15), (27, 35), (30, 70)):
+        keys = near_duplicates.band_keys(4, bits)
+        assert len(keys) == copies  # whatever the number of fingerprints
+        rows = table.select("pair", F.array(*keys).alias("keys")).collect()
+        found = {}
+        for row in rows:
+            assert all(0 <= key < 2**bits for key in row["keys"])
+            found.setdefault(row["pair"], []).append(row["keys"])
+        assert all(any(x == y for x, y in zip(a, b)) for a, b in found.values())
+
+
 @pytest.mark.parametrize("size", [0, 1, 1023, 1025, 3000])
 @pytest.mark.parametrize("top", [2, 300, 50_257, 2**33, 2**64 - 1])
 def test_ids_of_any_width_survive_coding(size, top):
@@ -161,6 +182,18 @@ def test_quality_figures_equal_plain_counting(docs, nothing):
     assert quality.judge_quality(nothing).count() == 0
 
 
+def test_languages_without_a_profile_are_left_to_the_base_rules(spark):
+    text = "".join(chr(0x4E00 + i * 7 % 5000) + (" " if i % 9 == 8 else "") for i in range(1200))
+    english = "The house of the old man is by the river, and it was not for sale. " * 2
+    rows = [(1, text, "zh"), (2, text, None), (3, text, "en"), (4, "short text", "zh")] + [
+        (10 + i, english + " ".join(WORDS[i % 5 :]) + f" and this is the end of it, as he said {i}.", "en") for i in range(200)
+    ]
+    judged = {r.doc_id: r.quality for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert judged[1].kept and judged[2].kept and judged[1].class_distance is None
+    assert not judged[3].kept and judged[3].class_distance > quality.MAX_CLASS_DISTANCE
+    assert not judged[4].kept
+
+
 def test_secrets_are_scanned_once_and_found_on_all_paths(spark, tmp_path):
     texts = ['é Token = "abcdef123" x', "AKIA" + "B" * 16, "a" * 24, "password: abc", None, 'é Token = "abcdef123" x']
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

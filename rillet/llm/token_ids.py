@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHE_BYTES = 32 * 2**20
+CACHE_BYTES = 64 * 2**20
 SEGMENT = 2**20  # characters of a long text that are split into pieces at a time
 _ENTRY_BYTES = 180  # what a short remembered piece takes beside its text and ids
 _PUNCTUATION = ".,;:!?#$%&*|"
@@ -49,32 +49,40 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._model = self._tokenizer.model
+        self._id_bytes = [number.to_bytes(4, "little") for number in range(self._tokenizer.get_vocab_size())]
         self._cache_bytes = cache_bytes
         self.forget()
 
     def forget(self) -> None:
         """Free the remembered pieces."""
         self._ids: dict[str, bytes] = {}
+        self._mark_ids: dict[str, bytes] = {}
         self._free = self._cache_bytes
 
     def _encode_whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
-    def _encode_unit(self, unit: str) -> bytes:
-        """A word or a run of punctuation, which the BPE model takes as one unit."""
-        if unit.removeprefix(" ").isascii():
-            letters = unit.replace(" ", _LETTERS[32])
-        else:
-            letters = unit.encode().decode("latin-1").translate(_LETTERS)
-        return array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
+    def _encode_unit(self, letters: str) -> bytes:
+        """A word or a run of punctuation, written in byte letters, which the BPE model takes as one unit."""
+        return b"".join([self._id_bytes[t.id] for t in self._model.tokenize(letters)])
 
     def _encode_piece(self, piece: str) -> bytes:
         word = piece.rstrip(_PUNCTUATION)
-        if not word.removeprefix(" ").isalpha() or not word.isascii() and max(word) > "\u024f":
+        bare = word.removeprefix(" ")
+        if not bare.isalpha():
             return self._encode_whole(piece)
-        ids = self._ids.get(word) or self._encode_unit(word)
-        return ids if word == piece else ids + self._encode_unit(piece[len(word) :])
+        if not word.isascii():
+            if max(word) > "\u024f":
+                return self._encode_whole(piece)
+            bare = bare.encode().decode("latin-1").translate(_LETTERS)
+        ids = self._ids.get(word) or self._encode_unit(_LETTERS[32] + bare if word[0] == " " else bare)
+        if word == piece:
+            return ids
+        marks = piece[len(word) :]
+        if marks not in self._mark_ids:
+            self._mark_ids[marks] = self._encode_unit(marks)
+        return ids + self._mark_ids[marks]
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, four bytes each."""

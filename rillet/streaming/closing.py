@@ -4,18 +4,23 @@ The watermark moves at every arrival, also within a micro-batch, so results do n
 stream is cut into batches.  Each batch saves the largest event time seen and what it adds to windows
 that are still open; a batch replayed after a failure replaces both.  Use from ``foreachBatch`` with
 batches in arrival order.
+
+What is saved for open windows is filed by the time they close.  A batch reads only the files that are
+due, and files of closed windows are deleted once the batch that closed them is complete.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rillet.operators import lateness as L
 from rillet.operators.keyed import join_on_keys
-from rillet.streaming.table_state import BATCH, latest_snapshot, saved_batches
+from rillet.streaming.table_state import BATCH, hadoop_path, latest_snapshot, write_state
 
 _LONG_AGO = -(2**62)
 
@@ -27,7 +32,7 @@ def _largest_times(batch: DataFrame, batch_id: int, state: str, time: str) -> tu
     saved = latest_snapshot(batch, f"{state}/top", batch_id, top.schema).first()
     seen, now = saved.top if saved else None, top.first().top
     latest = max((t for t in (seen, now) if t is not None), default=None)
-    spark.createDataFrame([(latest,)], top.schema).write.mode("overwrite").parquet(f"{state}/top/{BATCH}={batch_id}")
+    write_state(spark.createDataFrame([(latest,)], top.schema), f"{state}/top", batch_id)
     return seen, latest
 
 
@@ -35,6 +40,55 @@ def _watermark(top: int | None, delay_s: float) -> int:
     return _LONG_AGO if top is None else top - int(delay_s * L.SECOND)
 
 
+class WindowFiles:
+    """Rows of open windows in folders ``closes=<slot>/batch_id=<n>``, where a slot is a stretch of time in which
+    windows end.  Rows of windows that end in the batch that brings them are filed under slot -1."""
+
+    _written: ClassVar[set[tuple[str, int]]] = set()  # (folder, batch) of what this process wrote
+
+    def __init__(self, spark: SparkSession, folder: str, slot_s: float = 600):
+        self.spark, self.folder, self.slot = spark, folder, int(slot_s * L.SECOND)
+
+    def _children(self, folder: str) -> list[str]:
+        files, path = hadoop_path(self.spark, folder)
+        return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+    def add(self, rows: DataFrame, batch_id: int, latest: int) -> None:
+        """File the batch's rows by their window end ``_we``, replacing those of an earlier attempt."""
+        slot = F.when(F.col("_we") <= latest, F.lit(-1)).otherwise(F.floor((F.col("_we") - 1) / self.slot)).cast("long")
+        filed = rows.withColumns({"closes": slot, BATCH: F.lit(batch_id).cast("long")})
+        filed.hint("rebalance", "closes").write.partitionBy("closes", BATCH).mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").parquet(self.folder)
+        self._written.add((self.folder, batch_id))
+
+    def due(self, batch_id: int, seen: int, latest: int, schema: StructType) -> DataFrame:
+        """All rows of the windows that end after ``seen`` and not after ``latest``."""
+        first, last = (seen // self.slot, (latest - 1) // self.slot) if latest > seen else (0, -1)
+        slots = [int(name.partition("=")[2]) for name in self._children(self.folder) if name.startswith("closes=")]
+        paths = [f"{self.folder}/closes={slot}" for slot in slots if slot >= 0 and first <= slot <= last]
+        paths += [f"{self.folder}/closes=-1/{BATCH}={batch_id}"] if f"{BATCH}={batch_id}" in self._children(f"{self.folder}/closes=-1") else []
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        filed = StructType([*schema.fields, StructField("closes", LongType()), StructField(BATCH, LongType())])
+        rows = self.spark.read.option("basePath", self.folder).schema(filed).parquet(*paths)
+        return rows.where((F.col("_we") > seen) & (F.col("_we") <= latest)).select(schema.names)
+
+    def drop_closed(self, seen: int, batch_id: int) -> None:
+        """Delete the files of windows that batches before ``batch_id`` closed, if this process wrote them."""
+        for name in self._children(self.folder):
+            slot = int(name.partition("=")[2]) if name.startswith("closes=") else None
+            if slot is None or slot >= 0 and (slot + 1) * self.slot > seen:
+                continue
+            for child in self._children(f"{self.folder}/{name}"):
+                written_by = int(child.partition("=")[2])
+                if written_by < batch_id and (self.folder, written_by) in self._written:
+                    files, path = hadoop_path(self.spark, f"{self.folder}/{name}/{child}")
+                    files.delete(path, True)
+            files, path = hadoop_path(self.spark, f"{self.folder}/{name}")
+            if not files.listStatus(path):
+                files.delete(path, False)
+
+
 def closed_windows(
     batch: DataFrame, batch_id: int, state: str, time: str, order: str, size_s: float, delay_s: float,
     reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
@@ -46,10 +100,12 @@ def closed_windows(
     seen, latest = _largest_times(batch, batch_id, state, time)
     rows = L.classify(batch, time, order, size_s, 0, delay_s, seen).where(F.col("status") == L.ON_TIME)
     added = reduce(rows.select(*batch.columns, "_ws", "_we"))
-    added.write.mode("overwrite").parquet(f"{state}/open/{BATCH}={batch_id}")
     # Every window end lies between the watermarks of exactly one batch.
-    closes = (F.col("_we") > _watermark(seen, delay_s)) & (F.col("_we") <= _watermark(latest, delay_s))
-    return saved_batches(batch.sparkSession, f"{state}/open", batch_id + 1, added.schema).where(closes).drop(BATCH)
+    before, after = _watermark(seen, delay_s), _watermark(latest, delay_s)
+    files = WindowFiles(batch.sparkSession, f"{state}/open")
+    files.drop_closed(before, batch_id)
+    files.add(added, batch_id, after)
+    return files.due(batch_id, before, after, added.schema)
 
 
 def closed_sessions(
@@ -60,9 +116,11 @@ def closed_sessions(
     now = L.session_moments(batch, key, time, order, gap_s, delay_s, seen)
     before = latest_snapshot(batch, f"{state}/open", batch_id, now.schema)
     numbered = L.numbered_sessions(L.merged_moments(now.unionByName(before), key), key, gap_s)
+    # Numbered once; the results and the state are both taken from what was written.
+    write_state(numbered, f"{state}/numbered", batch_id)
+    numbered = latest_snapshot(batch, f"{state}/numbered", batch_id + 1, numbered.schema)
     found = L.session_results(numbered, key, gap_s)
     closes = F.unix_micros("session_end") <= _watermark(latest, delay_s)
     still_open = found.where(~closes).select(key, "session")
-    join_on_keys(numbered, still_open, [key, "session"], "left_semi").select(now.columns).write.mode("overwrite").parquet(
-        f"{state}/open/{BATCH}={batch_id}")
+    write_state(join_on_keys(numbered, still_open, [key, "session"], "left_semi").select(now.columns), f"{state}/open", batch_id)
     return found.where(closes).drop("session")

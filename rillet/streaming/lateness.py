@@ -25,7 +25,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, S
 
 from rillet.operators.keyed import join_on_keys
 from rillet.operators.ordered import running
-from rillet.streaming.table_state import latest_snapshot
+from rillet.streaming.table_state import latest_snapshot, write_state
 
 SECOND = 1_000_000
 
@@ -96,9 +96,8 @@ def lateness_outputs(
     if new_wm is not None:
         closed = F.col("_we") <= F.lit(new_wm)
         state = state.withColumn("fired", F.col("fired") | closed).where(F.col("_we") + late_us > F.lit(new_wm))
-    state.select(*win_schema.fieldNames()).write.mode("overwrite").parquet(f"{state_folder}/windows/batch_id={batch_id}")
-    spark.createDataFrame([(new_wm,)], wm_schema).write.mode("overwrite").parquet(
-        f"{state_folder}/watermark/batch_id={batch_id}")
+    write_state(state.select(*win_schema.fieldNames()), f"{state_folder}/windows", batch_id)
+    write_state(spark.createDataFrame([(new_wm,)], wm_schema), f"{state_folder}/watermark", batch_id)
     return {"firings": first.unionByName(refire), "late": late_rows}
 
 

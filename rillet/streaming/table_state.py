@@ -5,15 +5,18 @@ holding a third of the stream would then sit in one worker.  Here each micro-bat
 the sliced table scan (``rillet.operators.ordered.running``) and continued from saved rows per key:
 
 * every batch writes only the keys it touched, to ``<folder>/changes/batch_id=<n>``;
-* now and then a batch also writes the merged state of all keys to ``<folder>/whole/batch_id=<n>``,
+* every twentieth batch also writes the merged state of all keys to ``<folder>/whole/batch_id=<n>``,
   so later batches need not read changes from before it.
 
-A batch replayed after a failure reads the same earlier state and replaces what it wrote.
+A batch replayed after a failure reads the same earlier state and replaces what it wrote.  Folders are
+read by name, so a batch takes as long after a year as on the first day.  What no later batch can need
+is deleted once the batch that replaced it is complete, but only if this process wrote it: what a
+stopped run left behind stays, for a retention policy of the folder to remove.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,45 +41,78 @@ def _combine(kind: str, before: Column, now: Column) -> Column:
     return F.greatest(before, now) if kind == "max" else F.least(before, now)
 
 
-def saved_batches(spark: SparkSession, folder: str, before: int, schema: StructType) -> DataFrame:
-    """What batches before ``before`` wrote to ``folder``, with their ``batch_id``.  State that cannot
-    be read stops the job: starting from nothing would repeat or lose counts."""
+_written: set[tuple[str, int]] = set()  # (folder, batch) of the state that this process wrote
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and its path object there."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def write_state(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a batch's state to ``folder``, replacing that of an earlier attempt."""
+    rows.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
+    _written.add((folder, batch_id))
+
+
+def read_state(spark: SparkSession, folder: str, batch_ids: Iterable[int], schema: StructType) -> DataFrame:
+    """What the given batches wrote to ``folder``, with their ``batch_id``.  A missing folder is a job's first
+    run; anything else that cannot be read stops the job, as starting from nothing would repeat or lose counts."""
     with_batch = StructType([*schema.fields, StructField(BATCH, LongType())])
+    paths = [f"{folder}/{BATCH}={n}" for n in batch_ids]
+    if not paths:
+        return spark.createDataFrame([], with_batch)
     try:
-        return spark.read.schema(with_batch).parquet(folder).where(F.col(BATCH) < before)
+        return spark.read.option("basePath", folder).schema(with_batch).parquet(*paths)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        files, root = hadoop_path(spark, folder)
+        if error.getCondition() != "PATH_NOT_FOUND" or files.exists(root):
             raise
         return spark.createDataFrame([], with_batch)
 
 
+def drop_state(spark: SparkSession, folder: str, before: int) -> None:
+    """Delete what this process wrote to ``folder`` for batches before ``before``."""
+    for where, batch_id in [w for w in _written if w[0] == folder and w[1] < before]:
+        files, path = hadoop_path(spark, f"{where}/{BATCH}={batch_id}")
+        files.delete(path, True)
+        _written.discard((where, batch_id))
+
+
 def latest_snapshot(batch: DataFrame, folder: str, batch_id: int, schema: StructType) -> DataFrame:
-    """The snapshot of the latest batch before ``batch_id`` (empty before the first)."""
-    snaps = saved_batches(batch.sparkSession, folder, batch_id, schema)
-    last = snaps.agg(F.max(BATCH)).first()[0]
-    return snaps.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+    """What the batch before ``batch_id`` left in ``folder`` (empty before the first).  That batch is
+    complete, so earlier snapshots are deleted."""
+    drop_state(batch.sparkSession, folder, batch_id - 1)
+    return read_state(batch.sparkSession, folder, [batch_id - 1] if batch_id else [], schema).drop(BATCH)
+
+
+def _last_whole(batch_id: int) -> int:
+    """The latest batch before ``batch_id`` that wrote the merged state of all keys; -1 if none did."""
+    return batch_id // WHOLE_EVERY * WHOLE_EVERY - 1
 
 
 def earlier_state(spark: SparkSession, folder: str, batch_id: int, schema: StructType,
                   merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The state left by the batches before ``batch_id``.  ``merge`` turns rows written by several
     batches (with their ``batch_id``) into the current ones."""
-    whole = saved_batches(spark, f"{folder}/whole", batch_id, schema)
-    changes = saved_batches(spark, f"{folder}/changes", batch_id, schema)
-    last = whole.agg(F.max(BATCH)).first()[0]
-    if last is not None:
-        changes = changes.where(F.col(BATCH) > last).unionByName(whole.where(F.col(BATCH) == last))
-    return merge(changes)
+    return merge(_since_whole(spark, folder, _last_whole(batch_id), batch_id, schema))
+
+
+def _since_whole(spark: SparkSession, folder: str, whole: int, until: int, schema: StructType) -> DataFrame:
+    changes = read_state(spark, f"{folder}/changes", range(whole + 1, until), schema)
+    return changes if whole < 0 else changes.unionByName(read_state(spark, f"{folder}/whole", [whole], schema))
 
 
 def save_changes(changes: DataFrame, folder: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Write the rows of the keys that this batch touched, and return them as read back."""
-    spark, path = changes.sparkSession, f"{folder}/changes/{BATCH}={batch_id}"
-    changes.write.mode("overwrite").parquet(path)
-    if batch_id % WHOLE_EVERY == WHOLE_EVERY - 1:
-        earlier_state(spark, folder, batch_id + 1, changes.schema, merge).write.mode("overwrite").parquet(
-            f"{folder}/whole/{BATCH}={batch_id}")
-    return spark.read.schema(changes.schema).parquet(path)
+    spark, whole = changes.sparkSession, _last_whole(batch_id)
+    drop_state(spark, f"{folder}/changes", whole + 1)
+    drop_state(spark, f"{folder}/whole", whole)
+    write_state(changes, f"{folder}/changes", batch_id)
+    if _last_whole(batch_id + 1) == batch_id:
+        write_state(merge(_since_whole(spark, folder, whole, batch_id + 1, changes.schema)), f"{folder}/whole", batch_id)
+    return read_state(spark, f"{folder}/changes", [batch_id], changes.schema).drop(BATCH)
 
 
 def continue_running(

@@ -217,4 +217,36 @@ def test_state_is_merged_now_and_then(spark, monkeypatch):
         rows = TS.continue_running(batch, batch_id, state, ["k"], ["seq"], "seq", {"total": ("sum", F.col("v"))})
         seen += [(r.k, r.total) for r in rows.collect()]
     assert sorted(seen, key=str) == sorted([(k, n) for n in range(1, 6) for k in ("a", None)], key=str)
-    assert sorted(os.listdir(f"{state}/whole")) == ["batch_id=1", "batch_id=3"]
+    # Only the latest merged state is left, and the changes since.
+    assert os.listdir(f"{state}/whole") == ["batch_id=3"] and os.listdir(f"{state}/changes") == ["batch_id=4"]
+
+
+def test_files_of_open_windows_do_not_pile_up(spark):
+    """Batches five minutes apart, each with a row that comes late; windows close an hour behind."""
+    from rillet.streaming import closing
+
+    state = tempfile.mkdtemp(prefix="rillet-state-")
+    closed, kept = [], []
+    start = 1_772_400_000
+
+    def count(rows):
+        return rows.groupBy("k", "_ws", "_we").agg(F.count(F.lit(1)).alias("records"))
+
+    for batch_id in range(26):
+        seconds = start + batch_id * 300
+        rows = [(2 * batch_id, "a", seconds), (2 * batch_id + 1, "a", seconds - 1200)]
+        batch = spark.createDataFrame(rows, "seq long, k string, s long").withColumn("t", F.timestamp_seconds("s"))
+        found = closing.closed_windows(batch, batch_id, state, "t", "seq", 60, 3600, count).collect()
+        if batch_id in (5, 20):  # replayed after a failure
+            again = closing.closed_windows(batch, batch_id, state, "t", "seq", 60, 3600, count).collect()
+            assert sorted(again) == sorted(found)
+        closed += [(r["_ws"] // 10**6, r["records"]) for r in found]
+        kept.append(sum(name.endswith(".parquet") for _, _, names in os.walk(state) for name in names))
+    ends = start + 25 * 300 - 3600
+    arrived = [start + i * 300 - late for i in range(26) for late in (0, 1200)]
+    windows = {t // 60 * 60 for t in arrived if t // 60 * 60 + 60 <= ends}
+    totals = {}
+    for window, records in closed:
+        totals[window] = totals.get(window, 0) + records
+    assert totals == {w: sum(t // 60 * 60 == w for t in arrived) for w in windows}
+    assert max(kept[20:]) <= max(kept[14:20]) + 2

@@ -34,8 +34,15 @@ def window_start_of(time: str | Column, size_s: float) -> Column:
 
 
 def window_counts(df: DataFrame, keys: Sequence[str], time: str, size_s: float, slide_s: float | None = None) -> DataFrame:
-    """Rows per key and window."""
-    d = assign_window(df, time, size_s, slide_s)
+    """Rows per key and window.  For overlapping windows, rows are counted once per *pane*, the stretch of time
+    that windows share whole, and only the panes' counts are added to every window that holds them."""
+    if slide_s:
+        pane_s = math.gcd(int(size_s * 1_000_000), int(slide_s * 1_000_000)) / 1_000_000
+        panes = df.where(F.col(time).isNotNull()).groupBy(*keys, window_start_of(time, pane_s).alias("_pane")).agg(
+            F.count(F.lit(1)).alias("_rows"))
+        d = assign_window(panes, "_pane", size_s, slide_s)
+        return d.groupBy(*keys, "window_start", "window_end").agg(F.sum("_rows").alias("records"))
+    d = assign_window(df, time, size_s)
     return d.groupBy(*keys, "window_start", "window_end").agg(F.count(F.lit(1)).alias("records"))
 
 

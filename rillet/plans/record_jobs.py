@@ -13,6 +13,8 @@ from rillet.functions.records import format_student, parse_records, well_formed
 from rillet.functions.text import equals_ignore_case
 from rillet.operators import partitioning as P
 from rillet.operators import records as R
+from rillet.operators.ordered import BUCKET, bucketed
+from rillet.sinks.console import print_rows
 from rillet.sources import messages as M
 from rillet.sources.tables import read_table
 
@@ -115,18 +117,23 @@ def co_map_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.co_map(outs[R.MAIN], _tagger(MAIN_TAG), outs[SIDE_ROUTE], _tagger(SIDE_TAG))
 
 
-def labeled_print(spark: SparkSession, tables_dir: str, label: str | None = "records") -> DataFrame:
-    """The lines a labelled print of the stream records shows."""
+def labeled_print(spark: SparkSession, tables_dir: str, label: str | None = "records", show: bool = False) -> DataFrame:
+    """The lines a labelled print of the stream records shows; ``show`` prints some of them."""
     rendered = R.render(_records(spark, tables_dir), (), "text", id="record_id")
+    if show:
+        print_rows(rendered, "text", label)
     return rendered.select(R.with_label("text", label).alias("text"))
 
 
-def labeled_source_print(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two sources side by side, each row tagged with its source's label."""
+def labeled_source_print(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
+    """Two sources side by side, each row tagged with its source's label; ``show`` prints some of each."""
     files = _lines(spark, tables_dir).select(F.lit("file").alias("label"), F.col("line").alias("value"))
     generated = _records(spark, tables_dir).select(
         F.lit("generated").alias("label"), format_student(id="record_id").alias("value")
     )
+    if show:
+        print_rows(files, "value", "file")
+        print_rows(generated, "value", "generated")
     return R.union_all(files, generated)
 
 
@@ -148,15 +155,22 @@ def union_record_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.union_all(files, topic, stream)
 
 
-def subject_split_and_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """File records split into the 数学 side output and main, then merged and tagged by route."""
+def subject_split_and_tag(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
+    """File records split into the 数学 side output and main, then merged and tagged by route.  ``show`` prints
+    some merged rows as they are, after random redistribution and after gathering them in one partition."""
     routed = R.split_routes(parsed_lines(spark, tables_dir), equals_ignore_case("subject", SUBJECT), SIDE_ROUTE)
     outs = R.route_outputs(routed, [SIDE_ROUTE, R.MAIN])
 
     def tag(t):
         return lambda d: d.select("line_id", "subject", "score", F.lit(t).alias("tag"))
 
-    return R.co_map(outs[R.MAIN], tag(MAIN_TAG), outs[SIDE_ROUTE], tag(SIDE_TAG))
+    merged = R.co_map(outs[R.MAIN], tag(MAIN_TAG), outs[SIDE_ROUTE], tag(SIDE_TAG))
+    if show:
+        line = F.concat_ws(" ", "tag", "subject", "score")
+        print_rows(merged, line, "merged")
+        print_rows(P.shuffle_rows(merged, 16), line, "shuffled")
+        print_rows(P.gather_rows(merged), line, "gathered")
+    return merged
 
 
 def key_by_subject(spark: SparkSession, tables_dir: str, n: int = 16) -> DataFrame:
@@ -178,14 +192,19 @@ def group_reduce(records: DataFrame, key: str = "subject", order: str = "line_id
     """Fold each key's records into one: a single record passes unchanged; several give id
     ``null`` (the text), the names joined with ``-`` in ``order`` and the 64-bit score sum.
 
-    The joined names grow with the group, so the largest group's names must fit one task.
+    Names are sorted and joined per slice of the order, each in a task of its own, and only the slices' texts
+    are put together, so no task sorts a whole group.  The joined text itself must fit one task.
     """
-    n = F.count(F.lit(1))
+    sliced, _ = bucketed(records, order)
     names = F.expr(f"listagg(coalesce(name, 'null'), '-') WITHIN GROUP (ORDER BY {order})")
-    return records.groupBy(key).agg(
-        F.when(n == 1, F.min_by("id", order)).otherwise(F.lit("null")).alias("id"),
-        names.alias("names"),
-        F.when(n == 1, F.min_by("score", order).cast("long")).otherwise(F.sum("score")).alias("score_sum"),
+    slices = sliced.groupBy(key, BUCKET).agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), names.alias("names"),
+        F.sum("score").cast("long").alias("score_sum"))
+    n, joined = F.sum("n"), F.expr(f"listagg(names, '-') WITHIN GROUP (ORDER BY {BUCKET})")
+    return slices.groupBy(key).agg(
+        F.when(n == 1, F.min("id")).otherwise(F.lit("null")).alias("id"),
+        joined.alias("names"),
+        F.sum("score_sum").alias("score_sum"),
     )
 
 

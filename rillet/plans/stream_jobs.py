@@ -20,6 +20,7 @@ from rillet.sources import messages as M
 from rillet.sources.tables import numbered_lines, read_table, read_text_stream, stream_table
 from rillet.streaming import closing as C
 from rillet.streaming import lateness as SL
+from rillet.streaming import offsets as O
 from rillet.streaming import sinks as SS
 from rillet.streaming import table_state as TS
 
@@ -42,10 +43,11 @@ def _tokens(stream: DataFrame) -> DataFrame:
     return T.tokenize(stream, "line", ("line_id", "file_time", "file_name", "line_no"), token="word")
 
 
-def word_count_running_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def word_count_running_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None, show: bool = False) -> DataFrame:
     """Text files as a stream; every token occurrence with its word's count so far.  Per-word
     totals are continued from a snapshot kept per micro-batch in the checkpoint folder, and each
-    batch is counted with the sliced scan, so a very frequent word is not one task's work."""
+    batch is counted with the sliced scan, so a very frequent word is not one task's work.  ``show`` also prints
+    some results of each batch."""
     run = run_dir or run_folder(spark, "word_count_running_stream")
     state = f"{run}/state"
 
@@ -55,7 +57,8 @@ def word_count_running_stream(spark: SparkSession, tables_dir: str, run_dir: str
         return {"out": rows.select("line_id", "position", "word", F.col("running_count").cast("long"))}
 
     stream = _tokens(stream_table(spark, tables_dir, "word_lines"))
-    _finish(SS.to_batch_tables(stream, count, {"out": f"{run}/out"}, f"{run}/ck"))
+    printed = {"out": F.concat_ws(" ", "word", "running_count")} if show else None
+    _finish(SS.to_batch_tables(stream, count, {"out": f"{run}/out"}, f"{run}/ck", show=printed))
     return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
 
 
@@ -251,36 +254,61 @@ def _message_stream(spark, tables_dir):
     return M.from_message_table(stream_table(spark, tables_dir, "inbound_messages"))
 
 
-def kafka_record_consume(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Topic stu consumed as a stream: each message once (a message delivered twice is
-    dropped by streaming deduplication on its partition and offset), its value decoded as UTF-8.
-    Progress is the query checkpoint, so a restart resumes after the last processed offsets."""
+MESSAGE_PARTITION = ("topic", "partition")
+
+
+def kafka_record_consume(spark: SparkSession, tables_dir: str, run_dir: str | None = None, show: bool = False) -> DataFrame:
+    """Topic stu consumed as a stream: each message once, its value decoded as UTF-8.
+
+    The offsets received so far are kept as ranges, so a message delivered again is dropped however late it
+    comes.  Progress is the query checkpoint: a restart resumes after the last processed offsets.  ``show``
+    also prints each batch's values."""
     run = run_dir or run_folder(spark, "kafka_record_consume")
-    msgs = _message_stream(spark, tables_dir).where(F.col("topic") == "stu").dropDuplicates(list(M.MESSAGE_ID))
-    values = M.decoded_values(msgs).select(
-        F.col("partition").alias("kafka_partition"), F.col("offset").alias("msg_offset"), "value")
-    _finish(SS.to_files(values, f"{run}/out", f"{run}/ck"))
-    return spark.read.parquet(f"{run}/out")
+    messages = _message_stream(spark, tables_dir).where(F.col("topic") == "stu")
+
+    def consume(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        fresh = O.new_messages(batch, batch_id, f"{run}/received", MESSAGE_PARTITION, "offset")
+        return {"out": M.decoded_values(fresh).withColumnsRenamed({"partition": "kafka_partition", "offset": "msg_offset"})}
+
+    printed = {"out": F.col("value")} if show else None
+    _finish(SS.to_batch_tables(messages, consume, {"out": f"{run}/out"}, f"{run}/ck", show=printed))
+    return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
+
+
+def landed_offset_ranges(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every topic's messages as a stream; per partition, the unbroken ranges of offsets received so far and
+    how many are missing before each, to spot lost messages."""
+    run = run_dir or run_folder(spark, "landed_offset_ranges")
+    messages = stream_table(spark, tables_dir, "inbound_messages").select("topic", "kafka_partition", "msg_offset")
+    names = messages.select("topic", "kafka_partition").schema
+
+    def receive(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        O.new_messages(batch, batch_id, f"{run}/received", names.names, "msg_offset")
+        return {}
+
+    _finish(SS.to_batch_tables(messages, receive, {}, f"{run}/ck"))
+    return O.received_ranges(spark, f"{run}/received", names)
 
 
 def kafka_to_table_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Topic stu as a stream landed into a records table; undecodable or malformed messages go
-    to the quarantine with partition, offset and reason.  Streaming deduplication on the message
-    id (kept in the state store) drops a message delivered again, so each message lands once."""
+    to the quarantine with partition, offset and reason.  The offsets received so far are kept as ranges, so
+    each message lands once however often it is delivered."""
     run = run_dir or run_folder(spark, "kafka_to_table_ingest")
     folders = {"records": f"{run}/records", "quarantine": f"{run}/quarantine"}
-    msgs = M.topic_records(_message_stream(spark, tables_dir), "stu")
-    parsed = M.parsed_messages(msgs).withColumnsRenamed(
-        {"partition": "kafka_partition", "offset": "msg_offset", "timestamp": "msg_time"})
+    messages = _message_stream(spark, tables_dir).where(F.col("topic") == "stu")
 
     def land(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        fresh = O.new_messages(batch, batch_id, f"{run}/received", MESSAGE_PARTITION, "offset")
+        parsed = M.parsed_messages(fresh).withColumnsRenamed(
+            {"partition": "kafka_partition", "offset": "msg_offset", "timestamp": "msg_time"})
         return {
-            "records": batch.where("valid").select(
+            "records": parsed.where("valid").select(
                 "kafka_partition", "msg_offset", "msg_time", "id", "name", "score", "subject"),
-            "quarantine": batch.where(~F.col("valid")).select("kafka_partition", "msg_offset", "reason"),
+            "quarantine": parsed.where(~F.col("valid")).select("kafka_partition", "msg_offset", "reason"),
         }
 
-    _finish(SS.to_batch_tables(parsed, land, folders, f"{run}/ck"))
+    _finish(SS.to_batch_tables(messages, land, folders, f"{run}/ck"))
     return spark.read.parquet(folders["records"]).drop(SS.BATCH)
 
 
@@ -294,13 +322,19 @@ def merge_record_streams(spark: SparkSession, tables_dir: str, run_dir: str | No
         F.lit("file").alias("source"), "line_id",
         F.lit(None).cast("int").alias("kafka_partition"), F.lit(None).cast("long").alias("msg_offset"), *cols,
     )
-    msgs = M.topic_records(_message_stream(spark, tables_dir), "stu")
+    msgs = _message_stream(spark, tables_dir).where(F.col("topic") == "stu")
     topic = M.parsed_messages(msgs).where("valid").select(
         F.lit("topic").alias("source"), F.lit(None).cast("long").alias("line_id"),
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("msg_offset"), *cols,
     )
-    _finish(SS.to_files(files.unionByName(topic), f"{run}/out", f"{run}/ck"))
-    return spark.read.parquet(f"{run}/out")
+
+    def merge(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        messages = batch.where("source = 'topic'")
+        fresh = O.new_messages(messages, batch_id, f"{run}/received", ["kafka_partition"], "msg_offset")
+        return {"out": batch.where("source = 'file'").unionByName(fresh)}
+
+    _finish(SS.to_batch_tables(files.unionByName(topic), merge, {"out": f"{run}/out"}, f"{run}/ck"))
+    return spark.read.parquet(f"{run}/out").drop(SS.BATCH)
 
 
 def wall_clock_window_count(spark: SparkSession, tables_dir: str, size_s: int = 3, run_dir: str | None = None) -> DataFrame:
@@ -348,6 +382,22 @@ def session_window_stream(spark: SparkSession, tables_dir: str, run_dir: str | N
         batch, batch_id, f"{run}/state", "name", "event_time", "arrival_seq", 600, WATERMARK_DELAY_S))
 
 
+def evict_rows_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None, keep: int = 10) -> DataFrame:
+    """The record stream; per subject and minute, the result over the window's last 10 records, appended
+    once a watermark 4 hours behind passes the window's end."""
+    run = run_dir or run_folder(spark, "evict_rows_stream")
+
+    def evict(batch: DataFrame, batch_id: int) -> DataFrame:
+        closed = C.closed_last_rows(
+            batch, batch_id, f"{run}/state", ["subject"], "event_time", "arrival_seq", "score", 60, WATERMARK_DELAY_S, keep)
+        return closed.select(
+            "subject", F.timestamp_micros("_ws").alias("window_start"), F.timestamp_micros("_we").alias("window_end"),
+            F.size("last").cast("long").alias("records"),
+            F.aggregate("last.value", F.lit(None).cast("long"), lambda total, v: F.coalesce(total + v, total, v)).alias("score_sum"))
+
+    return _on_closing(spark, tables_dir, run, evict)
+
+
 def emit_periodically_wall_clock(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                                  trigger: dict | None = None) -> DataFrame:
     """Per subject and minute of event time, the result so far emitted at every trigger of the wall
@@ -478,6 +528,18 @@ def allowed_lateness_stream(spark: SparkSession, tables_dir: str, run_dir: str |
 
 
 # DuckDB statements stating the same results, used by the tests.
+OFFSET_RANGES_SQL = """
+WITH received AS (SELECT DISTINCT topic, kafka_partition, msg_offset FROM inbound_messages),
+numbered AS (
+  SELECT *, msg_offset - row_number() OVER (PARTITION BY topic, kafka_partition ORDER BY msg_offset) AS r FROM received
+),
+ranges AS (
+  SELECT topic, kafka_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
+  FROM numbered GROUP BY topic, kafka_partition, r
+)
+SELECT *, first_offset - lag(last_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY first_offset) - 1 AS missing_before
+FROM ranges
+"""
 ATTACHED_IDS_SQL = (
     "SELECT arrival_seq, record_id, s.name, subject, score, CASE WHEN c = 1 THEN i END AS student_id, coalesce(c, 0)::BIGINT "
     "AS candidates FROM score_records s LEFT JOIN (SELECT name, count(DISTINCT id) AS c, min(id) AS i FROM roster GROUP BY name) r "

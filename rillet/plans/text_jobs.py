@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import tokens as T
+from rillet.sinks.console import print_rows
 from rillet.sources.tables import read_table, read_text
 
 WORD_LINES = "word_lines"
@@ -40,8 +41,12 @@ def tokens_without_substring(spark: SparkSession, tables_dir: str, needle: str =
     return T.drop_containing(_words(spark, tables_dir), needle, "word")
 
 
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of every distinct token over all lines (the empty token included)."""
+def word_count(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
+    """Occurrences of every distinct token over all lines (the empty token included).  ``show`` prints some rows
+    of every output of the word-count job: counts, lengths and filtered tokens."""
+    if show:
+        for name, rows in word_count_job(spark, tables_dir).items():
+            print_rows(rows, F.concat_ws(" ", *rows.columns), name)
     return T.count_tokens(_words(spark, tables_dir, keep=()), ("word",))
 
 

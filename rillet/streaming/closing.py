@@ -11,16 +11,16 @@ due, and files of closed windows are deleted once the batch that closed them is
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rillet.operators import lateness as L
 from rillet.operators.keyed import join_on_keys
-from rillet.streaming.table_state import BATCH, hadoop_path, latest_snapshot, write_state
+from rillet.streaming.table_state import BATCH, earlier_state, hadoop_path, latest_snapshot, save_changes, write_state
 
 _LONG_AGO = -(2**62)
 
@@ -108,6 +108,34 @@ def closed_windows(
     return files.due(batch_id, before, after, added.schema)
 
 
+def closed_last_rows(
+    batch: DataFrame, batch_id: int, state: str, keys: Sequence[str], time: str, order: str, value: str,
+    size_s: float, delay_s: float, keep: int,
+) -> DataFrame:
+    """The windows that close in this batch, each with ``last``: the (``order``, ``value``) of its last ``keep``
+    rows.  Between batches an open window is one row with that many values, however many it has seen."""
+    seen, latest = _largest_times(batch, batch_id, state, time)
+    before, after = _watermark(seen, delay_s), _watermark(latest, delay_s)
+    window = [*keys, "_ws", "_we"]
+    rows = L.classify(batch, time, order, size_s, 0, delay_s, seen).where(F.col("status") == L.ON_TIME)
+    newest = Window.partitionBy(*window).orderBy(F.desc(order))  # Spark applies the limit before the shuffle too
+    newest_rows = rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= keep)
+    item = F.struct(F.col(order).cast("long").alias("order"), F.col(value).cast("long").alias("value"))
+    arrived = newest_rows.groupBy(*window).agg(F.array_sort(F.collect_list(item)).alias("last"))
+
+    def still_open(saved: DataFrame) -> DataFrame:
+        # What a batch saved for a window includes what earlier ones had.
+        return saved.where(F.col("_we") > before).groupBy(*window).agg(F.max_by("last", BATCH).alias("last"))
+
+    saved = earlier_state(batch.sparkSession, f"{state}/last", batch_id, arrived.schema, still_open)
+    held = join_on_keys(arrived, saved.withColumnRenamed("last", "_held"), window)
+    both = F.array_sort(F.concat("last", F.coalesce("_held", F.array().cast(arrived.schema["last"].dataType))))
+    touched = save_changes(held.select(*window, F.slice(both, F.greatest(F.size(both) - keep, F.lit(0)) + 1, keep).alias("last")),
+                           f"{state}/last", batch_id, still_open)
+    untouched = join_on_keys(saved, touched.select(window), window, "left_anti")
+    return touched.unionByName(untouched).where(F.col("_we") <= after)
+
+
 def closed_sessions(
     batch: DataFrame, batch_id: int, state: str, key: str, time: str, order: str, gap_s: float, delay_s: float
 ) -> DataFrame:

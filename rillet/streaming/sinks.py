@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.sinks.console import print_rows
+
 BATCH = "batch_id"
 
 
@@ -36,19 +38,24 @@ def to_batch_tables(
     output_mode: str = "append",
     trigger: dict | None = None,
     cache: bool = True,
+    show: dict[str, Column] | None = None,
 ) -> StreamingQuery:
     """For each micro-batch, write every DataFrame that ``outputs(batch, batch_id)`` returns to
     ``<folder>/batch_id=<id>``, replacing what an earlier attempt of that batch wrote.  With
     ``cache`` the batch is persisted while its outputs are written, so several outputs read the
     source once (leave it off for the output of a streaming aggregation, which cannot be cached
-    here).  Read a table back with ``spark.read.parquet(folder)``."""
+    here).  ``show`` names outputs whose lines (a column each) are also printed, some of every batch, under
+    the output's name.  Read a table back with ``spark.read.parquet(folder)``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if cache:
             batch = batch.persist()
         try:
             for name, df in outputs(batch, batch_id).items():
-                df.write.mode("overwrite").parquet(f"{folders[name]}/{BATCH}={batch_id}")
+                path = f"{folders[name]}/{BATCH}={batch_id}"
+                df.write.mode("overwrite").parquet(path)
+                if name in (show or {}):
+                    print_rows(df.sparkSession.read.schema(df.schema).parquet(path), show[name], name)
         finally:
             if cache:
                 batch.unpersist()

@@ -99,6 +99,14 @@ def earlier_state(spark: SparkSession, folder: str, batch_id: int, schema: Struc
     return merge(_since_whole(spark, folder, _last_whole(batch_id), batch_id, schema))
 
 
+def current_state(spark: SparkSession, folder: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The state left by all batches so far."""
+    files, path = hadoop_path(spark, f"{folder}/changes")
+    names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    batches = [int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}=")]
+    return earlier_state(spark, folder, max(batches, default=-1) + 1, schema, merge)
+
+
 def _since_whole(spark: SparkSession, folder: str, whole: int, until: int, schema: StructType) -> DataFrame:
     changes = read_state(spark, f"{folder}/changes", range(whole + 1, until), schema)
     return changes if whole < 0 else changes.unionByName(read_state(spark, f"{folder}/whole", [whole], schema))

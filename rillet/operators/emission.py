@@ -5,15 +5,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from rillet.functions.udf import scan_sorted
+from rillet.operators import delta as D
 from rillet.operators.keyed import join_on_keys
-from rillet.operators.ordered import running
+from rillet.operators.ordered import bucketed, running
 from rillet.operators.windows import last_rows_at_every_nth, window_start_of
 
 SECOND = 1_000_000
@@ -123,37 +120,6 @@ def evict(
     return g.select(*keys, "window_start", end.alias("window_end"), "records", "score_sum")
 
 
-def _delta_scan(threshold: int, key: str, order: str, value: str, purge: bool):
-    def scan(rows: pd.DataFrame, new_key: np.ndarray, state):
-        keys = rows[key].to_numpy(dtype=object)
-        wins = rows["window_start"].to_numpy()
-        seqs = rows[order].to_numpy()
-        vals = rows[value].to_numpy(dtype=object)
-        ref, firing, n, total = state if state is not None else (None, 0, 0, 0)
-        out = []
-        for i in range(len(rows)):
-            if new_key[i]:
-                ref, firing, n, total = None, 0, 0, 0
-            n += 1
-            v = vals[i]
-            if v is None or v != v:
-                continue
-            v = int(v)
-            total += v
-            if ref is None:
-                ref = v
-            elif abs(v - ref) > threshold:
-                k = keys[i]
-                firing += 1
-                out.append((None if k is None or k != k else k, int(wins[i]), firing, int(seqs[i]), n, total))
-                ref = v
-                if purge:
-                    n, total = 0, 0
-        return out, (ref, firing, n, total)
-
-    return scan
-
-
 def on_delta(
     df: DataFrame, key: str, time: str, size_s: float, order: str, value: str, threshold: int, purge: bool = False
 ) -> DataFrame:
@@ -162,14 +128,14 @@ def on_delta(
     carries its number within the window (``firing``) and the window's row count and value sum up to
     that row; with ``purge``, those since the previous report.
 
-    Each report depends on the previous one, so rows are scanned in order in one Python pass
-    over key-sorted batches, with the state carried from batch to batch; no window is held in
-    memory whole."""
+    Each report depends on the previous one.  A window that a task can hold is scanned in order; one that
+    spans several slices of the order is shared by as many tasks (see ``rillet.operators.delta``)."""
     # Window starts travel as microseconds: local times repeat when clocks go back.
     d = _windowed(df, time, size_s).select(key, F.unix_micros("window_start").alias("window_start"), order, value)
-    schema = StructType([
-        df.schema[key], StructField("window_start", LongType()), StructField("firing", IntegerType()),
-        StructField(order, LongType()), StructField("records", LongType()), StructField("score_sum", LongType()),
-    ])
-    reports = scan_sorted(d, [key, "window_start"], [order], _delta_scan(threshold, key, order, value, purge), schema)
+    sliced, slices = bucketed(d, order)
+    shared = sliced.limit(0)
+    if slices > 1:
+        shared = join_on_keys(sliced, D.shared_windows(sliced, key), [key, "window_start"], "left_semi")
+    starts = D.piece_states(shared, key, order, value, threshold, purge).where("part = 0")
+    reports = D.reports(sliced, starts, key, order, value, threshold, purge)
     return reports.withColumn("window_start", F.timestamp_micros("window_start"))

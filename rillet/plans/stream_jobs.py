@@ -398,6 +398,21 @@ def evict_rows_stream(spark: SparkSession, tables_dir: str, run_dir: str | None
     return _on_closing(spark, tables_dir, run, evict)
 
 
+def emit_on_delta_and_purge_stream(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, threshold: int = 5
+) -> DataFrame:
+    """The record stream; per subject and minute, whenever a score moves by more than 5, the result over the
+    records since the last report, written by the batch that brings the record."""
+    run = run_dir or run_folder(spark, "emit_on_delta_and_purge_stream")
+
+    def report(batch: DataFrame, batch_id: int) -> DataFrame:
+        found = C.delta_reports(batch, batch_id, f"{run}/state", "subject", "event_time", "arrival_seq", "score",
+                                60, WATERMARK_DELAY_S, threshold, purge=True)
+        return found.withColumn("window_start", F.timestamp_micros("window_start"))
+
+    return _on_closing(spark, tables_dir, run, report)
+
+
 def emit_periodically_wall_clock(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                                  trigger: dict | None = None) -> DataFrame:
     """Per subject and minute of event time, the result so far emitted at every trigger of the wall

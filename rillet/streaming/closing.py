@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from rillet.operators import delta as D
 from rillet.operators import lateness as L
 from rillet.operators.keyed import join_on_keys
+from rillet.operators.ordered import BUCKET, bucketed
 from rillet.streaming.table_state import BATCH, earlier_state, hadoop_path, latest_snapshot, save_changes, write_state
 
 _LONG_AGO = -(2**62)
@@ -40,6 +42,16 @@ def _watermark(top: int | None, delay_s: float) -> int:
     return _LONG_AGO if top is None else top - int(delay_s * L.SECOND)
 
 
+def on_time_rows(
+    batch: DataFrame, batch_id: int, state: str, time: str, order: str, size_s: float, delay_s: float
+) -> tuple[DataFrame, int, int]:
+    """The batch's rows that arrive before their window closes, with its bounds ``_ws`` and ``_we`` in microseconds,
+    and the watermark before and after the batch."""
+    seen, latest = _largest_times(batch, batch_id, state, time)
+    rows = L.classify(batch, time, order, size_s, 0, delay_s, seen).where(F.col("status") == L.ON_TIME)
+    return rows.select(*batch.columns, "_ws", "_we"), _watermark(seen, delay_s), _watermark(latest, delay_s)
+
+
 class WindowFiles:
     """Rows of open windows in folders ``closes=<slot>/batch_id=<n>``, where a slot is a stretch of time in which
     windows end.  Rows of windows that end in the batch that brings them are filed under slot -1."""
@@ -97,11 +109,9 @@ def closed_windows(
 
     ``reduce`` turns a batch's rows, with their window bounds ``_ws`` and ``_we`` in microseconds, into
     what is saved for the windows, e.g. partial counts."""
-    seen, latest = _largest_times(batch, batch_id, state, time)
-    rows = L.classify(batch, time, order, size_s, 0, delay_s, seen).where(F.col("status") == L.ON_TIME)
-    added = reduce(rows.select(*batch.columns, "_ws", "_we"))
     # Every window end lies between the watermarks of exactly one batch.
-    before, after = _watermark(seen, delay_s), _watermark(latest, delay_s)
+    rows, before, after = on_time_rows(batch, batch_id, state, time, order, size_s, delay_s)
+    added = reduce(rows)
     files = WindowFiles(batch.sparkSession, f"{state}/open")
     files.drop_closed(before, batch_id)
     files.add(added, batch_id, after)
@@ -114,10 +124,8 @@ def closed_last_rows(
 ) -> DataFrame:
     """The windows that close in this batch, each with ``last``: the (``order``, ``value``) of its last ``keep``
     rows.  Between batches an open window is one row with that many values, however many it has seen."""
-    seen, latest = _largest_times(batch, batch_id, state, time)
-    before, after = _watermark(seen, delay_s), _watermark(latest, delay_s)
+    rows, before, after = on_time_rows(batch, batch_id, state, time, order, size_s, delay_s)
     window = [*keys, "_ws", "_we"]
-    rows = L.classify(batch, time, order, size_s, 0, delay_s, seen).where(F.col("status") == L.ON_TIME)
     newest = Window.partitionBy(*window).orderBy(F.desc(order))  # Spark applies the limit before the shuffle too
     newest_rows = rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= keep)
     item = F.struct(F.col(order).cast("long").alias("order"), F.col(value).cast("long").alias("value"))
@@ -152,3 +160,30 @@ def closed_sessions(
     still_open = found.where(~closes).select(key, "session")
     write_state(join_on_keys(numbered, still_open, [key, "session"], "left_semi").select(now.columns), f"{state}/open", batch_id)
     return found.where(closes).drop("session")
+
+
+def delta_reports(
+    batch: DataFrame, batch_id: int, state: str, key: str, time: str, order: str, value: str,
+    size_s: float, delay_s: float, threshold: int, purge: bool,
+) -> DataFrame:
+    """The reports that this batch's rows bring about when the value moves by more than ``threshold`` (see
+    ``emission.on_delta``).  Between batches an open window is one row with its last reporting value and totals."""
+    spark = batch.sparkSession
+    rows, before, _ = on_time_rows(batch, batch_id, state, time, order, size_s, delay_s)
+    sliced, _ = bucketed(rows.select(key, F.col("_ws").alias("window_start"), order, value), order)
+    window = [key, "window_start"]
+    schema = StructType([*sliced.select(window).schema.fields, *StructType.fromDDL(D.STATE).fields])
+    names = schema.names[len(window):]
+
+    def still_open(saved: DataFrame) -> DataFrame:
+        latest = saved.where(F.col("window_start") + int(size_s * L.SECOND) > before).groupBy(*window).agg(
+            F.max_by(F.struct(*names), BATCH).alias("_state"))
+        return latest.select(*window, "_state.*")
+
+    held = earlier_state(spark, f"{state}/windows", batch_id, schema, still_open)
+    pieces = D.piece_states(sliced, key, order, value, threshold, purge, held)
+    write_state(pieces, f"{state}/pieces", batch_id)
+    pieces = latest_snapshot(batch, f"{state}/pieces", batch_id + 1, pieces.schema)
+    ends = pieces.groupBy(*window).agg(F.max_by(F.struct(*[F.col(f"out_{n}").alias(n) for n in names]), F.struct(BUCKET, "part")).alias("_state"))
+    save_changes(ends.select(*window, "_state.*"), f"{state}/windows", batch_id, still_open)
+    return D.reports(sliced, pieces.where("part = 0"), key, order, value, threshold, purge)

@@ -11,8 +11,10 @@ the exclusive prefix of the summaries of the earlier buckets of its key.  The su
 most ``keys x buckets`` rows; Spark picks the join strategy from their measured size.
 
 The bucket count grows with the input: ``ceil(rows / rowsPerBucket)``.  Set
-``rillet.ordered.rowsPerBucket`` in the session to change the target slice size.  Boundaries come
-from a sample spread over all partitions; the sample only says where to cut, and every row is used.
+``rillet.ordered.rowsPerBucket`` in the session to change the target slice size.  Boundaries are
+quantiles of a sample spread over all partitions; the sample only says where to cut, and every row is
+used.  At most ``RANGES`` boundaries reach the driver.  Where more slices are needed, each range
+between them is cut further by quantiles that executors compute for all ranges at once.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET_CONF = "rillet.ordered.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 SAMPLED_PER_BUCKET = 50
+RANGES = 1000
+MAX_CUTS_PER_RANGE = 1024  # so all boundaries together take at most 8 MB; larger inputs get larger slices
 
 BUCKET = "_order_bucket"
 
@@ -50,16 +54,9 @@ def bucket_count(df: DataFrame) -> int:
     return _bucket_count(df, df.count())
 
 
-def _cuts(df: DataFrame, value: Column, buckets: int | None) -> list[float]:
-    rows = df.count() if buckets is None or buckets > 1 else 0
-    if buckets is None:
-        buckets = _bucket_count(df, rows)
-    if buckets <= 1:
-        return []
-    share = min(1.0, SAMPLED_PER_BUCKET * buckets / max(1, rows))
-    values = df.select(value.alias("v")).where("v IS NOT NULL AND NOT isnan(v)")
-    sample = sorted(r.v for r in (values if share == 1 else values.sample(share, seed=1)).collect())
-    return sorted({sample[i * len(sample) // buckets] for i in range(1, buckets)}) if sample else []
+def _quantiles(value: str, parts: int) -> Column:
+    """The values that cut ``value`` into ``parts`` parts of about equal row counts."""
+    return F.percentile_approx(value, [i / parts for i in range(1, parts)], 10_000)
 
 
 def with_order_bucket(df: DataFrame, by: str | Column, buckets: int | None = None, name: str = BUCKET) -> DataFrame:
@@ -78,14 +75,34 @@ def bucketed(df: DataFrame, by: str | Column, buckets: int | None = None, name:
     """``with_order_bucket`` that also returns the number of buckets, for passing to ``running``
     when several running scans share one slicing."""
     value = _col(by).cast("double")
-    cuts = _cuts(df, value, buckets)
-    if not cuts:
+    rows = df.count() if buckets is None or buckets > 1 else 0
+    if buckets is None:
+        buckets = _bucket_count(df, rows)
+    sample = None
+    if buckets > 1:
+        share = min(1.0, SAMPLED_PER_BUCKET * buckets / max(1, rows))
+        sample = df.select(value.alias("_value")).where("_value IS NOT NULL AND NOT isnan(_value)")
+        sample = sample if share == 1 else sample.sample(share, seed=1)
+    found = sample.agg(_quantiles("_value", min(buckets, RANGES))).first()[0] if sample else None
+    if not found:
         return df.withColumn(name, F.lit(0)), 1
-    tmp = f"{name}_value"
-    bucketed = Bucketizer(
-        splits=[-math.inf, *cuts, math.inf], inputCol=tmp, outputCol=name, handleInvalid="keep"
-    ).transform(df.withColumn(tmp, F.coalesce(value, F.lit(-math.inf))))
-    return bucketed.withColumn(name, F.col(name).cast("int")).drop(tmp), len(cuts) + 1
+    cuts = sorted(set(found))
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_value", outputCol=name, handleInvalid="keep")
+    placed = ranges.transform(df.withColumn("_value", F.coalesce(value, F.lit(-math.inf)))).withColumn(name, F.col(name).cast("int"))
+    steps = min(math.ceil(math.log2(buckets / min(buckets, RANGES))), int(math.log2(MAX_CUTS_PER_RANGE)))
+    if steps:
+        placed = _cut_ranges(placed, ranges.transform(sample), name, steps)
+    return placed.drop("_value"), (len(cuts) + 1) * 2**steps
+
+
+def _cut_ranges(placed: DataFrame, sample: DataFrame, name: str, steps: int) -> DataFrame:
+    """Cut every range ``name`` into ``2 ** steps`` buckets by its own quantiles of ``_value``."""
+    cuts = sample.groupBy(F.col(name).cast("int").alias("_range")).agg(_quantiles("_value", 2**steps).alias("_cuts"))
+    found = placed.join(F.broadcast(cuts), F.col(name) == F.col("_range"), "left").withColumn("_at", F.lit(0))
+    for step in reversed(range(steps)):  # binary search, one column per step
+        reached = F.coalesce(F.get("_cuts", F.col("_at") + (2**step - 1)) <= F.col("_value"), F.lit(False))
+        found = found.withColumn("_at", F.col("_at") + F.when(reached, 2**step).otherwise(0))
+    return found.withColumn(name, F.col(name) * 2**steps + F.col("_at")).drop("_range", "_cuts", "_at")
 
 
 def running(

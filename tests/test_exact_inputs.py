@@ -3,11 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rillet.functions.records import parse_records
-from rillet.operators import emission, tokens
+from rillet.operators import emission, ordered, tokens
 from rillet.operators.ordered import with_order_bucket
 from rillet.streaming.table_state import latest_snapshot
 
@@ -37,6 +38,20 @@ def test_one_large_file_is_cut_into_slices(spark):
     assert len(sizes) == 10 and max(sizes) < 1500
 
 
+def test_more_slices_than_boundaries_on_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "RANGES", 4)
+    seconds = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(F.pow(F.col("id"), F.lit(3)))  # bursty
+    rows = spark.range(20_000).select(seconds.cast("double").alias("t")).union(spark.sql("SELECT CAST(NULL AS DOUBLE)"))
+    sliced, buckets = ordered.bucketed(rows, "t", 30)
+    found = sliced.groupBy("_order_bucket").agg(F.count("*").alias("n"), F.min("t").alias("a"), F.max("t").alias("b")).orderBy("_order_bucket").collect()
+    assert sliced.columns == ["t", "_order_bucket"] and buckets == 32 and 25 <= len(found) <= 32
+    assert max(r.n for r in found) < 2500
+    assert all(x.b < y.a for x, y in zip(found, found[1:]))
+    total = ordered.running(rows.where("t IS NOT NULL"), [], ["t"], "t", {"n": ("count", F.lit(1))}, buckets=30)
+    plain = rows.where("t IS NOT NULL").withColumn("n", F.row_number().over(Window.orderBy("t")).cast("long"))
+    assert total.select("t", "n").exceptAll(plain).count() == 0
+
+
 def test_windows_of_a_repeated_hour_stay_apart(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -18,7 +18,7 @@ from rillet.operators.windows import assign_window
 from rillet.plans.record_jobs import LINES, SIDE_ROUTE, SUBJECT
 from rillet.plans.stream_jobs import WATERMARK_DELAY_S
 from rillet.session import run_folder
-from rillet.sinks.custom import FolderStore, stored_rows, write_rows
+from rillet.sinks.custom import JobFolderStore, stored_rows, write_job
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.closing import closed_windows
 from rillet.streaming.sinks import to_batch_tables
@@ -203,10 +203,11 @@ def udf_rolling_reduce(spark: SparkSession, tables_dir: str, reduce=keep_max_sco
 
 def custom_sink_rows(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Well-formed file records written by a user row sink to ``store``, returned as the store reads
-    back: one row per line_id, however often and in whatever tasks it was written."""
+    back: one row per line_id, however often and in whatever tasks it was written.  The store shows the rows of
+    a job when all of them are written."""
     records = well_formed(read_table(spark, tables_dir, LINES), "line", ("line_id",))
     store = store or run_folder(spark, "custom_sink_rows")
-    write_rows(records, lambda: FolderStore(store))
+    write_job(records, JobFolderStore(store))
     return stored_rows(spark, store, records.schema, "line_id")
 
 

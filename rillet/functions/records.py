@@ -61,6 +61,23 @@ def parse_record_columns(line: str | Column) -> dict[str, Column]:
     }
 
 
+SEPARATORS = " \t\r\n\u3000\ufeff"
+FULL_WIDTH_DIGITS = "".join(chr(0xFF10 + digit) for digit in range(10))
+
+
+def repaired_record_columns(line: str | Column) -> dict[str, Column]:
+    """The fields of a line that only its formatting spoiled, all NULL for other lines.
+
+    Any run of white space separates fields, and a byte-order mark counts as such.  Scores may have full-width
+    digits and a fraction of zeros."""
+    spaces = f"[{SEPARATORS}]+"
+    fields = F.split(F.regexp_replace(_col(line), f"^{spaces}|{spaces}$", ""), spaces)
+    digits = F.regexp_replace(F.translate(F.get(fields, 2), FULL_WIDTH_DIGITS, "0123456789"), r"\.0+$", "")
+    score = F.when(F.size(fields) >= 4, score_of(digits))
+    found = {name: F.when(score.isNotNull(), F.get(fields, place)) for name, place in (("id", 0), ("name", 1), ("subject", 3))}
+    return {"id": found["id"], "name": found["name"], "score": score.cast("int"), "subject": found["subject"]}
+
+
 def parse_records(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per line: the ``keep`` columns, the four record fields, ``valid`` and ``reason``."""
     cols = parse_record_columns(line)

@@ -7,27 +7,75 @@ from pyspark.sql import functions as F
 
 from rillet.functions.codec import is_utf8
 from rillet.functions.records import parse_student, well_formed
+from rillet.operators.keyed import join_on_keys
 from rillet.operators.ordered import running
 from rillet.sources import messages as M
 from rillet.sources.tables import read_table
 
 
-def score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """From score files and topic stu, the times from and until which each student's score in a
-    subject held.  Of records of the same time the last counts: messages after lines."""
-    lines = well_formed(read_table(spark, tables_dir, "score_lines"), "line", ("line_id", "file_name", "line_no", "file_time"))
-    messages = M.parsed_messages(M.topic_records(
-        M.from_message_table(read_table(spark, tables_dir, "inbound_messages")), "stu")).where("valid")
+def _file_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    keep = ("line_id", "file_name", "line_no", "file_time")
+    return well_formed(read_table(spark, tables_dir, "score_lines"), "line", keep)
+
+
+def _message_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    messages = M.from_message_table(read_table(spark, tables_dir, "inbound_messages"))
+    return M.parsed_messages(M.topic_records(messages, "stu")).where("valid")
+
+
+def _scores_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of files and messages with their ``time`` and, for records of the same time, their ``place``."""
     fields = ["id", "subject", "score"]
     place = F.struct(
         F.lit(0).alias("source"), "file_name", F.col("line_no").cast("long").alias("first"), F.col("line_id").alias("second"))
-    records = lines.select(*fields, F.col("file_time").alias("time"), place.alias("place")).unionByName(messages.select(
-        *fields, F.col("timestamp").alias("time"), F.struct(
+    return _file_records(spark, tables_dir).select(*fields, F.col("file_time").alias("time"), place.alias("place")).unionByName(
+        _message_records(spark, tables_dir).select(*fields, F.col("timestamp").alias("time"), F.struct(
             F.lit(1).alias("source"), F.lit("").alias("file_name"),
             F.col("partition").cast("long").alias("first"), F.col("offset").alias("second")).alias("place")))
-    last = records.groupBy("id", "subject", F.unix_micros("time").alias("t")).agg(F.max_by("score", "place").alias("score"))
+
+
+def score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From score files and topic stu, the times from and until which each student's score in a
+    subject held.  Of records of the same time the last counts: messages after lines."""
+    last = _scores_by_time(spark, tables_dir).groupBy("id", "subject", F.unix_micros("time").alias("t")).agg(
+        F.max_by("score", "place").alias("score"))
     return periods_of_equal_values(last, ["id", "subject"], "t", "score").select(
-        *fields, F.timestamp_micros("t").alias("valid_from"), F.timestamp_micros("until").alias("valid_to"))
+        "id", "subject", "score", F.timestamp_micros("t").alias("valid_from"), F.timestamp_micros("until").alias("valid_to"))
+
+
+def rank_of_values(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: 1 plus the key's rows with a higher ``value``.  Rows are counted per value first, so only
+    the distinct values are put in order."""
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"), (-F.col(value).cast("long")).alias("_down"))
+    above = running(counts, keys, ["_down"], "_down", {"_above": ("sum", F.col("_rows"))}, frame="rows_before")
+    ranks = above.select(*keys, value, (F.coalesce("_above", F.lit(0)) + 1).alias(out))
+    return join_on_keys(df, ranks, [*keys, value])
+
+
+def exam_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the latest scores of files and topic stu, every student's rank in each subject and by total score.
+    Equal scores share a rank."""
+    latest = _scores_by_time(spark, tables_dir).groupBy("id", "subject").agg(F.max_by("score", F.struct("time", "place")).alias("score"))
+    totals = rank_of_values(latest.groupBy("id").agg(F.sum("score").alias("total")), [], "total", "total_rank")
+    ranked = rank_of_values(latest, ["subject"], "score", "subject_rank")
+    return join_on_keys(ranked, totals, ["id"]).select("id", "subject", "score", "subject_rank", "total", "total_rank")
+
+
+def score_changes_by_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every score that arrived by topic stu next to the one that files last gave the student in that subject
+    by then.  The last file record is a running maximum, so a student with many records is shared by many tasks."""
+    files = _file_records(spark, tables_dir).select(
+        "id", "subject", F.unix_micros("file_time").alias("t"),
+        F.struct("file_time", "file_name", "line_no", "line_id", "score").alias("file"))
+    messages = _message_records(spark, tables_dir).select(
+        "id", "subject", F.unix_micros("timestamp").alias("t"), F.struct("partition", "offset", "score").alias("message"))
+    both = files.unionByName(messages, allowMissingColumns=True)
+    found = running(both, ["id", "subject"], ["t"], "t", {"last": ("max", F.col("file"))}, frame="range").where("message IS NOT NULL")
+    score = F.col("message.score")
+    return found.select(
+        F.col("message.partition").alias("kafka_partition"), F.col("message.offset").alias("msg_offset"), "id", "subject",
+        score.alias("score"), F.col("last.line_id").alias("line_id"), F.col("last.score").alias("file_score"),
+        (score.cast("long") - F.col("last.score")).alias("change"))
 
 
 def periods_of_equal_values(df: DataFrame, keys: list[str], time: str, value: str) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.records import format_student, parse_records, well_formed
+from rillet.functions.records import format_student, parse_records, repaired_record_columns, well_formed
 from rillet.functions.text import equals_ignore_case
 from rillet.operators import partitioning as P
 from rillet.operators import records as R
 from rillet.operators.ordered import BUCKET, bucketed
 from rillet.sinks.console import print_rows
+from rillet.session import hadoop_path, run_folder
 from rillet.sources import messages as M
 from rillet.sources.tables import read_table
 
@@ -137,6 +138,24 @@ def labeled_source_print(spark: SparkSession, tables_dir: str, show: bool = Fals
     return R.union_all(files, generated)
 
 
+def repair_quarantined_lines(spark: SparkSession, tables_dir: str, records: str | None = None) -> DataFrame:
+    """Every malformed line of the score files with its record, if only the formatting spoiled it.
+
+    Repaired records are appended to the table in the folder ``records``, unless it has their line already, so the
+    job can run again.  Lines without a record stay in quarantine: those whose ``repaired`` is false."""
+    malformed = parse_records(_lines(spark, tables_dir), "line", ("line_id", "line")).where(~F.col("valid"))
+    fields = repaired_record_columns("line")
+    read = malformed.select("line_id", *[column.alias(name) for name, column in fields.items()])
+    found = read.select("line_id", F.col("score").isNotNull().alias("repaired"), "id", "name", "score", "subject")
+    records = records or run_folder(spark, "repaired_records")
+    repaired = found.where("repaired").drop("repaired")
+    files, path = hadoop_path(spark, records)
+    if files.exists(path):
+        repaired = repaired.join(spark.read.schema(repaired.schema).parquet(records).select("line_id"), "line_id", "left_anti")
+    repaired.write.mode("append").parquet(records)
+    return found
+
+
 def topic_messages(spark: SparkSession, tables_dir: str, topic: str = RECORD_TOPIC) -> DataFrame:
     """The stored message table as Kafka records of ``topic``, each message once."""
     return M.topic_records(M.from_message_table(read_table(spark, tables_dir, MESSAGES)), topic)

@@ -68,6 +68,16 @@ def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.count_tokens(_words(spark, tables_dir, keep=("file_name",)), ("file_name", "word"))
 
 
+def word_weights_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of every file with how telling it is there: its occurrences times the logarithm of the share of
+    files without it (all files by those that hold it)."""
+    total = read_table(spark, tables_dir, WORD_LINES).select("file_name").distinct().count()
+    counts = word_count_by_file(spark, tables_dir)
+    holding = counts.groupBy(F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("files"))
+    weight = F.col("count") * F.log(F.lit(total) / F.col("files"))
+    return counts.join(holding, F.col("word") == F.col("_word")).select("file_name", "word", "count", "files", weight.alias("weight"))
+
+
 def word_count_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token occurrence with the count of that token so far, in file order."""
     words = _words(spark, tables_dir, keep=("line_id", "file_time", "file_name", "line_no"))
@@ -116,3 +126,7 @@ RUNNING_WORD_COUNT_SQL = (
 DISTINCT_WORDS_BY_FILE_SQL = (
     f"SELECT file_name, count(DISTINCT word)::BIGINT AS distinct_words FROM ({_TOKENS_SQL}) GROUP BY file_name"
 )
+WORD_WEIGHTS_SQL = (
+    f"SELECT *, count * ln((SELECT count(DISTINCT file_name) FROM word_lines) / files) AS weight FROM ("
+    f"SELECT *, count(*) OVER (PARTITION BY word) AS files FROM ({WORD_COUNT_BY_FILE_SQL}))"
+)

@@ -22,7 +22,8 @@ from rillet.operators import delta as D
 from rillet.operators import lateness as L
 from rillet.operators.keyed import join_on_keys
 from rillet.operators.ordered import BUCKET, bucketed
-from rillet.streaming.table_state import BATCH, earlier_state, hadoop_path, latest_snapshot, save_changes, write_state
+from rillet.session import hadoop_path
+from rillet.streaming.table_state import BATCH, earlier_state, latest_snapshot, save_changes, write_state
 
 _LONG_AGO = -(2**62)
 

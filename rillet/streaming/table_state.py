@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from rillet.operators.keyed import join_on_keys
 from rillet.operators.ordered import running
+from rillet.session import hadoop_path
 
 BATCH = "batch_id"
 WHOLE_EVERY = 20
@@ -44,12 +45,6 @@ def _combine(kind: str, before: Column, now: Column) -> Column:
 _written: set[tuple[str, int]] = set()  # (folder, batch) of the state that this process wrote
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """The file system of ``path`` and its path object there."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
-
-
 def write_state(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Write a batch's state to ``folder``, replacing that of an earlier attempt."""
     rows.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")

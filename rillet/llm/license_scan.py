@@ -1,8 +1,9 @@
 """License notices in texts, by an exact set-similarity join of text blocks and notice templates.
 
-A text is cut into overlapping blocks of words, so that every passage as long as the longest template
-lies whole in one block.  A block meets a template when it contains at least the template's share of
-its distinct words.  To find these pairs without comparing all:
+Templates of similar length are searched together.  For each such group a text is cut into overlapping
+blocks of words, so that every passage as long as the group's longest template lies whole in one block.
+A block meets a template when it contains at least the template's share of its distinct words.  To find
+these pairs without comparing all:
 
 * the templates' words are ordered from globally rarest to most frequent, counted over all texts;
 * a block that meets a template must contain one of its few rarest words (its *prefix*);
@@ -22,8 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm import license_texts
 from rillet.llm.words import PLAIN
 
+SHORT_WORDS = 32  # templates up to this length share one block size; from there each doubling has its own
+
 
 class Template(NamedTuple):
     """A notice to find.  A ``phrase`` must stand word for word; else ``share`` of its words do."""
@@ -33,6 +37,10 @@ class Template(NamedTuple):
     share: float = 0.9
     phrase: bool = False
 
+    @property
+    def words(self) -> list[bytes]:
+        return self.text.encode().translate(PLAIN).split()
+
 
 TEMPLATES = (
     Template("cc-by", "cc by", 1.0, True),
@@ -49,15 +57,21 @@ TEMPLATES = (
     Template("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
     Template("cc-by-sa-4.0", "licensed under cc by sa 4 0"),
     Template("cc0", "dedicated to the public domain under cc0"),
+    Template("mit", license_texts.MIT),
+    Template("bsd", license_texts.BSD_2_CLAUSE),
+    Template("isc", license_texts.ISC),
+    Template("apache-2.0", license_texts.APACHE_2_NOTICE),
+    Template("gpl", license_texts.GPL_3_NOTICE),
+    Template("mpl-2.0", license_texts.MPL_2_NOTICE),
 )
 
 
 class _Index:
-    """Templates in global word order, reachable by the words of their prefixes."""
+    """Templates of similar length in global word order, reachable by the words of their prefixes."""
 
     def __init__(self, templates: Sequence[Template], frequency: dict[bytes, int]):
         self.templates = templates
-        self.phrases = [t.text.encode().split() for t in templates]
+        self.phrases = [t.words for t in templates]
         self.words = [sorted(set(p), key=lambda w: (frequency.get(w, 0), w)) for p in self.phrases]
         self.rank = {w: i for i, w in enumerate(sorted(set().union(*self.phrases), key=lambda w: (frequency.get(w, 0), w)))}
         self.needed = [math.ceil(t.share * len(w) - 1e-9) for t, w in zip(templates, self.words)]
@@ -85,7 +99,7 @@ class _Index:
         return matches
 
     def find(self, words: list[bytes]) -> list[dict]:
-        """All matches of a text: phrases at each place where they stand, notices at their block."""
+        """All matches in a text: phrases at each place where they stand, notices at their block."""
         if self.prefixes.keys().isdisjoint(words):
             return []
         found, phrases = [], set()
@@ -108,6 +122,14 @@ class _Index:
         return found
 
 
+def _by_length(templates: Sequence[Template]) -> list[list[Template]]:
+    """Groups of templates that can share a block size: a long block would hold the words of a short notice by chance."""
+    groups = defaultdict(list)
+    for template in templates:
+        groups[(max(SHORT_WORDS, len(template.words)) - 1).bit_length()].append(template)
+    return list(groups.values())
+
+
 def _texts(docs: DataFrame, text: str, *others: str) -> DataFrame:
     return docs.select(*[F.col(c) for c in others], F.col(text).cast("binary").alias("_text"))
 
@@ -136,19 +158,23 @@ def find_licenses(
     """One row per row of ``docs``: its id, ``n_words`` and ``matches``, an array of struct<label,
     phrase, start, words, share> with places in words from 0.
 
-    A null text has no words.  Repeated rows each get their result.  Other columns are ignored.
+    A null text has no words, and a very long one is searched whole.  Repeated rows each get their result, and an
+    empty table gives no rows.  Other columns are ignored.
     """
-    vocabulary = set(" ".join(t.text for t in templates).encode().split())
-    index = _Index(templates, word_frequencies(docs, vocabulary, text))
+    frequency = word_frequencies(docs, set().union(*[t.words for t in templates]), text)
+    indexes = [_Index(group, frequency) for group in _by_length(templates)]
     match = pa.struct([
         ("label", pa.string()), ("phrase", pa.bool_()), ("start", pa.int64()), ("words", pa.int64()), ("share", pa.float64())
     ])
 
+    def find(words: list[bytes]) -> list[dict]:
+        return [found for index in indexes for found in index.find(words)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(value.as_py() or b"").translate(PLAIN).split() for value in batch.column("_text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(doc_id), pa.array(map(len, texts), pa.int64()), pa.array(map(index.find, texts), pa.list_(match))],
+                [batch.column(doc_id), pa.array(map(len, texts), pa.int64()), pa.array(map(find, texts), pa.list_(match))],
                 names=[doc_id, "n_words", "matches"],
             )
 

@@ -12,13 +12,12 @@ from rillet.sources.tables import read_table
 
 
 def student_id_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Student ids that the score files record under more than one name: the id, its distinct
-    names (sorted) and its number of records.  An id should keep one name."""
+    """Student ids that the score files record under more than one name: one row per id and name,
+    with its number of records.  An id should keep one name."""
     records = well_formed(read_table(spark, tables_dir, "score_lines"), "line", ())
-    per_id = records.groupBy("id").agg(
-        F.array_sort(F.collect_set("name")).alias("names"), F.count(F.lit(1)).alias("records")
-    )
-    return per_id.where(F.size("names") > 1)
+    per_name = records.groupBy("id", "name").agg(F.count(F.lit(1)).alias("records"))
+    mixed_up = per_name.groupBy("id").agg(F.count(F.lit(1)).alias("names")).where("names > 1")
+    return per_name.join(mixed_up, "id", "left_semi")
 
 
 def lateness_report(spark: SparkSession, tables_dir: str, size_s: float = 5, lateness_s: float = 2) -> DataFrame:
@@ -53,11 +52,11 @@ def subject_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB statements stating the same results, used by the tests.
 ID_NAME_CONFLICTS_SQL = (
-    "SELECT id, list_sort(list(DISTINCT name)) AS names, count(*)::BIGINT AS records FROM ("
+    "SELECT id, name, count(*)::BIGINT AS records FROM ("
     "SELECT f[1] AS id, f[2] AS name FROM (SELECT CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[] "
     "ELSE string_split(rtrim(line, ' '), ' ') END AS f FROM score_lines) WHERE len(f) >= 4 AND "
     "coalesce(regexp_full_match(f[3], '[+-]?[0-9]+'), false) AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL) "
-    "GROUP BY id HAVING count(DISTINCT name) > 1"
+    "GROUP BY id, name QUALIFY count(*) OVER (PARTITION BY id) > 1"
 )
 LATENESS_REPORT_SQL = (
     "SELECT subject, make_timestamp((t // 3600000000) * 3600000000) AS window_start, "

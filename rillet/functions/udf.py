@@ -89,13 +89,14 @@ def scan_sorted(
     order: Sequence[str],
     scan: Callable[[pd.DataFrame, np.ndarray, Any], tuple[list, Any]],
     returns: StructType,
+    finish: Callable[[Any], list] | None = None,
 ) -> DataFrame:
     """Run a state machine over each key's rows in ``order`` without holding a key in memory.
 
     Rows are shuffled by key and sorted within partitions; ``scan(rows, new_key, state)`` gets
     each Arrow batch, a boolean array marking rows that start a new key, and the state left by
-    the previous batch, and returns ``(records, state)``.  Memory is one batch, however large a
-    key is."""
+    the previous batch, and returns ``(records, state)``.  ``finish`` turns the state left by a
+    partition's last batch into its last records.  Memory is one batch, however large a key is."""
     keys, order = list(keys), list(order)
     d = df.repartition(_python_partitions(df), *keys).sortWithinPartitions(*keys, *order)
 
@@ -112,6 +113,8 @@ def scan_sorted(
             last_key = _key_of(tuple(pdf[c].iloc[-1] for c in keys))
             if rows:
                 yield _frame(rows, returns)
+        if finish and last_key is not None:
+            yield _frame(finish(state), returns)
 
     return d.mapInPandas(run, returns)
 
@@ -276,26 +279,29 @@ def reduce_by_key(
     in parallel, then the slice results are folded in slice order, so no key is gathered whole.
     ``returns`` lists the fields ``fn`` produces; ``key`` must be one of them.
     """
-    names = returns.fieldNames()
-    d = with_order_bucket(df.select(*dict.fromkeys([*names, order])), order)
-    partial_schema = StructType([*returns.fields, StructField(BUCKET, d.schema[BUCKET].dataType)])
+    d = with_order_bucket(df.select(*dict.fromkeys([*returns.fieldNames(), order])), order)
+    return _folded(_folded(d, [key, BUCKET], order, fn, returns), [key], BUCKET, fn, returns).drop(BUCKET)
 
-    def fold_slice(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        acc = None
-        for row in pdf[names].to_dict("records"):
-            acc = row if acc is None else fn(acc, row)
-        return _frame([(*(acc[n] for n in names), pdf[BUCKET].iloc[0])], partial_schema)
 
-    def fold_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET, kind="stable")
-        acc = None
-        for row in pdf[names].to_dict("records"):
-            acc = row if acc is None else fn(acc, row)
-        return _frame([tuple(acc[n] for n in names)], returns)
+def _folded(df: DataFrame, keys: Sequence[str], order: str, fn: Callable[[dict, dict], dict], fields: StructType) -> DataFrame:
+    """One row per ``keys``: the ``fields`` of their rows folded in ``order``, and the last row's slice.  A worker
+    holds the value so far, not the rows."""
+    names = fields.fieldNames()
+    returns = StructType([*fields.fields, df.schema[BUCKET]])
 
-    partials = d.groupBy(key, BUCKET).applyInPandas(fold_slice, partial_schema)
-    return partials.groupBy(key).applyInPandas(fold_key, returns)
+    def fold(pdf: pd.DataFrame, new_key: np.ndarray, state: tuple | None) -> tuple[list, tuple | None]:
+        done = []
+        for row, bucket, new in zip(pdf[names].to_dict("records"), pdf[BUCKET], new_key):
+            if new and state is not None:
+                done += finish(state)
+            state = (row if new else fn(state[0], row), bucket)
+        return done, state
+
+    def finish(state: tuple) -> list:
+        value, bucket = state
+        return [(*(value[n] for n in names), bucket)]
+
+    return scan_sorted(df, keys, [order], fold, returns, finish)
 
 
 def rolling_reduce(

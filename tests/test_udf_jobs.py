@@ -9,6 +9,7 @@ from rillet.plans import text_jobs as T
 from rillet.plans import udf_jobs as J
 from tests.compare import assert_same, duck_rows, rows_of
 from tests.models import delta_emissions
+from tests.test_plans import _plan as plan_of
 
 
 def test_map_equals_builtin_parser(spark, tables_dir):
@@ -56,6 +57,32 @@ def test_reduce_in_many_slices(spark, duck, tables_dir):
         spark.conf.unset("rillet.ordered.rowsPerBucket")
 
 
+def test_folds_hold_no_group_in_memory(spark, tables_dir):
+    """Rows reach the reduce function batch by batch; a Python worker that gets whole groups grows with them."""
+    assert "FlatMapGroupsInPandas" not in plan_of(J.udf_reduce_subject(spark, tables_dir))
+
+
+def test_fold_keeps_order_across_batches(spark):
+    from pyspark.sql.types import StructType
+
+    from rillet.functions import udf as U
+
+    def joined(a, b):
+        return {"k": b["k"], "text": a["text"] + b["text"]}
+
+    rows = [(k, chr(97 + i), i) for i in range(26) for k in (None, "a", "b")] + [("once", "z", 5)]
+    df = spark.createDataFrame(rows, "k string, text string, i long").repartition(5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    spark.conf.set("rillet.ordered.rowsPerBucket", "20")
+    try:
+        got = rows_of(U.reduce_by_key(df, "k", "i", joined, StructType.fromDDL("k string, text string")))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        spark.conf.unset("rillet.ordered.rowsPerBucket")
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    assert_same(got, [(None, letters), ("a", letters), ("b", letters), ("once", "z")], "joined letters")
+
+
 def test_average_merge_adds_both_sides():
     a = J.Average()
     assert a.result(a.merge((10.0, 1), (20.0, 3))) == (4, 7.5)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +87,20 @@ def test_evict_by_duration_and_predicate(spark):
     assert (odd_gone.records, odd_gone.score_sum) == (2, 6)
     both = E.evict(df, ["k"], "time", 60, "seq", "v", keep_last=2, drop_where=F.col("v") == 5).first()
     assert both.score_sum == 7
+
+
+def test_session_ends_take_running_minima_only(spark):
+    """A frame that moves along with each row is computed anew for it, which takes a busy name's rows squared."""
+    rows = [(k, t, w) for k in (None, "a", "b") for t, w in zip(range(0, 3000, 37), (i * 7919 % 3100 for i in range(99)))]
+    moments = spark.createDataFrame(rows, "k string, s long, w long").selectExpr("k", "s * 1000000 AS _t", "w * 1000000 AS _wm", "1L AS records")
+    numbered = L.numbered_sessions(moments, "k", 100)
+    want = []
+    for key in (None, "a", "b"):
+        mine, session = [(t, w) for k, t, w in rows if k == key], 0
+        for t, _ in mine:
+            want.append((key, t * 10**6, session))
+            session += all(w >= t + 100 for u, w in mine if t < u <= t + 100)
+    assert_same(rows_of(numbered, ["k", "_t", "session"]), want, "numbered sessions")
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+), ", plan)
+    assert frames and set(frames) == {"unboundedpreceding$()"}

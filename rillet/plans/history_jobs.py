@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.codec import is_utf8
 from rillet.functions.records import parse_student, well_formed
 from rillet.operators.keyed import join_on_keys
-from rillet.operators.ordered import running
+from rillet.operators.ordered import rows_per_bucket, running
 from rillet.sources import messages as M
 from rillet.sources.tables import read_table
 
@@ -80,8 +80,26 @@ def score_changes_by_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def periods_of_equal_values(df: DataFrame, keys: list[str], time: str, value: str) -> DataFrame:
     """Only the rows that change a key's ``value``, with ``until``: the time of the key's next change.
-    Times are integers, unique per key.  The neighbours are found by running maxima, so a key with
-    many rows is shared by many tasks."""
+    Times are integers, unique per key.  Keys are put in order whole, in one shuffle, except those with more
+    rows than an order bucket holds: they are shared by many tasks."""
+    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_bucket(df)).select(*keys)
+    found = large.collect()  # at most one key per bucket's worth of rows
+    if not found:
+        return _periods_of_whole_keys(df, keys, time, value)
+    large = F.broadcast(df.sparkSession.createDataFrame(found, large.schema))
+    rest = _periods_of_whole_keys(join_on_keys(df, large, keys, "left_anti"), keys, time, value)
+    return rest.unionByName(_periods_of_large_keys(join_on_keys(df, large, keys, "left_semi"), keys, time, value))
+
+
+def _periods_of_whole_keys(df: DataFrame, keys: list[str], time: str, value: str) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(time)
+    before = df.withColumn("_before", F.lag(F.struct(value)).over(in_order))
+    changed = before.where(F.col("_before").isNull() | ~F.col("_before")[value].eqNullSafe(F.col(value))).drop("_before")
+    return changed.withColumn("until", F.lead(time).over(in_order))
+
+
+def _periods_of_large_keys(df: DataFrame, keys: list[str], time: str, value: str) -> DataFrame:
+    """The neighbours are found by running maxima, which cut a key into slices."""
     before = running(df, keys, [time], time, {"_before": ("max", F.struct(time, value))}, frame="rows_before")
     changed = before.where(~F.col("_before")[value].eqNullSafe(F.col(value)) | F.col("_before").isNull()).drop("_before")
     backwards = changed.withColumn("_back", -F.col(time))

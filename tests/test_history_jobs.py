@@ -17,6 +17,7 @@ from rillet.plans import lateness_jobs as J
 from rillet.plans import stream_jobs as S
 from rillet.sinks.custom import FolderStore, RowWriter, stored_rows, write_rows
 from tests.compare import assert_same, duck_rows, rows_of
+from tests.test_plans import _plan as plan_of
 
 
 def _scores(spark, rows):
@@ -59,6 +60,28 @@ def test_history_keeps_changes_only(spark):
         [("a", 1, 5, 3), ("a", 3, 7, 4), ("a", 4, 5, None), (None, 1, 5, None)], key=str)
 
 
+def test_history_puts_small_keys_in_order_at_once(spark):
+    """One shuffle serves both neighbours of a row; only a key too large for a task is cut into slices."""
+    rows = [(k, t, t * 7919 % 11 // 4) for k, n in (("a", 40), ("b", 9), (None, 35), ("c", 1)) for t in range(n)]
+    df = spark.createDataFrame(rows, "id string, t long, score int")
+    whole = H.periods_of_equal_values(df, ["id"], "t", "score")
+    assert plan_of(whole).count("Arguments: hashpartitioning") == 1
+    spark.conf.set("rillet.ordered.rowsPerBucket", "10")
+    try:
+        sliced = H.periods_of_equal_values(df, ["id"], "t", "score")
+        got = rows_of(sliced, whole.columns)
+        assert "_order_bucket" in plan_of(sliced)
+    finally:
+        spark.conf.unset("rillet.ordered.rowsPerBucket")
+    want = []
+    for key in ("a", "b", None, "c"):
+        mine = [(t, s) for k, t, s in rows if k == key]
+        kept = [(t, s) for i, (t, s) in enumerate(mine) if not i or mine[i - 1][1] != s]
+        want += [(key, t, s, kept[i + 1][0] if i + 1 < len(kept) else None) for i, (t, s) in enumerate(kept)]
+    assert_same(rows_of(whole, ["id", "t", "score", "until"]), want, "whole keys")
+    assert_same(got, rows_of(whole), "sliced keys")
+
+
 def test_history_periods_join_up(spark, tables_dir):
     periods = {}
     for r in H.score_history(spark, tables_dir).collect():

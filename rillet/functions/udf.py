@@ -314,45 +314,37 @@ def rolling_reduce(
     fold of the slices before it.  ``earlier`` holds one value per key to start from."""
     names = returns.fieldNames()
     d = with_order_bucket(df.select(*dict.fromkeys([*names, order])), order)
-    slice_type = StructField(BUCKET, IntegerType())
-    partial_schema = StructType([*returns.fields, slice_type])
     out_schema = StructType([df.schema[order], *returns.fields])
+    before = {f"_before_{n}": n for n in names}
     start_schema = StructType([
-        returns[key], slice_type, *[StructField(f"_before_{n}", returns[n].dataType) for n in names],
+        returns[key], StructField(BUCKET, IntegerType()), *[StructField(b, returns[n].dataType) for b, n in before.items()],
     ])
 
-    def fold(acc: dict | None, row: dict) -> dict:
-        return row if acc is None else fn(acc, row)
-
-    def fold_slice(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = None
-        for row in pdf.sort_values(order, kind="stable")[names].to_dict("records"):
-            acc = fold(acc, row)
-        return _frame([(*(acc[n] for n in names), pdf[BUCKET].iloc[0])], partial_schema)
-
-    def starts_of(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc, out = None, []
-        for row in pdf.sort_values(BUCKET, kind="stable").to_dict("records"):
-            if acc is not None:
-                out.append((row[key], row[BUCKET], *(acc[n] for n in names)))
-            acc = fold(acc, {n: row[n] for n in names})
-        return _frame(out, start_schema)
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = {n: pdf[f"_before_{n}"].iloc[0] for n in names} if pdf["_started"].iloc[0] else None
+    def starts_of(pdf: pd.DataFrame, new_key: np.ndarray, acc: dict | None) -> tuple[list, dict | None]:
         out = []
-        for row in pdf.sort_values(order, kind="stable")[[order, *names]].to_dict("records"):
-            at = row.pop(order)
-            acc = fold(acc, row)
+        for row, bucket, new in zip(pdf[names].to_dict("records"), pdf[BUCKET], new_key):
+            if not new:
+                out.append((row[key], bucket, *(acc[n] for n in names)))
+            acc = row if new else fn(acc, row)
+        return out, acc
+
+    def scan(pdf: pd.DataFrame, new_slice: np.ndarray, acc: dict | None) -> tuple[list, dict | None]:
+        out = []
+        starts = iter(pdf.loc[new_slice, ["_started", *before]].to_dict("records"))
+        for row, at, new in zip(pdf[names].to_dict("records"), pdf[order], new_slice):
+            if new:
+                start = next(starts)
+                acc = {n: start[b] for b, n in before.items()} if start["_started"] else None
+            acc = row if acc is None else fn(acc, row)
             out.append((at, *(acc[n] for n in names)))
-        return _frame(out, out_schema)
+        return out, acc
 
-    partials = d.groupBy(key, BUCKET).applyInPandas(fold_slice, partial_schema)
+    partials = _folded(d, [key, BUCKET], order, fn, returns)
     if earlier is not None:
         partials = partials.unionByName(earlier.select(*names, F.lit(-1).alias(BUCKET)))
-    starts = partials.groupBy(key).applyInPandas(starts_of, start_schema).withColumn("_started", F.lit(True))
+    starts = scan_sorted(partials, [key], [BUCKET], starts_of, start_schema).withColumn("_started", F.lit(True))
     rows = join_on_keys(d, starts, [key, BUCKET]).withColumn("_started", F.coalesce("_started", F.lit(False)))
-    return rows.groupBy(key, BUCKET).applyInPandas(scan, out_schema)
+    return scan_sorted(rows, [key, BUCKET], [order], scan, out_schema)
 
 
 class Accumulator:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from rillet.functions import udf as U
 from rillet.plans import record_jobs as R
 from rillet.plans import text_jobs as T
 from rillet.plans import udf_jobs as J
@@ -60,13 +61,12 @@ def test_reduce_in_many_slices(spark, duck, tables_dir):
 def test_folds_hold_no_group_in_memory(spark, tables_dir):
     """Rows reach the reduce function batch by batch; a Python worker that gets whole groups grows with them."""
     assert "FlatMapGroupsInPandas" not in plan_of(J.udf_reduce_subject(spark, tables_dir))
+    records = spark.read.parquet(f"{tables_dir}/score_records.parquet")
+    rolled = U.rolling_reduce(records, "subject", "arrival_seq", J.keep_max_score, J.REDUCED_SCHEMA)
+    assert "FlatMapGroupsInPandas" not in plan_of(rolled)
 
 
 def test_fold_keeps_order_across_batches(spark):
-    from pyspark.sql.types import StructType
-
-    from rillet.functions import udf as U
-
     def joined(a, b):
         return {"k": b["k"], "text": a["text"] + b["text"]}
 
@@ -74,13 +74,17 @@ def test_fold_keeps_order_across_batches(spark):
     df = spark.createDataFrame(rows, "k string, text string, i long").repartition(5)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
     spark.conf.set("rillet.ordered.rowsPerBucket", "20")
+    earlier = spark.createDataFrame([("a", "<"), ("gone", "-")], "k string, text string")
     try:
-        got = rows_of(U.reduce_by_key(df, "k", "i", joined, StructType.fromDDL("k string, text string")))
+        got = rows_of(U.reduce_by_key(df, "k", "i", joined, earlier.schema))
+        rolled = rows_of(U.rolling_reduce(df, "k", "i", joined, earlier.schema, earlier))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
         spark.conf.unset("rillet.ordered.rowsPerBucket")
     letters = "abcdefghijklmnopqrstuvwxyz"
     assert_same(got, [(None, letters), ("a", letters), ("b", letters), ("once", "z")], "joined letters")
+    so_far = [(i, k, (k == "a") * "<" + letters[: i + 1]) for i in range(26) for k in (None, "a", "b")]
+    assert_same(rolled, [*so_far, (5, "once", "z")], "letters so far")
 
 
 def test_average_merge_adds_both_sides():

@@ -521,13 +521,15 @@ def kafka_sink_exactly_once(spark: SparkSession, tables_dir: str, run_dir: str |
     return spark.read.parquet(log).select("topic", "key", "value")
 
 
-def lateness_stream(spark: SparkSession, stream: DataFrame, run: str, size_s: float = 5, lateness_s: float = 2):
+def lateness_stream(spark: SparkSession, stream: DataFrame, run: str, size_s: float = 5, lateness_s: float = 2,
+                    steps: tuple[str, ...] = ()):
     """Start the allowed-lateness job on a record stream; firings and too-late rows go to
-    ``<run>/firings`` and ``<run>/late``, state and progress under ``run``."""
+    ``<run>/firings`` and ``<run>/late``, state and progress under ``run``.  The watermark advances after
+    each arrival step: rows of a micro-batch that agree in the columns ``steps``, taken in their order."""
 
     def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         return SL.lateness_outputs(batch, batch_id, f"{run}/state", ["subject"], "event_time", "arrival_seq",
-                                   "score", size_s, lateness_s)
+                                   "score", size_s, lateness_s, steps)
 
     folders = {"firings": f"{run}/firings", "late": f"{run}/late"}
     return SS.to_batch_tables(stream, outputs, folders, f"{run}/ck")
@@ -535,10 +537,12 @@ def lateness_stream(spark: SparkSession, stream: DataFrame, run: str, size_s: fl
 
 def allowed_lateness_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The record stream with 5-second windows and 2 seconds of allowed lateness, the watermark
-    advancing between micro-batches: window firings and corrections (too-late rows go to the
-    ``late`` folder of the run).  Results follow the micro-batch boundaries."""
+    advancing from file to file: window firings and corrections (too-late rows go to the ``late``
+    folder of the run).  A micro-batch takes many files, so the results do not depend on its size."""
     run = run_dir or run_folder(spark, "allowed_lateness_stream")
-    _finish(lateness_stream(spark, stream_table(spark, tables_dir, "score_records", max_files_per_trigger=1), run))
+    stream = stream_table(spark, tables_dir, "score_records", max_bytes_per_trigger=2**30)
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    _finish(lateness_stream(spark, stream.withColumn("_file", file), run, steps=("_file",)))
     return spark.read.parquet(f"{run}/firings").drop(SS.BATCH)
 
 

@@ -1,10 +1,10 @@
 """Allowed lateness on a stream: window firings, corrections for late rows and a side output of
-rows too late, with the watermark advancing between micro-batches.
+rows too late, with the watermark advancing between arrival steps.
 
-Every micro-batch is one arrival step.  Its rows are classified against the watermark left by the
-earlier batches (the largest event time seen so far): on time before the window end, accepted
-late before end plus lateness, too late after.  Open windows and the watermark are kept as
-snapshots per batch id in a state folder, so a replayed batch recomputes the same outputs.
+A micro-batch is one arrival step, or several, such as its files.  Rows are classified against the
+watermark left by the earlier steps (the largest event time seen so far): on time before the window
+end, accepted late before end plus lateness, too late after.  Open windows and the watermark are kept
+as snapshots per batch id in a state folder, so a replayed batch recomputes the same outputs.
 
 Per batch the job emits
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
@@ -40,8 +40,10 @@ def lateness_outputs(
     value: str,
     size_s: float,
     lateness_s: float,
+    steps: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """The ``firings`` and ``late`` outputs of one micro-batch; writes the new state snapshots."""
+    """The ``firings`` and ``late`` outputs of one micro-batch; writes the new state snapshots.  Rows that
+    agree in the columns ``steps`` arrive in one step, and steps follow the order of those columns."""
     keys = list(keys)
     spark = batch.sparkSession
     size, late_us = int(size_s * SECOND), int(lateness_s * SECOND)
@@ -58,39 +60,37 @@ def lateness_outputs(
 
     d = batch.where(F.col(time).isNotNull()).withColumn("_t", F.unix_micros(time))
     d = d.withColumn("_ws", F.floor(F.col("_t") / size) * size).withColumn("_we", F.col("_ws") + size)
-    wm_col = F.lit(wm).cast("long")
-    status = (F.when(wm_col.isNull() | (wm_col < F.col("_we")), F.lit("on_time"))
-              .when(wm_col < F.col("_we") + late_us, F.lit("late")).otherwise(F.lit("too_late")))
+    d = _with_step_watermark(d, steps, wm)
+    status = (F.when(F.col("_wm").isNull() | (F.col("_wm") < F.col("_we")), F.lit("on_time"))
+              .when(F.col("_wm") < F.col("_we") + late_us, F.lit("late")).otherwise(F.lit("too_late")))
     d = d.withColumn("status", status)
     part = [*keys, "_ws", "_we"]
 
-    late_rows = d.where(F.col("status") == "too_late").select(*batch.columns)
+    late_rows = d.where(F.col("status") == "too_late").select(*[c for c in batch.columns if c not in steps])
     accepted = d.where(F.col("status") != "too_late")
+    is_late = F.col("status") == "late"
     now = accepted.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_c"), F.sum(value).cast("long").alias("_s"),
-        F.count_if(F.col("status") == "late").cast("int").alias("_l"),
+        F.count_if(~is_late).alias("_c"), F.sum(F.when(~is_late, F.col(value))).cast("long").alias("_s"),
+        F.count_if(is_late).cast("int").alias("_l"), F.sum(F.when(is_late, F.col(value))).cast("long").alias("_ls"),
     )
-    before = windows.select(*part, F.col("records").alias("_pc"), F.col("score_sum").alias("_ps"),
-                            F.col("late_fired").alias("_pl"), F.col("fired").alias("_pf"))
-
-    late = accepted.where(F.col("status") == "late")
-    late = running(late, part, [order], order, {"_k": ("count", F.lit(1)), "_rs": ("sum", F.col(value))})
-    late = join_on_keys(late, before, part)
-    add = F.when(F.col("_rs").isNull() & F.col("_ps").isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("_rs"), F.lit(0)) + F.coalesce(F.col("_ps"), F.lit(0)))
+    merged = _merge(now, windows, part)
+
+    late = accepted.where(is_late)
+    late = running(late, part, ["_step", order], "_step", {"_k": ("count", F.lit(1)), "_rs": ("sum", F.col(value))})
+    late = join_on_keys(late, merged.select(*part, "_base", "_base_sum", "_base_late"), part)
     refire = late.select(
         *keys, F.timestamp_micros("_ws").alias("window_start"), F.timestamp_micros("_we").alias("window_end"),
-        (F.coalesce(F.col("_pl"), F.lit(0)) + F.col("_k")).cast("int").alias("firing"),
-        (F.coalesce(F.col("_pc"), F.lit(0)) + F.col("_k")).alias("records"), add.cast("long").alias("score_sum"),
+        (F.col("_base_late") + F.col("_k")).cast("int").alias("firing"),
+        (F.col("_base") + F.col("_k")).alias("records"), _total("_base_sum", "_rs").cast("long").alias("score_sum"),
     )
 
-    merged = _merge(now, before, part)
     new_wm = d.agg(F.max("_t")).first()[0]
     new_wm = wm if new_wm is None else (new_wm if wm is None else max(wm, new_wm))
-    closes = (~F.col("fired")) & (F.col("_we") <= F.lit(new_wm)) & (F.col("records") > F.col("late_fired"))
+    # A window that has not fired has no late rows from earlier batches, so the base holds its on-time rows.
+    closes = (~F.col("fired")) & (F.col("_we") <= F.lit(new_wm)) & (F.col("_base") > 0)
     first = merged.where(closes).select(
         *keys, F.timestamp_micros("_ws").alias("window_start"), F.timestamp_micros("_we").alias("window_end"),
-        F.lit(0).alias("firing"), "records", "score_sum",
+        F.lit(0).alias("firing"), F.col("_base").alias("records"), F.col("_base_sum").alias("score_sum"),
     ) if new_wm is not None else spark.createDataFrame([], refire.schema)
     state = merged
     if new_wm is not None:
@@ -101,18 +101,37 @@ def lateness_outputs(
     return {"firings": first.unionByName(refire), "late": late_rows}
 
 
+def _with_step_watermark(d: DataFrame, steps: Sequence[str], wm: int | None) -> DataFrame:
+    """Add ``_step``, the number of each row's arrival step in the batch, and ``_wm``, the watermark before it;
+    ``wm`` is the one before the batch.  Only one row per step is put in order."""
+    seen = F.lit(wm).cast("long")
+    if not steps:
+        return d.withColumns({"_step": F.lit(1), "_wm": seen})
+    in_order = Window.orderBy(*steps)
+    tops = d.groupBy(*steps).agg(F.max("_t").alias("_top")).select(
+        *steps, F.row_number().over(in_order).alias("_step"),
+        F.greatest(seen, F.max("_top").over(in_order.rowsBetween(Window.unboundedPreceding, -1))).alias("_wm"))
+    return join_on_keys(d, F.broadcast(tops), steps)
+
+
+def _total(a: str, b: str) -> Column:
+    """The sum of two totals, where NULL stands for no values."""
+    return F.coalesce(F.col(a) + F.col(b), F.col(a), F.col(b))
+
+
 def _merge(now: DataFrame, before: DataFrame, part: list[str]) -> DataFrame:
-    """Window state after the batch: earlier totals plus this batch's accepted rows."""
-    keys_now = now.select(*part)
-    kept = before.join(keys_now, on=[before[c].eqNullSafe(keys_now[c]) for c in part], how="left_anti")
-    touched = join_on_keys(now, before, part)
-    total = F.when(F.col("_s").isNull() & F.col("_ps").isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("_s"), F.lit(0)) + F.coalesce(F.col("_ps"), F.lit(0)))
-    touched = touched.select(
-        *part, (F.coalesce(F.col("_pc"), F.lit(0)) + F.col("_c")).alias("records"), total.cast("long").alias("score_sum"),
-        (F.coalesce(F.col("_pl"), F.lit(0)) + F.col("_l")).cast("int").alias("late_fired"),
-        F.coalesce(F.col("_pf"), F.lit(False)).alias("fired"),
+    """Window state after the batch: earlier totals plus this batch's accepted rows.  ``_base``, ``_base_sum`` and
+    ``_base_late`` leave out the late rows of this batch."""
+    was = before.select(*part, F.col("records").alias("_pc"), F.col("score_sum").alias("_ps"),
+                        F.col("late_fired").alias("_pl"), F.col("fired").alias("_pf"))
+    touched = join_on_keys(now, was, part).withColumns({
+        "_base": F.coalesce("_pc", F.lit(0)) + F.col("_c"), "_base_sum": _total("_ps", "_s"),
+        "_base_late": F.coalesce("_pl", F.lit(0)),
+    }).select(
+        *part, (F.col("_base") + F.col("_l")).alias("records"), _total("_base_sum", "_ls").alias("score_sum"),
+        (F.col("_base_late") + F.col("_l")).cast("int").alias("late_fired"),
+        F.coalesce(F.col("_pf"), F.lit(False)).alias("fired"), "_base", "_base_sum", "_base_late",
     )
-    kept = kept.select(*part, F.col("_pc").alias("records"), F.col("_ps").alias("score_sum"),
-                       F.col("_pl").alias("late_fired"), F.col("_pf").alias("fired"))
+    kept = join_on_keys(before, now.select(*part), part, "left_anti").withColumns({
+        "_base": F.col("records"), "_base_sum": F.col("score_sum"), "_base_late": F.col("late_fired")})
     return touched.unionByName(kept)

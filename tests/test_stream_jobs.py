@@ -193,6 +193,34 @@ def test_lateness_stream_equals_table_with_one_row_per_batch(spark):
     assert_same(rows_of(late, want_late.columns), rows_of(want_late), "stream late rows")
 
 
+def test_lateness_batches_take_many_files(spark):
+    """Each file moves the watermark, however many of them a micro-batch takes."""
+    # Made-up arrivals: forty files of three rows each, half of them there when the job is restarted.
+    folder, run = tempfile.mkdtemp(prefix="rillet-steps-"), tempfile.mkdtemp(prefix="rillet-run-")
+    rng = np.random.default_rng(5)
+    rows = [(f"r{i}", "n", None if i % 7 == 0 else i, "ab"[i % 2], int(rng.integers(0, 12)) + i // 9, i) for i in range(120)]
+    for file in range(40):
+        made = spark.createDataFrame(rows[file * 3: file * 3 + 3], "record_id string, name string, score int, subject string, s long, arrival_seq long")
+        made = made.select("record_id", "name", "score", "subject", F.timestamp_seconds("s").alias("event_time"), "arrival_seq")
+        path = f"{folder}/score_records.parquet/part-{99 - file}.parquet"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        pq.write_table(made.toArrow(), path)
+        os.utime(path, (1_000_000 + file, 1_000_000 + file))
+        if file in (19, 39):
+            got = S.allowed_lateness_stream(spark, folder, run_dir=run)
+    table = spark.read.parquet(f"{folder}/score_records.parquet")
+    # A file's rows arrive in one step; corrections of a step follow arrival_seq.
+    steps = table.withColumn("step", F.floor(F.col("arrival_seq") / 3))
+    want = LO.firings_with_lateness(steps, ["subject"], "event_time", "step", "score", 5, 2)
+    final = ["subject", "window_start", "firing", "records"]
+    assert want.where("firing > 0").count() > 5
+    assert_same(rows_of(got, final), rows_of(want, final), "firings")
+    late = spark.read.parquet(f"{run}/late").drop("batch_id")
+    assert_same(rows_of(late, table.columns), rows_of(LO.late_rows(steps, "event_time", "step", 5, 2), table.columns), "late rows")
+    assert late.columns == table.columns
+    assert sorted(n for n in os.listdir(f"{run}/firings") if n.startswith("batch_id")) == ["batch_id=0", "batch_id=1"]
+
+
 def test_first_arrival_kept_when_files_land_out_of_order(spark, tables_dir):
     folder, second = _two_part_tables(tables_dir, "score_records", "arrival_seq")
     first = f"{folder}/score_records.parquet/part-0.parquet"

Start running totals in place instead of joining them

Symptom: word_count_running_stream read most of its text lines twice and shuffled every token again and again for one running count.
Evidence: over 400,000 lines, two stages scanned 400,000 and 300,000 of them; the tokens were shuffled by file for each step, because the size of the file table was unknown, and once more to join the totals of earlier slices; 22 exchanges, 353 MB shuffled, 3620 CPU seconds a GB, 4,640,676 rows read (3,906,729 of them the result itself).
Fix: the job stores the small table of files first, which reads the lines once and lets Spark join it without a shuffle; running scans get the totals of earlier slices as first rows of each slice, so no join follows, and an ordering that fits one slice needs no totals at all.
Effect: at 1 GB of input CPU 771 -> 552 s, shuffle 3.56 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.57 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 503 -> 570 MB; at 6 GB of input CPU 3277 -> 2155 s, shuffle 21.85 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 24.26 -> 15.14 GB, longest task 27 -> 34 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 898 -> 597 s, shuffle 3.61 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 2.87 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 470 -> 537 MB.

@@ -5,10 +5,10 @@ scan.  ``Window.partitionBy(key).orderBy(order)`` computes it, but sends every r
 single task; a key holding a third of the data would then hold a third of the cluster's work.
 
 Here the ordering is cut into contiguous *order buckets* whose boundaries are approximate
-quantiles of a numeric column that rises with the ordering.  Each (key, bucket) slice is scanned
-by its own task, each slice is summarised by a partial aggregate, and every row is combined with
-the exclusive prefix of the summaries of the earlier buckets of its key.  The summaries have at
-most ``keys x buckets`` rows; Spark picks the join strategy from their measured size.
+quantiles of a numeric column that rises with the ordering.  Each slice is summarised by a partial
+aggregate, and each (key, bucket) slice is then scanned by its own task, starting from the combined
+summaries of the earlier buckets of its key.  These starting values, at most ``keys x buckets``, travel
+as rows of their own to the front of their slice, so the rows are shuffled once and joined with nothing.
 
 The bucket count grows with the input: ``ceil(rows / rowsPerBucket)``.  Set
 ``rillet.ordered.rowsPerBucket`` in the session to change the target slice size.  Boundaries are
@@ -20,7 +20,7 @@ between them is cut further by quantiles that executors compute for all ranges a
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -34,9 +34,8 @@ MAX_CUTS_PER_RANGE = 1024  # so all boundaries together take at most 8 MB; large
 
 BUCKET = "_order_bucket"
 
-_AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
-# How the summaries of earlier buckets combine into one prefix value.
-_PREFIX = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
+# Counts are sums of ones, so a starting value is taken in like any other value.
+_FOLD = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
 def _col(c: str | Column) -> Column:
@@ -148,39 +147,32 @@ def running(
         raise ValueError(f"unknown frame {frame!r}")
 
     reuse = BUCKET in df.columns
-    d = df if reuse else with_order_bucket(df, by, buckets, BUCKET)
-    part = [*keys, BUCKET]
-    w = Window.partitionBy(*part).orderBy(*order_cols)
-    w = w.rangeBetween(*bounds) if frame.startswith("range") else w.rowsBetween(*bounds)
-    inner = {n: f"_in_{n}" for n in aggs}
-    d = d.withColumns({inner[n]: _AGG[kind](val).over(w) for n, (kind, val) in aggs.items()})
-
-    totals = d.groupBy(*part).agg(*[_AGG[kind](val).alias(n) for n, (kind, val) in aggs.items()])
-    wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    pk = {k: f"_pk_{i}" for i, k in enumerate(keys)}
-    prefix = totals.select(
-        *[F.col(k).alias(pk[k]) for k in keys],
-        F.col(BUCKET).alias("_pb"),
-        *[_PREFIX[kind](n).over(wb).alias(f"_pre_{n}") for n, (kind, _) in aggs.items()],
-    )
-    cond = [d[k].eqNullSafe(prefix[pk[k]]) for k in keys] + [d[BUCKET] == prefix["_pb"]]
-    d = d.join(prefix, on=cond, how="left").drop(*pk.values(), "_pb")
-    out = {}
-    for n, (kind, _) in aggs.items():
-        mine = F.col(inner[n])
-        pre = F.col(f"_pre_{n}")
-        if kind == "sum":
-            out[n] = F.when(mine.isNull() & pre.isNull(), F.lit(None)).otherwise(
-                F.coalesce(pre, F.lit(0)) + F.coalesce(mine, F.lit(0))
-            )
-        elif kind == "count":
-            out[n] = F.coalesce(pre, F.lit(0)) + F.coalesce(mine, F.lit(0))
-        elif kind == "max":
-            out[n] = F.greatest(pre, mine)
-        else:
-            out[n] = F.least(pre, mine)
-    d = d.withColumns(out)
-    drop = [*inner.values()] + ([] if reuse else [BUCKET])
-    drop += [f"_pre_{n}" for n in aggs]
-    return d.drop(*drop)
-
+    d, buckets = (df, buckets) if reuse else bucketed(df, by, buckets)
+    values = {n: f"_value_{n}" for n in aggs}
+    d = d.withColumns({values[n]: F.when(val.isNotNull(), F.lit(1).cast("long")) if kind == "count" else val
+                       for n, (kind, val) in aggs.items()})
+    folds = {values[n]: _FOLD[kind] for n, (kind, _) in aggs.items()}
+    w = Window.partitionBy(*keys, BUCKET)
+    several = buckets != 1
+    if several:
+        starts = _starting_values(d, keys, folds).withColumn("_start", F.lit(True))
+        d = d.unionByName(starts, allowMissingColumns=True)
+    if frame.startswith("range"):  # a starting value has no order, and NULL comes first
+        w = w.orderBy(*order_cols).rangeBetween(*bounds)
+    else:
+        w = w.orderBy(*([F.desc("_start")] if several else []), *order_cols).rowsBetween(*bounds)
+    found = {n: folds[values[n]](values[n]).over(w) for n in aggs}
+    d = d.withColumns({n: F.coalesce(found[n], F.lit(0)) if kind == "count" else found[n] for n, (kind, _) in aggs.items()})
+    if several:
+        d = d.where("_start IS NULL")
+    return d.drop(*folds, "_start", *([] if reuse else [BUCKET]))
+
+
+def _starting_values(d: DataFrame, keys: list[str], folds: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """Per key and bucket, each column of ``folds`` folded over the key's earlier buckets; no row for a key's first."""
+    totals = d.groupBy(*keys, BUCKET).agg(*[fold(v).alias(v) for v, fold in folds.items()])
+    in_order = Window.partitionBy(*keys).orderBy(BUCKET)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*keys, BUCKET, *[fold(v).over(before).alias(v) for v, fold in folds.items()],
+                           F.row_number().over(in_order).alias("_place"))
+    return starts.where("_place > 1").drop("_place")

@@ -57,12 +57,18 @@ def approx_distinct_tokens(
     return df.groupBy(*by).agg(F.approx_count_distinct(token, rsd).alias(out))
 
 
-def with_line_position(df: DataFrame, out: str = "line_position") -> DataFrame:
-    """Add the number of the line over all files in order of landing: the lines of earlier files
-    plus ``line_no``.  It rises within a file too, so one large file can be cut into slices."""
+def lines_before_files(df: DataFrame) -> DataFrame:
+    """One row per file: ``_before``, the lines of the files that landed earlier."""
     files = df.groupBy("file_time", "file_name").agg(F.max("line_no").alias("_lines"))
     earlier = Window.orderBy("file_time", "file_name").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
-    files = files.select("file_time", "file_name", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    return files.select("file_time", "file_name", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+
+
+def with_line_position(df: DataFrame, out: str = "line_position", files: DataFrame | None = None) -> DataFrame:
+    """Add the number of the line over all files in order of landing: the lines of earlier files
+    plus ``line_no``.  It rises within a file too, so one large file can be cut into slices.
+    ``files`` is ``lines_before_files(df)`` where a job has it stored already."""
+    files = lines_before_files(df) if files is None else files
     return df.join(files, ["file_time", "file_name"]).withColumn(out, F.col("_before") + F.col("line_no")).drop("_before")
 
 

@@ -52,8 +52,12 @@ def word_count_running_stream(spark: SparkSession, tables_dir: str, run_dir: str
     state = f"{run}/state"
 
     def count(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        rows = TS.continue_running(T.with_line_position(batch), batch_id, state, ["word"], WORD_ORDER, "line_position",
-                                   {"running_count": ("count", F.lit(1))})
+        # Stored, the few rows per file have a known size, so Spark need not shuffle the tokens to join them.
+        files = T.lines_before_files(batch)
+        TS.write_state(files, f"{run}/files", batch_id)
+        files = TS.latest_snapshot(batch, f"{run}/files", batch_id + 1, files.schema)
+        rows = TS.continue_running(T.with_line_position(batch, files=files), batch_id, state, ["word"], WORD_ORDER,
+                                   "line_position", {"running_count": ("count", F.lit(1))})
         return {"out": rows.select("line_id", "position", "word", F.col("running_count").cast("long"))}
 
     stream = _tokens(stream_table(spark, tables_dir, "word_lines"))

@@ -145,7 +145,8 @@ def continue_running(
 
     was = before.select(*keys, *[F.col(n).alias(f"_was_{n}") for n in aggs],
                         *([F.col("_first").alias("_was_first")] if carry else []))
-    known = join_on_keys(now.select(*keys, *(["_first"] if carry else [])), was, keys)
+    # Only keys with an earlier value are left to join, unless every key brings its first row's fields.
+    known = join_on_keys(now.select(*keys, "_first"), was, keys) if carry else join_on_keys(was, now.select(*keys), keys, "left_semi")
     rows = join_on_keys(running(batch.drop(*carry), keys, order, by, aggs), known, keys)
     rows = rows.withColumns({n: _combine(k, F.col(f"_was_{n}"), F.col(n)) for n, (k, _) in aggs.items()})
     if carry:

@@ -11,6 +11,7 @@ from rillet.functions.records import parse_records
 from rillet.operators import emission, ordered, tokens
 from rillet.operators.ordered import with_order_bucket
 from rillet.streaming.table_state import latest_snapshot
+from tests.compare import assert_same, rows_of
 
 
 @pytest.mark.parametrize("score", ["5\r", "5\n"])
@@ -63,3 +64,35 @@ def test_windows_of_a_repeated_hour_stay_apart(spark):
         assert {(r.seq, r.w) for r in out.collect()} == {(h * 10 + 1, (first + h * 3600) // 60 * 60) for h in (0, 1)}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("frame", ["rows", "rows_before", "range", "range_before"])
+def test_slices_start_from_earlier_totals_without_a_join(spark, frame):
+    rows = [(k, t, None if (t * 7) % 5 == 0 or k == "nothing" else (t * 31) % 17 - 8)
+            for t in range(60) for k in (None, "", "a", "nothing") if k != "a" or t % 9 == 0]
+    df = spark.createDataFrame(rows, "k string, t long, v int")
+    aggs = {"total": ("sum", F.col("v")), "seen": ("count", F.col("v")), "top": ("max", F.col("v")), "low": ("min", F.col("v"))}
+    sliced = ordered.running(df, ["k"], ["t"], "t", aggs, frame, buckets=7)
+    until = -1 if frame.endswith("before") else Window.currentRow
+    whole = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, until)
+    plain = df.select("*", F.sum("v").over(whole), F.count("v").over(whole), F.max("v").over(whole), F.min("v").over(whole))
+    assert sliced.columns == ["k", "t", "v", *aggs]
+    assert_same(rows_of(sliced), rows_of(plain.toDF(*sliced.columns)), frame)
+    assert "Join" not in sliced._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("frame", ["range", "range_before"])
+def test_copies_of_a_row_see_the_same_value_in_every_slice(spark, frame):
+    df = spark.createDataFrame([(k, t // 3, t // 3 % 4) for t in range(90) for k in (None, "a")], "k string, t long, v int")
+    sliced = ordered.running(df, ["k"], ["t"], "t", {"total": ("sum", F.col("v"))}, frame, buckets=7)
+    whole = Window.partitionBy("k").orderBy("t").rangeBetween(Window.unboundedPreceding, -1 if frame == "range_before" else 0)
+    assert_same(rows_of(sliced), rows_of(df.withColumn("total", F.sum("v").over(whole))), frame)
+
+
+def test_stored_file_positions_place_lines_alike(spark):
+    rows = [("b", 2, 1, "x"), ("a", 1, 1, "y"), ("a", 1, 2, None), (None, 1, 1, "no name"), ("c", None, 1, "no time")]
+    lines = spark.createDataFrame(rows, "file_name string, file_time int, line_no long, word string")
+    stored = spark.createDataFrame(tokens.lines_before_files(lines).collect(), "file_time int, file_name string, _before long")
+    placed = [tokens.with_line_position(lines, files=files) for files in (None, stored)]
+    for df in placed:
+        assert_same(rows_of(df, ["word", "line_position"]), [("y", 3), (None, 4), ("x", 5)], "line positions")

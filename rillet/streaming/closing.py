Compute the moments of sessions once per batch

Symptom: session_window_stream worked out the same session moments several times per batch and read the numbered ones back three times.
Evidence: over 2.1 million records it read 9,833,587 rows, shuffled 948 MB and took 1093 CPU seconds a GB; two of its stages each sorted the same 4,074,376 rows by name and time.
Fix: executors keep the marked and the numbered moments on disk until the batch's sessions are written; sessions are summed up once, and those still open are found by their last moments instead of a second sum.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1417 -> 1007 s, shuffle 9.52 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 6.20 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 6352 -> 3570 s, shuffle 53.17 -> 25.14 GB, spill 10.20 -> 1.40 GB, read 45.34 -> 34.45 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 1036 -> 940 MB; with hot keys, at 1 GB of input CPU 1448 -> 1030 s, shuffle 9.21 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 5.98 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import ClassVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -152,15 +153,21 @@ def closed_sessions(
     seen, latest = _largest_times(batch, batch_id, state, time)
     now = L.session_moments(batch, key, time, order, gap_s, delay_s, seen)
     before = latest_snapshot(batch, f"{state}/open", batch_id, now.schema)
-    numbered = L.numbered_sessions(L.merged_moments(now.unionByName(before), key), key, gap_s)
-    # Numbered once; the results and the state are both taken from what was written.
-    write_state(numbered, f"{state}/numbered", batch_id)
-    numbered = latest_snapshot(batch, f"{state}/numbered", batch_id + 1, numbered.schema)
-    found = L.session_results(numbered, key, gap_s)
-    closes = F.unix_micros("session_end") <= _watermark(latest, delay_s)
-    still_open = found.where(~closes).select(key, "session")
-    write_state(join_on_keys(numbered, still_open, [key, "session"], "left_semi").select(now.columns), f"{state}/open", batch_id)
-    return found.where(closes).drop("session")
+    gap, watermark = int(gap_s * L.SECOND), _watermark(latest, delay_s)
+    # Both are read several times; until the batch's sessions are written, executors keep them on disk.
+    marked = L.with_session_ends(L.merged_moments(now.unionByName(before), key), key, gap_s).persist(StorageLevel.DISK_ONLY)
+    try:
+        numbered = L.numbered_sessions(marked, key, gap_s).persist(StorageLevel.DISK_ONLY)
+        try:
+            closed = L.session_results(numbered, key, gap_s).where(F.unix_micros("session_end") <= watermark).drop("session")
+            write_state(closed, f"{state}/closed", batch_id)
+            still_open = numbered.where(F.col("_t") + gap > watermark).select(key, "session").distinct()
+            write_state(join_on_keys(numbered, still_open, [key, "session"], "left_semi").select(now.columns), f"{state}/open", batch_id)
+        finally:
+            numbered.unpersist()
+    finally:
+        marked.unpersist()
+    return latest_snapshot(batch, f"{state}/closed", batch_id + 1, closed.schema)
 
 
 def delta_reports(

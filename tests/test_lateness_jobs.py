@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rillet.operators import emission as E
 from rillet.operators import lateness as L
 from rillet.plans import lateness_jobs as J
+from rillet.streaming import closing as C
 from tests.compare import assert_same, duck_rows, rows_of
 from tests.models import delta_emissions
 
@@ -104,3 +105,19 @@ def test_session_ends_take_running_minima_only(spark):
     plan = numbered._jdf.queryExecution().optimizedPlan().toString()
     frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+), ", plan)
     assert frames and set(frames) == {"unboundedpreceding$()"}
+
+
+def test_closing_sessions_computes_their_moments_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(k):
+        reads.add(1)
+        return k
+
+    name = F.udf(read, "string").asNondeterministic()  # so Spark calls it once per row that it computes
+    rows = [(i, k, i * 400 + j) for i in range(50) for j, k in enumerate(["a", "b", None, "a"])]
+    df = spark.createDataFrame(rows, "seq long, k string, s long").select("seq", name("k").alias("k"), F.timestamp_seconds("s").alias("t"))
+    closed = C.closed_sessions(df, 0, str(tmp_path), "k", "t", "seq", 300, 3600)
+    found = closed.groupBy("k").agg(F.count("*").alias("sessions"), F.sum("records").alias("records"))
+    assert_same(rows_of(found), [("a", 40, 80), ("b", 40, 40)], "closed sessions")
+    assert reads.value == len(rows)

Fold each slice of a rolling reduce once

Symptom: udf_rolling_reduce sent every record through the caller's Python function three times per batch.
Evidence: over 2.1 million records, two stages each sorted and folded all of them to the same 22 values, one for the saved state and one for the running values; a join then shuffled them once more. 496 MB shuffled, 818 CPU seconds a GB, 4,201,470 rows read.
Fix: the folds of the slices are stored once, and both the saved state and the running values start from them; what a slice starts from travels as its first row instead of being joined to every row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1199 -> 806 s, shuffle 4.99 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 9.55 -> 5.79 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 5506 -> 4091 s, shuffle 29.96 -> 14.84 GB, spill 0.56 -> 0.00 GB, read 57.23 -> 34.69 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 1028 -> 864 s, shuffle 4.99 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 9.58 -> 5.80 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -280,7 +280,7 @@ def reduce_by_key(
     ``returns`` lists the fields ``fn`` produces; ``key`` must be one of them.
     """
     d = with_order_bucket(df.select(*dict.fromkeys([*returns.fieldNames(), order])), order)
-    return _folded(_folded(d, [key, BUCKET], order, fn, returns), [key], BUCKET, fn, returns).drop(BUCKET)
+    return _folded(slice_folds(d, key, order, fn, returns), [key], BUCKET, fn, returns).drop(BUCKET)
 
 
 def _folded(df: DataFrame, keys: Sequence[str], order: str, fn: Callable[[dict, dict], dict], fields: StructType) -> DataFrame:
@@ -304,47 +304,50 @@ def _folded(df: DataFrame, keys: Sequence[str], order: str, fn: Callable[[dict,
     return scan_sorted(df, keys, [order], fold, returns, finish)
 
 
+def slice_folds(df: DataFrame, key: str, order: str, fn: Callable[[dict, dict], dict], returns: StructType) -> DataFrame:
+    """Each key's rows folded within each order slice of ``df`` (from ``with_order_bucket``): one row per key and slice."""
+    return _folded(df.select(*dict.fromkeys([*returns.fieldNames(), order, BUCKET])), [key, BUCKET], order, fn, returns)
+
+
 def rolling_reduce(
     df: DataFrame, key: str, order: str, fn: Callable[[dict, dict], dict], returns: StructType,
-    earlier: DataFrame | None = None,
+    earlier: DataFrame | None = None, folds: DataFrame | None = None,
 ) -> DataFrame:
     """At every row, the key's rows so far folded with ``fn``: ``order`` and the ``returns`` fields.
 
     Like ``reduce_by_key``, rows are first folded within order slices; each slice then starts from the
-    fold of the slices before it.  ``earlier`` holds one value per key to start from."""
+    fold of the slices before it.  ``earlier`` holds one value per key to start from.  ``folds`` is
+    ``slice_folds(df)`` where a job has it stored already."""
     names = returns.fieldNames()
-    d = with_order_bucket(df.select(*dict.fromkeys([*names, order])), order)
+    d = df if BUCKET in df.columns else with_order_bucket(df, order)
+    d = d.select(*dict.fromkeys([*names, order, BUCKET]))
+    arrived = (d if folds is None else folds).select(key).distinct()
+    folds = slice_folds(d, key, order, fn, returns) if folds is None else folds
     out_schema = StructType([df.schema[order], *returns.fields])
-    before = {f"_before_{n}": n for n in names}
-    start_schema = StructType([
-        returns[key], StructField(BUCKET, IntegerType()), *[StructField(b, returns[n].dataType) for b, n in before.items()],
-    ])
 
     def starts_of(pdf: pd.DataFrame, new_key: np.ndarray, acc: dict | None) -> tuple[list, dict | None]:
         out = []
         for row, bucket, new in zip(pdf[names].to_dict("records"), pdf[BUCKET], new_key):
             if not new:
-                out.append((row[key], bucket, *(acc[n] for n in names)))
+                out.append((*(acc[n] for n in names), bucket))
             acc = row if new else fn(acc, row)
         return out, acc
 
     def scan(pdf: pd.DataFrame, new_slice: np.ndarray, acc: dict | None) -> tuple[list, dict | None]:
         out = []
-        starts = iter(pdf.loc[new_slice, ["_started", *before]].to_dict("records"))
-        for row, at, new in zip(pdf[names].to_dict("records"), pdf[order], new_slice):
-            if new:
-                start = next(starts)
-                acc = {n: start[b] for b, n in before.items()} if start["_started"] else None
-            acc = row if acc is None else fn(acc, row)
-            out.append((at, *(acc[n] for n in names)))
+        for row, at, start, new in zip(pdf[names].to_dict("records"), pdf[order], pdf["_place"] == 0, new_slice):
+            acc = row if new else fn(acc, row)
+            if not start:
+                out.append((at, *(acc[n] for n in names)))
         return out, acc
 
-    partials = _folded(d, [key, BUCKET], order, fn, returns)
     if earlier is not None:
-        partials = partials.unionByName(earlier.select(*names, F.lit(-1).alias(BUCKET)))
-    starts = scan_sorted(partials, [key], [BUCKET], starts_of, start_schema).withColumn("_started", F.lit(True))
-    rows = join_on_keys(d, starts, [key, BUCKET]).withColumn("_started", F.coalesce("_started", F.lit(False)))
-    return scan_sorted(rows, [key, BUCKET], [order], scan, out_schema)
+        known = join_on_keys(earlier, arrived, [key], "left_semi")
+        folds = folds.unionByName(known.select(*names, F.lit(-1).alias(BUCKET)))
+    starts = scan_sorted(folds, [key], [BUCKET], starts_of, StructType([*returns.fields, StructField(BUCKET, IntegerType())]))
+    # What a slice starts from travels as its first row.
+    starts = starts.withColumns({"_place": F.lit(0), order: F.lit(0).cast(df.schema[order].dataType)})
+    return scan_sorted(d.withColumn("_place", F.lit(1)).unionByName(starts), [key, BUCKET], ["_place", order], scan, out_schema)
 
 
 class Accumulator:

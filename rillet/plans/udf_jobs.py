@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from rillet.functions import udf as U
 from rillet.functions.records import well_formed
 from rillet.operators.keyed import join_on_keys
+from rillet.operators.ordered import BUCKET, with_order_bucket
 from rillet.operators.windows import assign_window
 from rillet.plans.record_jobs import LINES, SIDE_ROUTE, SUBJECT
 from rillet.plans.stream_jobs import WATERMARK_DELAY_S
@@ -22,7 +23,7 @@ from rillet.sinks.custom import JobFolderStore, stored_rows, write_job
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.closing import closed_windows
 from rillet.streaming.sinks import to_batch_tables
-from rillet.streaming.table_state import BATCH, earlier_state, save_changes
+from rillet.streaming.table_state import BATCH, earlier_state, latest_snapshot, save_changes, write_state
 
 RECORDS = "score_records"
 RECORD_SCHEMA = StructType([
@@ -193,8 +194,14 @@ def udf_rolling_reduce(spark: SparkSession, tables_dir: str, reduce=keep_max_sco
 
     def roll(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         before = earlier_state(spark, f"{run}/state", batch_id, REDUCED_SCHEMA, merge)
-        save_changes(U.reduce_by_key(batch, "subject", "arrival_seq", reduce, REDUCED_SCHEMA), f"{run}/state", batch_id, merge)
-        return {"out": U.rolling_reduce(batch, "subject", "arrival_seq", reduce, REDUCED_SCHEMA, before)}
+        sliced = with_order_bucket(batch, "arrival_seq")
+        # Folded once; the state and the running values both start from what was written.
+        folds = U.slice_folds(sliced, "subject", "arrival_seq", reduce, REDUCED_SCHEMA)
+        write_state(folds, f"{run}/folds", batch_id)
+        folds = latest_snapshot(batch, f"{run}/folds", batch_id + 1, folds.schema)
+        by_slice = folds.withColumnRenamed(BUCKET, "slice")
+        save_changes(U.reduce_by_key(by_slice, "subject", "slice", reduce, REDUCED_SCHEMA), f"{run}/state", batch_id, merge)
+        return {"out": U.rolling_reduce(sliced, "subject", "arrival_seq", reduce, REDUCED_SCHEMA, before, folds)}
 
     stream = stream_table(spark, tables_dir, RECORDS).select("arrival_seq", *fields)
     to_batch_tables(stream, roll, {"out": f"{run}/out"}, f"{run}/ck").awaitTermination()

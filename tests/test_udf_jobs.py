@@ -87,6 +87,19 @@ def test_fold_keeps_order_across_batches(spark):
     assert_same(rolled, [*so_far, (5, "once", "z")], "letters so far")
 
 
+def test_rolling_reduce_job_folds_slices_once(spark, tables_dir):
+    """Each record is folded once for the totals of its slice and once for its own result."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(a, b):
+        calls.add(1)
+        return J.keep_max_score(a, b)
+
+    rows = J.udf_rolling_reduce(spark, tables_dir, counted).count()
+    assert rows == spark.read.parquet(f"{tables_dir}/score_records.parquet").count()
+    assert rows < calls.value <= 2 * rows
+
+
 def test_average_merge_adds_both_sides():
     a = J.Average()
     assert a.result(a.merge((10.0, 1), (20.0, 3))) == (4, 7.5)
